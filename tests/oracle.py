@@ -1,0 +1,58 @@
+"""Compare a Spark DataFrame with a DuckDB statement over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+from collections import Counter
+from decimal import Decimal
+from pathlib import Path
+
+import duckdb
+from pyspark.sql import DataFrame
+
+TABLES = (
+    "crm_cust_info",
+    "erp_cust_az12",
+    "erp_loc_a101",
+    "crm_prd_info",
+    "erp_px_cat_g1v2",
+    "crm_sales_details",
+    "raw_csv_lines",
+)
+
+
+def duck_rows(sql: str, folder: str) -> list[tuple]:
+    con = duckdb.connect()
+    for t in TABLES:
+        path = Path(folder) / f"{t}.parquet"
+        if path.exists():
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    return [tuple(r) for r in con.sql(sql).fetchall()]
+
+
+def _norm(v):
+    if isinstance(v, bool) or v is None:
+        return v
+    if isinstance(v, (int, Decimal)):
+        return Decimal(v).normalize() if isinstance(v, Decimal) else Decimal(v)
+    if isinstance(v, float):
+        return round(v, 9)
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None)
+    return v
+
+
+def normalized(rows) -> Counter:
+    return Counter(tuple(_norm(v) for v in r) for r in rows)
+
+
+def assert_same_rows(df: DataFrame, sql: str, folder: str) -> None:
+    """The DataFrame and the statement return the same multiset of rows."""
+    got = normalized(tuple(r) for r in df.collect())
+    want = normalized(duck_rows(sql, folder))
+    missing = want - got
+    extra = got - want
+    assert not missing and not extra, (
+        f"{sum(missing.values())} rows only in SQL, e.g. {list(missing)[:3]}; "
+        f"{sum(extra.values())} rows only in Spark, e.g. {list(extra)[:3]}"
+    )
