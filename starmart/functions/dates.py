@@ -46,10 +46,18 @@ def parse_yyyymmdd(c: Column | str) -> Column:
 
     The value's decimal text, sign included, must have exactly eight
     characters and name a real calendar date; 0, NULL, other lengths and
-    impossible dates such as February 30 give NULL.
+    impossible dates such as February 30 give NULL. Eight characters with a
+    sign leave seven digits, which never name a date, so only 10000000 to
+    99999999 can; the parts are taken by integer arithmetic, several times
+    cheaper than parsing text with a date pattern.
     """
-    text = _col(c).cast("string")
-    return F.when(F.length(text) == 8, F.try_to_date(text, "yyyyMMdd"))
+    v = _col(c)
+    year = ((v - v % 10000) / 10000).cast("int")
+    month = ((v % 10000 - v % 100) / 100).cast("int")
+    day = (v % 100).cast("int")
+    zero = F.lit(0)
+    as_date = F.try_make_timestamp_ntz(year, month, day, zero, zero, zero).cast("date")
+    return F.when(v.between(10000000, 99999999), as_date)
 
 
 def run_start(spark: SparkSession) -> dt.datetime:

@@ -20,7 +20,7 @@ from starmart.plans.cleaning import (
 )
 from starmart.plans.star import Star, build_star
 from starmart.schemas import SOURCE_NAMES, WAREHOUSE_ORDER
-from starmart.sinks.warehouse import create_star_schema, load_star, validate_star
+from starmart.sinks.warehouse import create_star_schema, load_star_measured
 from starmart.sources.tables import read_sources
 
 STAGE_COUNTS_SCHEMA = "stage string, table_name string, rows bigint"
@@ -47,16 +47,12 @@ def star_tables(star: Star) -> dict[str, DataFrame]:
     }
 
 
-def _counts(
-    spark: SparkSession,
-    sources: Mapping[str, DataFrame],
-    as_of,
-    tables: Mapping[str, DataFrame],
+def _source_and_clean_counts(
+    sources: Mapping[str, DataFrame], as_of
 ) -> list[tuple[str, str, int]]:
     rows = [("extract", name, sources[name].count()) for name in SOURCE_NAMES]
     cleaned = cleaned_sources(sources, as_of)
     rows += [("clean", name, cleaned[name].count()) for name in SOURCE_NAMES]
-    rows += [("transform", name, tables[name].count()) for name in WAREHOUSE_ORDER]
     return rows
 
 
@@ -68,7 +64,8 @@ def stage_row_counts(
     """Row counts after read, clean, transform and (would-be) load, writing nothing."""
     as_of = as_of or run_start(spark)
     tables = star_tables(build_star(sources, as_of))
-    rows = _counts(spark, sources, as_of, tables)
+    rows = _source_and_clean_counts(sources, as_of)
+    rows += [("transform", name, tables[name].count()) for name in WAREHOUSE_ORDER]
     rows += [("load", name, n) for stage, name, n in rows if stage == "transform"]
     return spark.createDataFrame(rows, STAGE_COUNTS_SCHEMA)
 
@@ -83,21 +80,26 @@ def full_refresh(
 ) -> DataFrame:
     """Read the six sources, build the star, validate it and replace the three tables.
 
-    One ``as_of`` is used for the whole run. Validation failures raise
-    before anything is written. Because surrogate keys are a pure function
-    of the input and every table is replaced, never appended, running the
-    refresh again after an interruption leaves exactly the tables of one
-    uninterrupted run. Returns the 18 stage counts.
+    One ``as_of`` is used for the whole run. The fact is computed once, into
+    a staging table, while its row count, orphan counts and type violations
+    are measured; every check runs before a warehouse table is written, and
+    a violation raises leaving them as they were. Because surrogate keys are
+    a pure function of the input and every table is replaced, never
+    appended, running the refresh again after an interruption leaves exactly
+    the tables of one uninterrupted run. Returns the 18 stage counts.
     """
     as_of = as_of or run_start(spark)
     sources = read_sources(spark, source_dir, fmt=fmt)
     star = build_star(sources, as_of)
-    tables = star_tables(star)
-    counts = _counts(spark, sources, as_of, tables)
+    counts = _source_and_clean_counts(sources, as_of)
     wide = {"dim_customers": star.dim_customers, "dim_products": star.dim_products, "fact_sales": star.fact_sales}
     create_star_schema(spark, database)
-    validate_star(wide)
-    loaded = load_star(spark, database, tables, validate=False, on_table_loaded=on_table_loaded)
+    loaded, staged = load_star_measured(spark, database, wide, on_table_loaded=on_table_loaded)
+    counts += [
+        ("transform", "dim_customers", star.dim_customers.count()),
+        ("transform", "dim_products", star.dim_products.count()),
+        ("transform", "fact_sales", staged.rows),
+    ]
     counts += [("load", r.table_name, int(r.rows)) for r in loaded.collect()]
     return spark.createDataFrame(counts, STAGE_COUNTS_SCHEMA)
 

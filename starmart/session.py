@@ -63,6 +63,32 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base}/starmart-{uuid.uuid4().hex}/{name}"
 
 
+# A source is spread over the cluster's cores only when each resulting task
+# still gets at least this many rows.
+MIN_ROWS_PER_TASK = 100_000
+
+
+def spread_if_underpartitioned(df: DataFrame, min_rows_per_task: int = MIN_ROWS_PER_TASK) -> DataFrame:
+    """Redistribute a large input that arrives in fewer partitions than there are cores.
+
+    A file written as one unsplittable block (one Parquet row group) is read
+    by a single task, and every per-row step after it runs on one core. When
+    the input already has a partition per core, which is the case for any
+    table of real size, it is returned untouched and nothing is counted;
+    otherwise its row count (from file footers for Parquet) decides whether
+    a round-robin redistribution pays off.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    rows = df.count()
+    tasks = min(cores, rows // min_rows_per_task)
+    if tasks < 2:
+        return df
+    return df.repartition(tasks)
+
+
 def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has at most ``max_rows`` rows; reads no more than needed."""
     return df.limit(max_rows + 1).count() <= max_rows

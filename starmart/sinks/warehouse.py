@@ -10,13 +10,15 @@ refers to them.
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.checks import check_foreign_key, check_primary_key, conform_types
-from starmart.schemas import FOREIGN_KEYS, PRIMARY_KEYS, WAREHOUSE_ORDER, WAREHOUSE_TABLES
+from starmart.operators.checks import check_foreign_key, check_primary_key, conform_types, type_violation
+from starmart.schemas import FOREIGN_KEYS, PRIMARY_KEYS, WAREHOUSE_ORDER, WAREHOUSE_TABLES, column_types
 
 log = logging.getLogger(__name__)
 
@@ -84,53 +86,124 @@ def validation_report(star: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     return {"conform_types": conform, "check_primary_key": pk, "check_foreign_key": fk}
 
 
-def validate_star(star: Mapping[str, DataFrame], max_listed: int = 20) -> None:
-    """Run every check; raise :class:`StarValidationError` listing what failed."""
-    report = validation_report(star)
+def _problems(report: Mapping[str, DataFrame], max_listed: int) -> list[str]:
     problems = []
     bad_types = report["conform_types"].where(F.col("violations") > 0).collect()
     problems += [f"{r.table_name}.{r.column_name}: {r.violations} value(s) do not fit" for r in bad_types]
     for name in ("check_primary_key", "check_foreign_key"):
         rows = report[name].limit(max_listed).collect()
         problems += [f"{name}: {r.asDict()}" for r in rows]
+    return problems
+
+
+def validate_star(star: Mapping[str, DataFrame], max_listed: int = 20) -> None:
+    """Run every check; raise :class:`StarValidationError` listing what failed."""
+    problems = _problems(validation_report(star), max_listed)
     if problems:
         raise StarValidationError("star validation failed; nothing written:\n" + "\n".join(problems))
 
 
+def _violation_metrics(df: DataFrame, ddl: str) -> list[Column]:
+    """Aggregates counting, per declared column, values that would not fit."""
+    metrics = []
+    for name, typ in column_types(ddl):
+        cond = type_violation(F.col(name), typ)
+        if cond is not None:
+            metrics.append(F.count_if(cond).alias(f"violations:{name}"))
+    return metrics
+
+
+@dataclass
+class StagedFact:
+    """The fact written once to a staging table, with what was measured on the way."""
+
+    table: str
+    rows: int
+    products_unmatched: int
+    customers_unmatched: int
+    violations: dict[str, int]
+
+
+def stage_fact(spark: SparkSession, database: str, fact: DataFrame) -> StagedFact:
+    """Write the fact once to a staging table of ``database``, measuring it in the same pass.
+
+    Row count, orphan counts and type violations are gathered by an
+    observation on the staging write, so validating and loading the fact
+    never recompute its joins: the checks read the staged copy's key
+    columns, and the load copies the staged rows.
+    """
+    table = qualified(database, f"staging_fact_sales_{uuid.uuid4().hex[:12]}")
+    seen = Observation("staged_fact")
+    observed = fact.observe(
+        seen,
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("product_key").isNull()).alias("products_unmatched"),
+        F.count_if(F.col("customer_key").isNull()).alias("customers_unmatched"),
+        *_violation_metrics(fact, WAREHOUSE_TABLES["fact_sales"]),
+    )
+    observed.write.format("parquet").saveAsTable(table)
+    m = seen.get
+    violations = {k.split(":", 1)[1]: int(v) for k, v in m.items() if k.startswith("violations:")}
+    return StagedFact(table, int(m["rows"]), int(m["products_unmatched"]), int(m["customers_unmatched"]), violations)
+
+
 def load_star(
     spark: SparkSession,
     database: str,
     star: Mapping[str, DataFrame],
     validate: bool = True,
     on_table_loaded: Callable[[str], None] | None = None,
+    max_listed: int = 20,
 ) -> DataFrame:
     """Validate, then replace ``dim_customers``, ``dim_products`` and ``fact_sales`` in order.
 
-    Returns ``table_name, rows`` with the rows each table holds afterwards.
-    Orphan counts of the fact are gathered during its write and logged.
+    The fact is staged first (see :func:`stage_fact`); the type, primary-key
+    and foreign-key checks run before any warehouse table is touched, and a
+    violation raises :class:`StarValidationError` leaving all three as they
+    were. Returns ``table_name, rows`` with the rows each table holds
+    afterwards; :func:`load_star_measured` also returns what staging measured.
     """
-    if validate:
-        validate_star(star)
-    held = []
-    for table in WAREHOUSE_ORDER:
-        df = star[table]
-        orphans = None
-        if table == "fact_sales":
-            orphans = Observation("orphans")
-            df = df.observe(
-                orphans,
-                F.count_if(F.col("product_key").isNull()).alias("products_unmatched"),
-                F.count_if(F.col("customer_key").isNull()).alias("customers_unmatched"),
-            )
-        rows = reload_table(df, qualified(database, table))
-        if orphans is not None:
-            for name, value in orphans.get.items():
-                if value:
-                    log.warning("fact_sales: %s lines with %s", value, name.replace("_", " "))
-        held.append((table, rows))
-        if on_table_loaded is not None:
-            on_table_loaded(table)
-    return spark.createDataFrame(held, "table_name string, rows bigint")
+    held, _ = load_star_measured(spark, database, star, validate, on_table_loaded, max_listed)
+    return held
+
+
+def load_star_measured(
+    spark: SparkSession,
+    database: str,
+    star: Mapping[str, DataFrame],
+    validate: bool = True,
+    on_table_loaded: Callable[[str], None] | None = None,
+    max_listed: int = 20,
+) -> tuple[DataFrame, StagedFact]:
+    """As :func:`load_star`, also returning the staged fact's measurements."""
+    staged = stage_fact(spark, database, star["fact_sales"])
+    try:
+        staged_rows = spark.table(staged.table)
+        if validate:
+            checked = {"dim_customers": star["dim_customers"], "dim_products": star["dim_products"]}
+            report = validation_report({**checked, "fact_sales": staged_rows})
+            # The staged fact's types were measured while staging.
+            dims_only = report["conform_types"].where(F.col("table_name") != "fact_sales")
+            problems = [
+                f"fact_sales.{c}: {n} value(s) do not fit" for c, n in staged.violations.items() if n
+            ] + _problems({**report, "conform_types": dims_only}, max_listed)
+            if problems:
+                raise StarValidationError("star validation failed; nothing written:\n" + "\n".join(problems))
+        for name, value in (
+            ("products unmatched", staged.products_unmatched),
+            ("customers unmatched", staged.customers_unmatched),
+        ):
+            if value:
+                log.warning("fact_sales: %s lines with %s", value, name)
+        held = []
+        for table in WAREHOUSE_ORDER:
+            source = staged_rows if table == "fact_sales" else star[table]
+            held.append((table, reload_table(source, qualified(database, table))))
+            if on_table_loaded is not None:
+                on_table_loaded(table)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {staged.table}")
+    return spark.createDataFrame(held, "table_name string, rows bigint"), staged
 
 
 def reload_jdbc(

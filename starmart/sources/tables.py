@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.text import WHITESPACE
 from starmart.schemas import SOURCE_NAMES, SOURCE_SCHEMAS, column_types
+from starmart.session import spread_if_underpartitioned
 
 
 def normalize_name(name: str) -> str:
@@ -37,10 +38,24 @@ def source_path(folder: str, name: str, fmt: str = "parquet") -> str:
     return f"{folder.rstrip('/')}/{name}.{fmt}"
 
 
-def read_source(spark: SparkSession, folder: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one source table ``<folder>/<name>.<fmt>`` with its declared schema."""
-    df = spark.read.format(fmt).load(source_path(folder, name, fmt))
-    return bind_by_name(df, SOURCE_SCHEMAS[name], name)
+# The sales lines are the one source that grows to billions of rows; the
+# others are dimension-sized.
+LARGE_SOURCES = ("crm_sales_details",)
+
+
+def read_source(
+    spark: SparkSession, folder: str, name: str, fmt: str = "parquet", spread: bool | None = None
+) -> DataFrame:
+    """Read one source table ``<folder>/<name>.<fmt>`` with its declared schema.
+
+    With ``spread`` (by default for :data:`LARGE_SOURCES`), a large table
+    stored as too few blocks to keep every core busy is redistributed (see
+    :func:`spread_if_underpartitioned`).
+    """
+    if spread is None:
+        spread = name in LARGE_SOURCES
+    df = bind_by_name(spark.read.format(fmt).load(source_path(folder, name, fmt)), SOURCE_SCHEMAS[name], name)
+    return spread_if_underpartitioned(df) if spread else df
 
 
 def read_sources(
