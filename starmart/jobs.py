@@ -419,6 +419,17 @@ def business_key_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.business_key_duplicates(star.dim_customers, star.dim_products, sources["crm_sales_details"])
 
 
+def unmapped_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw code values the code tables do not know, per coded column."""
+    names = ["crm_cust_info", "erp_cust_az12", "crm_prd_info"]
+    return quality.unmapped_codes(read_sources(spark, source_dir, names))
+
+
+def country_spellings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw country texts and the countries they are standardized to."""
+    return quality.country_spellings(_source(spark, source_dir, "erp_loc_a101"))
+
+
 # --- checks ------------------------------------------------------------------------
 
 

@@ -8,11 +8,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions import (
+    UNKNOWN,
+    decode_crm_gender,
+    decode_erp_gender,
+    decode_marital_status,
+    decode_product_line,
     invalid_price,
     invalid_sales,
     parse_yyyymmdd,
     repair_price,
     repair_sales,
+    standardize_country,
 )
 from starmart.operators import current_versions, match_counts
 from starmart.operators.checks import duplicate_business_keys
@@ -216,3 +222,37 @@ def source_null_profile(sources: Mapping[str, DataFrame]) -> DataFrame:
 def duplicate_source_rows(sources: Mapping[str, DataFrame]) -> DataFrame:
     """Exact repeated rows in each of the given source tables."""
     return union_all([repeated_rows(df, name) for name, df in sources.items()])
+
+
+# Coded source columns and the decoder each goes through.
+CODED_COLUMNS = (
+    ("crm_cust_info", "cst_marital_status", decode_marital_status),
+    ("crm_cust_info", "cst_gndr", decode_crm_gender),
+    ("erp_cust_az12", "gen", decode_erp_gender),
+    ("crm_prd_info", "prd_line", decode_product_line),
+)
+
+
+def unmapped_codes(sources: Mapping[str, DataFrame]) -> DataFrame:
+    """Raw code values that decode to ``n/a``, per coded column, with their row counts.
+
+    Shows which spellings the code tables do not know (full words, typos,
+    blanks, NULL), so they can be added or fixed at the source.
+    """
+    parts = []
+    for table, column, decoder in CODED_COLUMNS:
+        df = sources[table]
+        parts.append(
+            df.where(decoder(column) == F.lit(UNKNOWN))
+            .groupBy(F.col(column).alias("raw"))
+            .agg(F.count(F.lit(1)).alias("rows"))
+            .select(F.lit(f"{table}.{column}").alias("source"), "raw", "rows")
+        )
+    return union_all(parts)
+
+
+def country_spellings(locations: DataFrame) -> DataFrame:
+    """Each raw country text, the country it is standardized to, and its row count."""
+    return locations.groupBy(F.col("cntry"), standardize_country("cntry").alias("country")).agg(
+        F.count(F.lit(1)).alias("rows")
+    )

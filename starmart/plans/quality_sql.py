@@ -5,7 +5,12 @@ from __future__ import annotations
 import re
 
 from starmart.functions.columns_sql import (
+    COUNTRY,
+    CRM_GENDER,
+    ERP_GENDER,
     INVALID_PRICE,
+    MARITAL,
+    PRODUCT_LINE,
     INVALID_SALES,
     PARSE_YMD,
     REPAIRED_PRICE,
@@ -157,3 +162,18 @@ UNION ALL
 SELECT 'customer_key', customer_key, count(*) FROM fact_sales
 WHERE customer_key IS NOT NULL AND customer_key NOT IN (SELECT customer_key FROM dim_customers) GROUP BY 2
 """
+
+UNMAPPED_CODES = " UNION ALL ".join(
+    f"SELECT '{table}.{column}' AS source, {column} AS raw, count(*) AS rows FROM {table} "
+    f"WHERE {decoded.format(c=column)} = 'n/a' GROUP BY {column}"
+    for table, column, decoded in (
+        ("crm_cust_info", "cst_marital_status", MARITAL),
+        ("crm_cust_info", "cst_gndr", CRM_GENDER),
+        ("erp_cust_az12", "gen", ERP_GENDER),
+        ("crm_prd_info", "prd_line", PRODUCT_LINE),
+    )
+)
+
+COUNTRY_SPELLINGS = (
+    "SELECT cntry, " + COUNTRY.format(c="cntry") + " AS country, count(*) AS rows FROM erp_loc_a101 GROUP BY ALL"
+)

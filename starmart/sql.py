@@ -80,6 +80,8 @@ def statements() -> dict[str, str]:
         "normalize_headers": csv.NORMALIZE_HEADERS,
         "csv_scan": csv.CSV_SCAN,
         "csv_rejected_files": csv.CSV_REJECTED_FILES,
+        "unmapped_codes": q.UNMAPPED_CODES,
+        "country_spellings": q.COUNTRY_SPELLINGS,
         "extract_sources": r.SOURCE_ROWS,
         "reload_table": r.RELOADED_PRODUCTS,
         "load_star": r.TABLE_ROWS,

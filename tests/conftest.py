@@ -26,6 +26,7 @@ def spark() -> SparkSession:
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="starmart-warehouse-"))
         .config("spark.sql.session.timeZone", "UTC")
         .getOrCreate()
     )
