@@ -5,7 +5,7 @@ which does not survive a table of billions of rows. Instead rows are range
 partitioned on the ordering columns and sorted inside each partition; the
 partition number and position within it are frozen by a reliable checkpoint
 (the sampled range bounds and the input order could differ on a retry); the
-partition sizes, one small row per partition, are summed into offsets; and
+partition sizes, one number per partition, are summed into offsets; and
 each row's key is its partition's offset plus its position. The result equals
 ``row_number()`` over the same order, whatever the partitioning, cluster size
 or input order, up to the order of rows that are equal in every ordering
@@ -16,14 +16,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.session import reliable_checkpoint
 
 _PART = "__part"
 _ROW_ID = "__row_id"
-_OFFSET = "__offset"
 _SIZE = "__size"
 
 # monotonically_increasing_id() puts the partition index above bit 33 and the
@@ -31,18 +30,21 @@ _SIZE = "__size"
 _POSITION_BITS = 33
 
 
-def with_dense_key(
+def dense_key_with_count(
     df: DataFrame,
     key: str,
     order: Sequence[Column],
     num_partitions: int | None = None,
     key_type: str = "bigint",
-) -> DataFrame:
-    """Return ``df`` with ``key`` = rank 1..N under ``order`` as the first column.
+) -> tuple[DataFrame, int]:
+    """Return ``df`` with ``key`` = rank 1..N under ``order`` first, and N.
 
     ``order`` is a list of sort expressions (``asc_nulls_last()`` and so on)
     that should make the order total; ties are numbered in an arbitrary but
-    fixed way.
+    fixed way. The partition sizes, one number per range partition (at most
+    ``num_partitions`` of them), are the only data brought to the driver, as
+    Spark's own ``zipWithIndex`` does; rows are then keyed by a projection
+    over the checkpoint, with no join.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -54,17 +56,26 @@ def with_dense_key(
     )
     tagged = reliable_checkpoint(tagged)
 
-    # One row per non-empty partition; its offset is the size of all earlier ones.
-    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        tagged.groupBy(_PART)
-        .agg(F.count(F.lit(1)).alias(_SIZE))
-        .select(_PART, F.coalesce(F.sum(_SIZE).over(before), F.lit(0)).alias(_OFFSET))
-    )
+    sizes = dict(tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias(_SIZE)).collect())
+    offsets, total = [], 0
+    for part in range(max(sizes, default=-1) + 1):
+        offsets.append(total)
+        total += sizes.get(part, 0)
+    offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), F.col(_PART) + 1) if offsets else F.lit(0)
     position = F.col(_ROW_ID) - F.shiftleft(F.col(_PART).cast("bigint"), _POSITION_BITS)
-    # The offsets table has one row per partition, a bound fixed by ``n``.
-    keyed = tagged.join(F.broadcast(offsets), _PART)
-    return keyed.select(
-        (F.col(_OFFSET) + position + F.lit(1)).cast(key_type).alias(key),
+    keyed = tagged.select(
+        (offset + position + F.lit(1)).cast(key_type).alias(key),
         *[F.col(c) for c in df.columns],
     )
+    return keyed, total
+
+
+def with_dense_key(
+    df: DataFrame,
+    key: str,
+    order: Sequence[Column],
+    num_partitions: int | None = None,
+    key_type: str = "bigint",
+) -> DataFrame:
+    """Return ``df`` with ``key`` = rank 1..N under ``order`` as the first column."""
+    return dense_key_with_count(df, key, order, num_partitions, key_type)[0]

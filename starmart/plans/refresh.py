@@ -96,8 +96,8 @@ def full_refresh(
     create_star_schema(spark, database)
     loaded, staged = load_star_measured(spark, database, wide, on_table_loaded=on_table_loaded)
     counts += [
-        ("transform", "dim_customers", star.dim_customers.count()),
-        ("transform", "dim_products", star.dim_products.count()),
+        ("transform", "dim_customers", star.customer_rows),
+        ("transform", "dim_products", star.product_rows),
         ("transform", "fact_sales", staged.rows),
     ]
     counts += [("load", r.table_name, int(r.rows)) for r in loaded.collect()]

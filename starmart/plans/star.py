@@ -15,7 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions import prefer, round_money
-from starmart.operators import current_versions, left_lookup, with_dense_key
+from starmart.operators import current_versions, left_lookup
+from starmart.operators.surrogate import dense_key_with_count
+from starmart.session import BROADCAST_MAX_ROWS
 from starmart.plans.cleaning import (
     clean_categories,
     clean_customers,
@@ -95,14 +97,23 @@ def customer_key_order() -> list[Column]:
     return [F.col("customer_id").asc_nulls_last()] + [F.col(c).asc_nulls_last() for c in CUSTOMER_ATTRIBUTES]
 
 
+def dim_customers_counted(
+    sources: Mapping[str, DataFrame],
+    as_of: dt.datetime | str | Column,
+    num_partitions: int | None = None,
+) -> tuple[DataFrame, int]:
+    """The customer dimension with ``customer_key`` as bigint, and its row count."""
+    rows = customer_rows(sources, as_of)
+    return dense_key_with_count(rows, "customer_key", customer_key_order(), num_partitions)
+
+
 def dim_customers_wide(
     sources: Mapping[str, DataFrame],
     as_of: dt.datetime | str | Column,
     num_partitions: int | None = None,
 ) -> DataFrame:
     """The customer dimension with ``customer_key`` as bigint."""
-    rows = customer_rows(sources, as_of)
-    return with_dense_key(rows, "customer_key", customer_key_order(), num_partitions)
+    return dim_customers_counted(sources, as_of, num_partitions)[0]
 
 
 def product_rows(sources: Mapping[str, DataFrame]) -> DataFrame:
@@ -138,11 +149,18 @@ def product_key_order() -> list[Column]:
     ] + [F.col(c).asc_nulls_last() for c in PRODUCT_ATTRIBUTES]
 
 
+def dim_products_counted(
+    sources: Mapping[str, DataFrame], num_partitions: int | None = None
+) -> tuple[DataFrame, int]:
+    """The product dimension with ``product_key`` as bigint, and its row count."""
+    rows = product_rows(sources)
+    keyed, count = dense_key_with_count(rows, "product_key", product_key_order(), num_partitions)
+    return keyed.drop("start_ts"), count
+
+
 def dim_products_wide(sources: Mapping[str, DataFrame], num_partitions: int | None = None) -> DataFrame:
     """The product dimension with ``product_key`` as bigint."""
-    rows = product_rows(sources)
-    keyed = with_dense_key(rows, "product_key", product_key_order(), num_partitions)
-    return keyed.drop("start_ts")
+    return dim_products_counted(sources, num_partitions)[0]
 
 
 def product_key_map(dim_products: DataFrame) -> DataFrame:
@@ -155,23 +173,47 @@ def customer_key_map(dim_customers: DataFrame) -> DataFrame:
     return dim_customers.select("customer_key", "customer_id")
 
 
-def resolve_keys(clean: DataFrame, dim_products: DataFrame, dim_customers: DataFrame) -> DataFrame:
+def _key_map_side(key_map: DataFrame, rows: int | None) -> tuple[DataFrame, int | None]:
+    """A key map marked for broadcast when its known row count is within the bound.
+
+    With no known count, the lookup counts (boundedly) itself.
+    """
+    if rows is None:
+        return key_map, BROADCAST_MAX_ROWS
+    return (F.broadcast(key_map) if rows <= BROADCAST_MAX_ROWS else key_map), None
+
+
+def resolve_keys(
+    clean: DataFrame,
+    dim_products: DataFrame,
+    dim_customers: DataFrame,
+    product_rows: int | None = None,
+    customer_rows: int | None = None,
+) -> DataFrame:
     """Look up product and customer surrogate keys for cleaned sales lines.
 
     Keys match exactly and NULL matches nothing; unmatched lines keep NULL
     keys, and a key matching two dimension rows gives two lines. Each key map
-    is broadcast when its row count is within the checked bound, else both
-    sides are shuffled on the key with adaptive skew splitting.
+    is broadcast when its row count (given, or counted up to the bound) is
+    within the bound, else both sides are shuffled on the key with adaptive
+    skew splitting.
     """
-    with_product = left_lookup(clean, product_key_map(dim_products), "sls_prd_key", "product_number")
-    return left_lookup(with_product, customer_key_map(dim_customers), "sls_cust_id", "customer_id")
+    products, check = _key_map_side(product_key_map(dim_products), product_rows)
+    with_product = left_lookup(clean, products, "sls_prd_key", "product_number", broadcast_max_rows=check)
+    customers, check = _key_map_side(customer_key_map(dim_customers), customer_rows)
+    return left_lookup(with_product, customers, "sls_cust_id", "customer_id", broadcast_max_rows=check)
 
 
 def fact_sales_wide(
-    sources: Mapping[str, DataFrame], dim_products: DataFrame, dim_customers: DataFrame
+    sources: Mapping[str, DataFrame],
+    dim_products: DataFrame,
+    dim_customers: DataFrame,
+    product_rows: int | None = None,
+    customer_rows: int | None = None,
 ) -> DataFrame:
     """The sales fact over given dimensions, with keys as bigint and money unnarrowed."""
-    resolved = resolve_keys(clean_sales_wide(sources["crm_sales_details"]), dim_products, dim_customers)
+    clean = clean_sales_wide(sources["crm_sales_details"])
+    resolved = resolve_keys(clean, dim_products, dim_customers, product_rows, customer_rows)
     return resolved.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key",
@@ -192,6 +234,8 @@ class Star:
     dim_customers: DataFrame
     dim_products: DataFrame
     fact_sales: DataFrame
+    customer_rows: int | None = None
+    product_rows: int | None = None
 
     def declared(self) -> Star:
         """The same tables cast to their declared output types."""
@@ -199,6 +243,8 @@ class Star:
             declare(self.dim_customers, DIM_CUSTOMERS),
             declare(self.dim_products, DIM_PRODUCTS),
             declare(self.fact_sales, FACT_SALES),
+            self.customer_rows,
+            self.product_rows,
         )
 
 
@@ -208,7 +254,7 @@ def build_star(
     num_partitions: int | None = None,
 ) -> Star:
     """Build both dimensions (materialized once, by their numbering) and the fact."""
-    customers = dim_customers_wide(sources, as_of, num_partitions)
-    products = dim_products_wide(sources, num_partitions)
-    fact = fact_sales_wide(sources, products, customers)
-    return Star(customers, products, fact)
+    customers, customer_count = dim_customers_counted(sources, as_of, num_partitions)
+    products, product_count = dim_products_counted(sources, num_partitions)
+    fact = fact_sales_wide(sources, products, customers, product_count, customer_count)
+    return Star(customers, products, fact, customer_count, product_count)

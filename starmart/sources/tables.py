@@ -38,23 +38,29 @@ def source_path(folder: str, name: str, fmt: str = "parquet") -> str:
     return f"{folder.rstrip('/')}/{name}.{fmt}"
 
 
-# The sales lines are the one source that grows to billions of rows; the
-# others are dimension-sized.
-LARGE_SOURCES = ("crm_sales_details",)
-
-
 def read_source(
-    spark: SparkSession, folder: str, name: str, fmt: str = "parquet", spread: bool | None = None
+    spark: SparkSession,
+    folder: str,
+    name: str,
+    fmt: str = "parquet",
+    spread: bool = False,
+    infer: bool = False,
 ) -> DataFrame:
     """Read one source table ``<folder>/<name>.<fmt>`` with its declared schema.
 
-    With ``spread`` (by default for :data:`LARGE_SOURCES`), a large table
-    stored as too few blocks to keep every core busy is redistributed (see
-    :func:`spread_if_underpartitioned`).
+    Parquet sources are read with the declared schema, matched to the file's
+    columns by name without regard to case, so no job is spent reading file
+    footers to infer it and a source whose types drift fails loudly. With
+    ``infer`` the file's own types are read and cast to the declared ones.
+    With ``spread``, a large table stored as too few blocks to keep every
+    core busy is redistributed (see :func:`spread_if_underpartitioned`); it
+    pays off only when the work after the scan outweighs a shuffle of the raw
+    rows, so it is off by default.
     """
-    if spread is None:
-        spread = name in LARGE_SOURCES
-    df = bind_by_name(spark.read.format(fmt).load(source_path(folder, name, fmt)), SOURCE_SCHEMAS[name], name)
+    reader = spark.read.format(fmt)
+    if fmt == "parquet" and not infer:
+        reader = reader.schema(SOURCE_SCHEMAS[name])
+    df = bind_by_name(reader.load(source_path(folder, name, fmt)), SOURCE_SCHEMAS[name], name)
     return spread_if_underpartitioned(df) if spread else df
 
 
