@@ -62,8 +62,12 @@ def dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One row per sales line, repaired and resolved to the dimensions' keys."""
-    return _star(spark, source_dir).declared().fact_sales
+    """One row per sales line, repaired and resolved to the dimensions' keys.
+
+    Lines whose product or customer is unresolved keep NULL keys; their
+    counts are logged once the fact has been computed.
+    """
+    return quality.with_orphan_report(_star(spark, source_dir).declared().fact_sales)
 
 
 def key_map(spark: SparkSession, source_dir: str) -> DataFrame:

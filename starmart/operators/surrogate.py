@@ -61,7 +61,10 @@ def dense_key_with_count(
     for part in range(max(sizes, default=-1) + 1):
         offsets.append(total)
         total += sizes.get(part, 0)
-    offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), F.col(_PART) + 1) if offsets else F.lit(0)
+    offset = F.lit(0).cast("bigint")
+    if offsets:
+        table = F.array(*[F.lit(o).cast("bigint") for o in offsets])
+        offset = F.element_at(table, F.col(_PART) + 1)
     position = F.col(_ROW_ID) - F.shiftleft(F.col(_PART).cast("bigint"), _POSITION_BITS)
     keyed = tagged.select(
         (offset + position + F.lit(1)).cast(key_type).alias(key),

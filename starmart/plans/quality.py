@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import logging
+import threading
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starmart.functions import (
@@ -127,6 +129,30 @@ def orphan_counts(fact: DataFrame) -> DataFrame:
     )
 
 
+def with_orphan_report(fact: DataFrame, log: logging.Logger | None = None) -> DataFrame:
+    """The fact, counting unresolved lines as a side effect of whatever action runs it.
+
+    The counts are gathered by an observation in the same pass that produces
+    the fact's rows (no extra scan) and logged as warnings once the first
+    action on the returned DataFrame completes. No line is dropped.
+    """
+    log = log or logging.getLogger("starmart.fact_sales")
+    seen = Observation("orphan_counts")
+    observed = fact.observe(
+        seen,
+        F.count_if(F.col("product_key").isNull()).alias("products unmatched"),
+        F.count_if(F.col("customer_key").isNull()).alias("customers unmatched"),
+    )
+
+    def report() -> None:
+        for name, value in seen.get.items():
+            if value:
+                log.warning("fact_sales: %s lines with %s", value, name)
+
+    threading.Thread(target=report, name="fact-orphan-report", daemon=True).start()
+    return observed
+
+
 def uncategorized_products(dim_products: DataFrame) -> DataFrame:
     """Category ids of current products that found no category row, with product counts."""
     return (

@@ -78,3 +78,29 @@ def test_duplicate_surrogate_key_is_refused(spark, database):
     dup["dim_customers"] = good["dim_customers"].withColumn("customer_key", F.lit(1))
     with pytest.raises(StarValidationError, match="check_primary_key"):
         load_star(spark, database, dup)
+
+
+def test_validation_alone_reports_without_writing(spark):
+    from starmart.sinks.warehouse import validate_star
+
+    star = build_star(small_sources(spark, order_number="SO" + "1" * 60), AS_OF)
+    tables = {"dim_customers": star.dim_customers, "dim_products": star.dim_products, "fact_sales": star.fact_sales}
+    with pytest.raises(StarValidationError, match="fact_sales.order_number: 1 value"):
+        validate_star(tables)
+
+
+def test_fact_job_logs_orphans_without_dropping_lines(spark, caplog):
+    import logging
+    import time
+
+    from starmart.plans.quality import with_orphan_report
+
+    star = build_star(small_sources(spark), AS_OF).declared()
+    lines = star.fact_sales.unionByName(star.fact_sales.withColumn("product_key", F.lit(None).cast("int")))
+    with caplog.at_level(logging.WARNING, logger="starmart.fact_sales"):
+        assert with_orphan_report(lines).count() == 4
+        for _ in range(50):
+            if "products unmatched" in caplog.text:
+                break
+            time.sleep(0.1)
+    assert "fact_sales: 2 lines with products unmatched" in caplog.text
