@@ -89,7 +89,9 @@ def full_refresh(
     the tables of one uninterrupted run. Returns the 18 stage counts.
     """
     as_of = as_of or run_start(spark)
-    sources = read_sources(spark, source_dir, fmt=fmt)
+    # The fact is written twice (staging, then the table); writing is heavy
+    # enough per row to be worth spreading a sales extract held in few blocks.
+    sources = read_sources(spark, source_dir, fmt=fmt, spread=["crm_sales_details"])
     star = build_star(sources, as_of)
     counts = _source_and_clean_counts(sources, as_of)
     wide = {"dim_customers": star.dim_customers, "dim_products": star.dim_products, "fact_sales": star.fact_sales}

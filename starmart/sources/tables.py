@@ -69,6 +69,12 @@ def read_sources(
     folder: str,
     names: Iterable[str] = SOURCE_NAMES,
     fmt: str = "parquet",
+    spread: Iterable[str] = (),
 ) -> dict[str, DataFrame]:
-    """Read several source tables; returns ``{name: DataFrame}`` in the given order."""
-    return {name: read_source(spark, folder, name, fmt) for name in names}
+    """Read several source tables; returns ``{name: DataFrame}`` in the given order.
+
+    Tables named in ``spread`` are spread over the cores when they arrive in
+    too few blocks (see :func:`read_source`).
+    """
+    spread = set(spread)
+    return {name: read_source(spark, folder, name, fmt, spread=name in spread) for name in names}

@@ -123,3 +123,14 @@ def test_dense_keys_equal_row_number_at_any_partitioning(spark):
         shuffled = df.repartition(parts)
         got = with_dense_key(shuffled, "k", order, num_partitions=parts)
         assert sorted(tuple(r) for r in got.collect()) == want
+
+
+def test_empty_sources_build_an_empty_star(spark):
+    empty = {
+        name: table(spark, name, [])
+        for name in ("crm_cust_info", "erp_cust_az12", "erp_loc_a101", "crm_prd_info", "erp_px_cat_g1v2", "crm_sales_details")
+    }
+    star = build_star(empty, AS_OF).declared()
+    assert (star.dim_customers.count(), star.dim_products.count(), star.fact_sales.count()) == (0, 0, 0)
+    counts = orphan_counts(star.fact_sales).first()
+    assert (counts.products_unmatched, counts.customers_unmatched) == (0, 0)
