@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -50,10 +51,16 @@ def star_tables(star: Star) -> dict[str, DataFrame]:
 def _source_and_clean_counts(
     sources: Mapping[str, DataFrame], as_of
 ) -> list[tuple[str, str, int]]:
-    rows = [("extract", name, sources[name].count()) for name in SOURCE_NAMES]
+    """Rows of each source and each cleaned source.
+
+    The twelve counts are independent small jobs, submitted concurrently.
+    """
     cleaned = cleaned_sources(sources, as_of)
-    rows += [("clean", name, cleaned[name].count()) for name in SOURCE_NAMES]
-    return rows
+    tasks = [("extract", name, sources[name]) for name in SOURCE_NAMES]
+    tasks += [("clean", name, cleaned[name]) for name in SOURCE_NAMES]
+    with ThreadPoolExecutor(max_workers=4, thread_name_prefix="stage-count") as pool:
+        counts = list(pool.map(lambda task: task[2].count(), tasks))
+    return [(stage, name, n) for (stage, name, _), n in zip(tasks, counts)]
 
 
 def stage_row_counts(

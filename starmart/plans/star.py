@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from starmart.functions import prefer, round_money
 from starmart.operators import current_versions, left_lookup
 from starmart.operators.surrogate import dense_key_with_count
-from starmart.session import BROADCAST_MAX_ROWS
+from starmart.session import BROADCAST_MAX_ROWS, ensure_checkpoint_dir
 from starmart.plans.cleaning import (
     clean_categories,
     clean_customers,
@@ -253,8 +254,17 @@ def build_star(
     as_of: dt.datetime | str | Column,
     num_partitions: int | None = None,
 ) -> Star:
-    """Build both dimensions (materialized once, by their numbering) and the fact."""
-    customers, customer_count = dim_customers_counted(sources, as_of, num_partitions)
-    products, product_count = dim_products_counted(sources, num_partitions)
+    """Build both dimensions (materialized once, by their numbering) and the fact.
+
+    The two dimensions are independent, so their jobs are submitted from two
+    threads and share the cluster instead of waiting for each other.
+    """
+    spark = next(iter(sources.values())).sparkSession
+    ensure_checkpoint_dir(spark)
+    with ThreadPoolExecutor(max_workers=2, thread_name_prefix="dimension") as pool:
+        customers_job = pool.submit(dim_customers_counted, sources, as_of, num_partitions)
+        products_job = pool.submit(dim_products_counted, sources, num_partitions)
+        customers, customer_count = customers_job.result()
+        products, product_count = products_job.result()
     fact = fact_sales_wide(sources, products, customers, product_count, customer_count)
     return Star(customers, products, fact, customer_count, product_count)
