@@ -79,8 +79,13 @@ def spread_if_underpartitioned(df: DataFrame, min_rows_per_task: int = MIN_ROWS_
     a round-robin redistribution pays off.
     """
     spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) leave partitioning to Spark.
+        return df
+    if partitions >= cores:
         return df
     rows = df.count()
     tasks = min(cores, rows // min_rows_per_task)

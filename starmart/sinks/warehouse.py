@@ -72,9 +72,14 @@ def reload_table(df: DataFrame, table: str) -> int:
     return df.sparkSession.table(table).count()
 
 
-def validation_report(star: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The three checks over built tables keyed by warehouse table name."""
-    conform = conform_types(star, WAREHOUSE_TABLES)
+def validation_report(
+    star: Mapping[str, DataFrame], type_checked: tuple[str, ...] = WAREHOUSE_ORDER
+) -> dict[str, DataFrame]:
+    """The three checks over built tables keyed by warehouse table name.
+
+    Types are checked for the tables named in ``type_checked``.
+    """
+    conform = conform_types(star, {t: WAREHOUSE_TABLES[t] for t in type_checked})
     pk = None
     for table, key in PRIMARY_KEYS.items():
         part = check_primary_key(star[table], table, key)
@@ -130,7 +135,9 @@ def stage_fact(spark: SparkSession, database: str, fact: DataFrame) -> StagedFac
     Row count, orphan counts and type violations are gathered by an
     observation on the staging write, so validating and loading the fact
     never recompute its joins: the checks read the staged copy's key
-    columns, and the load copies the staged rows.
+    columns, and the load copies the staged rows. The staging table has a
+    unique name and is dropped by the load; one left by a crashed driver
+    holds nothing the next run needs.
     """
     table = qualified(database, f"staging_fact_sales_{uuid.uuid4().hex[:12]}")
     seen = Observation("staged_fact")
@@ -180,13 +187,12 @@ def load_star_measured(
     try:
         staged_rows = spark.table(staged.table)
         if validate:
-            checked = {"dim_customers": star["dim_customers"], "dim_products": star["dim_products"]}
-            report = validation_report({**checked, "fact_sales": staged_rows})
+            tables = {"dim_customers": star["dim_customers"], "dim_products": star["dim_products"], "fact_sales": staged_rows}
             # The staged fact's types were measured while staging.
-            dims_only = report["conform_types"].where(F.col("table_name") != "fact_sales")
+            report = validation_report(tables, type_checked=("dim_customers", "dim_products"))
             problems = [
                 f"fact_sales.{c}: {n} value(s) do not fit" for c, n in staged.violations.items() if n
-            ] + _problems({**report, "conform_types": dims_only}, max_listed)
+            ] + _problems(report, max_listed)
             if problems:
                 raise StarValidationError("star validation failed; nothing written:\n" + "\n".join(problems))
         for name, value in (
