@@ -222,6 +222,7 @@ def cast_id(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def trim_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """CRM names with and without surrounding white space."""
     cust = _source(spark, source_dir, "crm_cust_info")
     return cust.select(
         "cst_firstname",
@@ -232,46 +233,55 @@ def trim_names(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def decode_marital_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """CRM marital status codes and their labels."""
     cust = _source(spark, source_dir, "crm_cust_info")
     return cust.select("cst_marital_status", fn.decode_marital_status("cst_marital_status").alias("marital_status"))
 
 
 def decode_crm_gender(spark: SparkSession, source_dir: str) -> DataFrame:
+    """CRM gender codes and their labels."""
     cust = _source(spark, source_dir, "crm_cust_info")
     return cust.select("cst_gndr", fn.decode_crm_gender("cst_gndr").alias("gender"))
 
 
 def decode_erp_gender(spark: SparkSession, source_dir: str) -> DataFrame:
+    """ERP gender codes or words and their labels."""
     demo = _source(spark, source_dir, "erp_cust_az12")
     return demo.select("gen", fn.decode_erp_gender("gen").alias("gender"))
 
 
 def decode_product_line(spark: SparkSession, source_dir: str) -> DataFrame:
+    """CRM product line codes and their labels."""
     prd = _source(spark, source_dir, "crm_prd_info")
     return prd.select("prd_id", "prd_line", fn.decode_product_line("prd_line").alias("product_line"))
 
 
 def strip_key_prefix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """ERP demographics ids with and without their NAS marker."""
     demo = _source(spark, source_dir, "erp_cust_az12")
     return demo.select("cid", fn.strip_key_prefix("cid").alias("cid_clean"))
 
 
 def remove_key_separators(spark: SparkSession, source_dir: str) -> DataFrame:
+    """ERP location ids with and without dashes."""
     loc = _source(spark, source_dir, "erp_loc_a101")
     return loc.select("cid", fn.remove_key_separators("cid").alias("cid_clean"))
 
 
 def standardize_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """ERP country texts and their standardized names."""
     loc = _source(spark, source_dir, "erp_loc_a101")
     return loc.select("cntry", fn.standardize_country("cntry").alias("country"))
 
 
 def category_id_from_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product keys and the category ids taken from them."""
     prd = _source(spark, source_dir, "crm_prd_info")
     return prd.select("prd_id", "prd_key", fn.category_id_from_key("prd_key").alias("category_id"))
 
 
 def product_number_from_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product keys and the product numbers taken from them."""
     prd = _source(spark, source_dir, "crm_prd_info")
     return prd.select("prd_id", "prd_key", fn.product_number_from_key("prd_key").alias("product_number"))
 
@@ -295,6 +305,7 @@ def parse_date_lenient(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def null_future_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """ERP birth dates, blanked when later than now."""
     demo = _source(spark, source_dir, "erp_cust_az12")
     as_of = fn.timestamp_literal(fn.run_start(spark))
     return demo.select("cid", "bdate", fn.null_future_dates(fn.parse_date_lenient("bdate"), as_of).alias("birthdate"))
@@ -315,6 +326,7 @@ def parse_yyyymmdd(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def default_cost(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product costs with missing ones set to zero."""
     prd = _source(spark, source_dir, "crm_prd_info")
     return prd.select("prd_id", "prd_cost", fn.default_cost("prd_cost").alias("cost"))
 
@@ -324,22 +336,26 @@ def _sales_money(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def invalid_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales amounts flagged when missing, not positive or inconsistent."""
     df = _sales_money(spark, source_dir)
     return df.select("*", fn.invalid_sales("sls_sales", "sls_quantity", "sls_price").alias("invalid"))
 
 
 def invalid_price(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unit prices flagged when missing or not positive."""
     df = _source(spark, source_dir, "crm_sales_details")
     return df.select("sls_price", fn.invalid_price("sls_price").alias("invalid"))
 
 
 def repair_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales amounts repaired from quantity and price, in cents."""
     df = _sales_money(spark, source_dir)
     repaired = fn.round_money(fn.repair_sales("sls_sales", "sls_quantity", "sls_price"))
     return df.select("*", repaired.cast("decimal(12,2)").alias("sales"))
 
 
 def repair_price(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unit prices repaired from amount and quantity, in cents."""
     df = _sales_money(spark, source_dir)
     repaired = fn.round_money(fn.repair_price("sls_sales", "sls_quantity", "sls_price"))
     return df.select("*", repaired.cast("decimal(10,2)").alias("price"))
@@ -349,31 +365,37 @@ def repair_price(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sales_by_category_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines, quantity and sales per product category and order year."""
     star = _star(spark, source_dir).declared()
     return reports.sales_by_category_year(star.fact_sales, star.dim_products)
 
 
 def sales_by_country_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines, buying customers and sales per country and order month."""
     star = _star(spark, source_dir).declared()
     return reports.sales_by_country_month(star.fact_sales, star.dim_customers)
 
 
 def top_customers_by_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 100 customers with the highest total sales."""
     star = _star(spark, source_dir).declared()
     return reports.top_customers_by_sales(star.fact_sales, star.dim_customers, 100)
 
 
 def customer_order_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, lines, first and last order dates and sales per customer."""
     star = _star(spark, source_dir).declared()
     return reports.customer_order_summary(star.fact_sales, star.dim_customers)
 
 
 def approx_distinct_customers_per_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct customers per product."""
     star = _star(spark, source_dir).declared()
     return reports.approx_distinct_customers_per_product(star.fact_sales)
 
 
 def approx_price_quantiles_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile price per category."""
     star = _star(spark, source_dir).declared()
     return reports.approx_price_quantiles_by_category(star.fact_sales, star.dim_products)
 
@@ -382,14 +404,17 @@ def approx_price_quantiles_by_category(spark: SparkSession, source_dir: str) ->
 
 
 def uncategorized_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Category ids of current products missing from the category lookup."""
     return quality.uncategorized_products(dim_products(spark, source_dir))
 
 
 def sales_repair_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales lines counted by what cleaning did to amount and price."""
     return quality.sales_repair_audit(_source(spark, source_dir, "crm_sales_details"))
 
 
 def date_quality_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Missing, zero, wrong-length, impossible and valid integer dates."""
     return quality.date_quality_profile(_source(spark, source_dir, "crm_sales_details"))
 
 
@@ -399,18 +424,22 @@ def sales_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def orphan_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact lines with an unresolved product and with an unresolved customer."""
     return quality.orphan_counts(_star(spark, source_dir).declared().fact_sales)
 
 
 def source_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Missing and blank values per column of the six sources."""
     return quality.source_null_profile(read_sources(spark, source_dir))
 
 
 def duplicate_source_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact repeated rows per source table."""
     return quality.duplicate_source_rows(read_sources(spark, source_dir))
 
 
 def lookup_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows in, rows out, unmatched and fanned rows of the five lookups."""
     sources = read_sources(spark, source_dir)
     as_of = fn.run_start(spark)
     star = build_star(sources, as_of)
@@ -418,6 +447,7 @@ def lookup_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def business_key_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Business keys with several dimension rows and the sales lines they touch."""
     sources = read_sources(spark, source_dir)
     star = build_star(sources, fn.run_start(spark)).declared()
     return quality.business_key_duplicates(star.dim_customers, star.dim_products, sources["crm_sales_details"])
@@ -434,6 +464,17 @@ def country_spellings(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.country_spellings(_source(spark, source_dir, "erp_loc_a101"))
 
 
+def customer_source_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers whose known CRM and ERP genders disagree."""
+    sources = read_sources(spark, source_dir, ["crm_cust_info", "erp_cust_az12"])
+    return quality.customer_source_conflicts(customers_with_demographics(sources, fn.run_start(spark)))
+
+
+def shipping_lead_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales lines per order year and days to shipping or to the due date."""
+    return quality.shipping_lead_times(clean_sales(_source(spark, source_dir, "crm_sales_details")))
+
+
 # --- checks ------------------------------------------------------------------------
 
 
@@ -445,6 +486,7 @@ def conform_types_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_primary_key_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Surrogate keys of the dimensions that are NULL or repeated."""
     star = _star(spark, source_dir).declared()
     return check_primary_key(star.dim_customers, "dim_customers", "customer_key").unionByName(
         check_primary_key(star.dim_products, "dim_products", "product_key")
@@ -452,6 +494,7 @@ def check_primary_key_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_foreign_key_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact keys that point to no dimension row."""
     star = _star(spark, source_dir).declared()
     return check_foreign_key(star.fact_sales, "product_key", star.dim_products, "product_key").unionByName(
         check_foreign_key(star.fact_sales, "customer_key", star.dim_customers, "customer_key")

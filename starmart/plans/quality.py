@@ -282,3 +282,41 @@ def country_spellings(locations: DataFrame) -> DataFrame:
     return locations.groupBy(F.col("cntry"), standardize_country("cntry").alias("country")).agg(
         F.count(F.lit(1)).alias("rows")
     )
+
+
+def customer_source_conflicts(joined: DataFrame) -> DataFrame:
+    """Customer rows whose known CRM and ERP genders disagree.
+
+    ``joined`` is clean customers left-joined to clean demographics. A row is
+    a conflict when both sources know the gender (neither is ``n/a`` or
+    missing) and the values differ; the CRM value wins in the dimension, so
+    these are the rows a data steward may want to confirm.
+    """
+    crm, erp = F.col("cst_gndr"), F.col("gen")
+    conflict = (crm != F.lit(UNKNOWN)) & erp.isNotNull() & (erp != F.lit(UNKNOWN)) & (crm != erp)
+    return joined.where(conflict).select(
+        F.col("cst_id").alias("customer_id"),
+        F.col("cst_key").alias("customer_number"),
+        crm.alias("crm_gender"),
+        erp.alias("erp_gender"),
+    )
+
+
+def shipping_lead_times(clean: DataFrame) -> DataFrame:
+    """Lines per order year and lead time in days, for shipping and for the due date.
+
+    Lines whose order date or the other date is missing are left out;
+    negative lead times (shipped before ordered) are kept as such.
+    """
+    parts = []
+    for measure, column in (("shipping", "shipping_date"), ("due", "due_date")):
+        dated = clean.where(F.col("order_date").isNotNull() & F.col(column).isNotNull())
+        parts.append(
+            dated.groupBy(
+                F.year("order_date").alias("order_year"),
+                F.datediff(F.col(column), F.col("order_date")).alias("days"),
+            )
+            .agg(F.count(F.lit(1)).alias("lines"))
+            .select(F.lit(measure).alias("measure"), "order_year", "days", "lines")
+        )
+    return union_all(parts)

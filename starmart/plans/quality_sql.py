@@ -177,3 +177,18 @@ UNMAPPED_CODES = " UNION ALL ".join(
 COUNTRY_SPELLINGS = (
     "SELECT cntry, " + COUNTRY.format(c="cntry") + " AS country, count(*) AS rows FROM erp_loc_a101 GROUP BY ALL"
 )
+
+CUSTOMER_SOURCE_CONFLICTS = STAR_CTES + """
+SELECT c.cst_id AS customer_id, c.cst_key AS customer_number, c.cst_gndr AS crm_gender, d.gen AS erp_gender
+FROM clean_customers c JOIN clean_demographics d ON c.cst_key = d.cid
+WHERE c.cst_gndr <> 'n/a' AND d.gen <> 'n/a' AND c.cst_gndr <> d.gen
+"""
+
+SHIPPING_LEAD_TIMES = STAR_CTES + """
+SELECT 'shipping' AS measure, CAST(year(order_date) AS INTEGER) AS order_year,
+  CAST(shipping_date - order_date AS INTEGER) AS days, count(*) AS lines
+FROM clean_sales WHERE order_date IS NOT NULL AND shipping_date IS NOT NULL GROUP BY ALL
+UNION ALL
+SELECT 'due', CAST(year(order_date) AS INTEGER), CAST(due_date - order_date AS INTEGER), count(*)
+FROM clean_sales WHERE order_date IS NOT NULL AND due_date IS NOT NULL GROUP BY ALL
+"""

@@ -70,9 +70,14 @@ def stage_row_counts(
 ) -> DataFrame:
     """Row counts after read, clean, transform and (would-be) load, writing nothing."""
     as_of = as_of or run_start(spark)
-    tables = star_tables(build_star(sources, as_of))
+    star = build_star(sources, as_of)
     rows = _source_and_clean_counts(sources, as_of)
-    rows += [("transform", name, tables[name].count()) for name in WAREHOUSE_ORDER]
+    # The dimensions' sizes are known from their numbering; the fact is counted.
+    rows += [
+        ("transform", "dim_customers", star.customer_rows),
+        ("transform", "dim_products", star.product_rows),
+        ("transform", "fact_sales", star.fact_sales.count()),
+    ]
     rows += [("load", name, n) for stage, name, n in rows if stage == "transform"]
     return spark.createDataFrame(rows, STAGE_COUNTS_SCHEMA)
 

@@ -82,6 +82,8 @@ def statements() -> dict[str, str]:
         "csv_rejected_files": csv.CSV_REJECTED_FILES,
         "unmapped_codes": q.UNMAPPED_CODES,
         "country_spellings": q.COUNTRY_SPELLINGS,
+        "customer_source_conflicts": q.CUSTOMER_SOURCE_CONFLICTS,
+        "shipping_lead_times": q.SHIPPING_LEAD_TIMES,
         "extract_sources": r.SOURCE_ROWS,
         "reload_table": r.RELOADED_PRODUCTS,
         "load_star": r.TABLE_ROWS,
