@@ -59,6 +59,7 @@ def test_crm_gender_codes_but_not_words(spark):
 
 
 def test_names_lose_spaces_tabs_and_unicode_spaces(spark):
+    # Made-up names padded with tabs and an ideographic space.
     df = customers(
         spark,
         {"cst_id": 1, "cst_firstname": "  Ann  ", "cst_lastname": "\tLee\t"},
@@ -84,6 +85,7 @@ def test_dated_record_beats_undated_and_ties_do_not_depend_on_order(spark):
 
 
 def test_date_text_is_parsed_row_by_row(spark):
+    # Made-up date texts, several deliberately malformed.
     df = customers(
         spark,
         {"cst_id": 1, "cst_create_date": "31/12/2020"},

@@ -25,6 +25,8 @@ def test_headers_are_stripped_lowercased_and_kept_in_order(spark):
 
 
 def test_fields_bind_by_header_name_with_null_tokens_and_short_rows(spark):
+    # A made-up extract file with deliberately dirty lines: reordered padded
+    # headers, quoting, null tokens, an empty line, a short line, junk numbers.
     header = "SLS_PRICE , sls_quantity,Sls_Ord_Num,sls_prd_key,sls_cust_id,sls_order_dt,sls_ship_dt,sls_due_dt,sls_sales"
     files = {
         "source_crm/sales_details_1.csv": [
@@ -50,6 +52,7 @@ def test_fields_bind_by_header_name_with_null_tokens_and_short_rows(spark):
 
 
 def test_file_with_an_overlong_line_is_rejected_whole(spark):
+    # Made-up files; the second holds a line with one field too many.
     header = ",".join(n.split()[0] for n in SALES.split(", "))
     files = {
         "source_crm/sales_details_ok.csv": [header, "SO1,P,1,20250101,20250101,20250101,1,1,1"],
