@@ -475,6 +475,11 @@ def shipping_lead_times(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.shipping_lead_times(clean_sales(_source(spark, source_dir, "crm_sales_details")))
 
 
+def product_version_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every product version with its derived validity range and current flag."""
+    return quality.product_version_history(clean_products(_source(spark, source_dir, "crm_prd_info")))
+
+
 # --- checks ------------------------------------------------------------------------
 
 

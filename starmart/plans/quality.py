@@ -320,3 +320,20 @@ def shipping_lead_times(clean: DataFrame) -> DataFrame:
             .select(F.lit(measure).alias("measure"), "order_year", "days", "lines")
         )
     return union_all(parts)
+
+
+def product_version_history(clean: DataFrame) -> DataFrame:
+    """Every product version with its validity range and whether it is current.
+
+    ``clean`` is the cleaned product versions with derived end dates. A
+    version is valid from its start date to its derived end date; the open
+    ones are the current versions the product dimension keeps.
+    """
+    return clean.select(
+        "prd_id",
+        "product_number",
+        "category_id",
+        F.to_date("start_ts").alias("valid_from"),
+        F.col("end_date").alias("valid_to"),
+        F.col("end_date").isNull().alias("is_current"),
+    )

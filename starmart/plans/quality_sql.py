@@ -192,3 +192,9 @@ UNION ALL
 SELECT 'due', CAST(year(order_date) AS INTEGER), CAST(due_date - order_date AS INTEGER), count(*)
 FROM clean_sales WHERE order_date IS NOT NULL AND due_date IS NOT NULL GROUP BY ALL
 """
+
+PRODUCT_VERSION_HISTORY = STAR_CTES + """
+SELECT prd_id, product_number, category_id, CAST(start_ts AS DATE) AS valid_from, end_date AS valid_to,
+  end_date IS NULL AS is_current
+FROM clean_products
+"""

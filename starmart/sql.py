@@ -84,6 +84,7 @@ def statements() -> dict[str, str]:
         "country_spellings": q.COUNTRY_SPELLINGS,
         "customer_source_conflicts": q.CUSTOMER_SOURCE_CONFLICTS,
         "shipping_lead_times": q.SHIPPING_LEAD_TIMES,
+        "product_version_history": q.PRODUCT_VERSION_HISTORY,
         "extract_sources": r.SOURCE_ROWS,
         "reload_table": r.RELOADED_PRODUCTS,
         "load_star": r.TABLE_ROWS,
