@@ -58,7 +58,10 @@ def read_source(
     rows, so it is off by default.
     """
     reader = spark.read.format(fmt)
-    if fmt == "parquet" and not infer:
+    # Declared names match the file's columns only when resolution ignores
+    # case; a case-sensitive session reads the file's own names instead.
+    case_sensitive = (spark.conf.get("spark.sql.caseSensitive", "false") or "false").lower() == "true"
+    if fmt == "parquet" and not infer and not case_sensitive:
         reader = reader.schema(SOURCE_SCHEMAS[name])
     df = bind_by_name(reader.load(source_path(folder, name, fmt)), SOURCE_SCHEMAS[name], name)
     return spread_if_underpartitioned(df) if spread else df

@@ -48,3 +48,14 @@ def test_results_do_not_depend_on_partition_count(spark, odd_dir):
             )
         )
     assert outputs[0] == outputs[1]
+
+
+def test_upper_case_source_columns_bind_in_a_case_sensitive_session(spark, odd_dir):
+    from starmart.sources.tables import read_source
+
+    spark.conf.set("spark.sql.caseSensitive", "true")
+    try:
+        rows = read_source(spark, odd_dir, "erp_px_cat_g1v2").where("id IS NOT NULL").count()
+    finally:
+        spark.conf.set("spark.sql.caseSensitive", "false")
+    assert rows > 0
