@@ -1,5 +1,7 @@
-"""Run a job from the command line (``spark-submit -m starmart`` or ``python -m starmart``).
+"""Run a job from the command line.
 
+Locally with ``python -m starmart``; on a cluster with ``spark-submit
+--py-files starmart.zip starmart/__main__.py`` and the same arguments.
 Examples::
 
     python -m starmart fact_sales /data/extracts/2027-01-09 --output /warehouse/exports/fact_sales
