@@ -254,3 +254,10 @@ def test_no_sales_row_is_dropped_and_repeats_stay(spark):
     df = sales(spark, {}, {}, {"sls_ord_num": None, "sls_quantity": None, "sls_price": None, "sls_sales": None})
     assert clean_sales(df).count() == 3
     assert clean_sales(df).where(F.col("sls_ord_num") == "SO1").count() == 2
+
+
+def test_no_cross_column_checks(spark):
+    df = sales(spark, {"sls_order_dt": 20250110, "sls_ship_dt": 20250101, "sls_sales": -60, "sls_quantity": -3, "sls_price": 20})
+    row = clean_sales(df).first()
+    assert (row.order_date, row.shipping_date) == (dt.date(2025, 1, 10), dt.date(2025, 1, 1))
+    assert (row.sales, row.quantity, row.price) == (Decimal("-60.00"), -3, Decimal("20.00"))
