@@ -41,14 +41,20 @@ def dense_key_with_count(
 
     ``order`` is a list of sort expressions (``asc_nulls_last()`` and so on)
     that should make the order total; ties are numbered in an arbitrary but
-    fixed way. The partition sizes, one number per range partition (at most
-    ``num_partitions`` of them), are the only data brought to the driver, as
+    fixed way. ``num_partitions`` fixes the number of range partitions;
+    by default it follows ``spark.sql.shuffle.partitions`` and adaptive
+    execution merges small neighbouring ranges. The partition sizes, one
+    number per range partition, are the only data brought to the driver, as
     Spark's own ``zipWithIndex`` does; rows are then keyed by a projection
     over the checkpoint, with no join.
     """
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    # Without an explicit count, adaptive execution sizes the range partitions
+    # to the data, merging neighbours only, so ranges stay in order.
+    if num_partitions:
+        ranged = df.repartitionByRange(num_partitions, *order)
+    else:
+        ranged = df.repartitionByRange(*order)
+    ranged = ranged.sortWithinPartitions(*order)
     tagged = ranged.select(
         "*",
         F.spark_partition_id().alias(_PART),

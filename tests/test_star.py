@@ -119,8 +119,8 @@ def test_dense_keys_equal_row_number_at_any_partitioning(spark):
     order = [F.col("x").asc_nulls_last(), F.col("y").asc_nulls_last(), F.col("z").asc_nulls_last()]
     expected = df.select(F.row_number().over(Window.orderBy(*order)).alias("k"), "x", "y", "z")
     want = sorted(tuple(r) for r in expected.collect())
-    for parts in (1, 3, 7, 16):
-        shuffled = df.repartition(parts)
+    for parts in (None, 1, 3, 7, 16):
+        shuffled = df.repartition(parts or 5)
         got = with_dense_key(shuffled, "k", order, num_partitions=parts)
         assert sorted(tuple(r) for r in got.collect()) == want
 
