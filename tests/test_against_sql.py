@@ -6,7 +6,7 @@ import pytest
 
 from starmart import jobs
 from starmart.sql import statements
-from tests.oracle import assert_same_rows
+from tests.sql_compare import assert_same_rows
 
 # Jobs that write tables, stage files or run streams are checked elsewhere.
 STAGED = {
