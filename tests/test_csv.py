@@ -114,3 +114,30 @@ def test_extract_sources_reads_files_by_declared_schema(spark, tmp_path):
 def test_extract_sources_names_the_first_missing_file(spark, tmp_path):
     with pytest.raises(SourceReadError, match="crm_cust_info"):
         extract_sources(spark, str(tmp_path / "nothing-here"))
+
+
+def test_csv_file_with_crlf_quotes_tokens_and_short_rows(spark, tmp_path):
+    from starmart.sources.csv_files import read_csv_source
+
+    # A made-up extract file with Windows line ends, quoted commas and quotes,
+    # null tokens and a short row.
+    path = tmp_path / "prd_info.csv"
+    path.write_bytes(
+        b" PRD_ID ,prd_key,PRD_NM,prd_cost,prd_line,prd_start_dt,prd_end_dt\r\n"
+        b'1,AC-HE-HL-U509,"Helmet, ""Sport""",12.34567,R ,2011-07-01,\r\n'
+        b"2,AC-HE-HL-U510,NA,NULL,None,n/a\r\n"
+        b"3.0,AC-HE-X,Pump,abc,M,2012-01-01,2007-12-28\r\n"
+    )
+    rows = {
+        r.prd_id: r
+        for r in without_flags(read_csv_source(spark, str(path), SOURCE_SCHEMAS["crm_prd_info"], "crm_prd_info")).collect()
+    }
+    assert sorted(rows) == [1, 2, 3]
+    assert (rows[1].prd_nm, rows[1].prd_cost, rows[1].prd_line, rows[1].prd_end_dt) == (
+        'Helmet, "Sport"',
+        Decimal("12.3457"),
+        "R ",
+        None,
+    )
+    assert (rows[2].prd_nm, rows[2].prd_cost, rows[2].prd_line, rows[2].prd_start_dt, rows[2].prd_end_dt) == (None,) * 5
+    assert (rows[3].prd_cost, rows[3].prd_end_dt) == (None, "2007-12-28")
