@@ -19,7 +19,8 @@ ISO = r"[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?
 STRIP = "trim({c}, " + WS + ")"
 _ISO_IN_TEMPLATE = ISO.replace("{", "{{").replace("}", "}}")
 PARSE_TS = (
-    "CASE WHEN regexp_full_match(" + STRIP + ", '" + _ISO_IN_TEMPLATE + "') THEN TRY_CAST(" + STRIP + " AS TIMESTAMP) END"
+    "CASE WHEN regexp_full_match(" + STRIP + ", '" + _ISO_IN_TEMPLATE + "') "
+    "THEN TRY_CAST(" + STRIP + " AS TIMESTAMP) END"
 )
 PARSE_YMD = (
     "CASE WHEN length(CAST({c} AS VARCHAR)) = 8 "
@@ -37,7 +38,9 @@ INVALID_SALES = (
     "(sls_sales IS NULL OR sls_sales <= 0 OR coalesce(CAST(sls_sales AS DECIMAL(38,4)) <> " + RECOMPUTED + ", true))"
 )
 INVALID_PRICE = "(sls_price IS NULL OR sls_price <= 0)"
-REPAIRED_SALES = "ROUND(CASE WHEN " + INVALID_SALES + " THEN " + RECOMPUTED + " ELSE CAST(sls_sales AS DECIMAL(38,4)) END, 2)"
+REPAIRED_SALES = (
+    "ROUND(CASE WHEN " + INVALID_SALES + " THEN " + RECOMPUTED + " ELSE CAST(sls_sales AS DECIMAL(38,4)) END, 2)"
+)
 _UNITS = "CAST(sls_sales * 10000 AS HUGEINT)"
 DERIVED_PRICE = (
     "CASE WHEN sls_quantity IS NULL OR sls_quantity = 0 OR sls_sales IS NULL THEN NULL ELSE "
@@ -45,7 +48,9 @@ DERIVED_PRICE = (
     "((2 * abs(" + _UNITS + ") + 100 * abs(CAST(sls_quantity AS HUGEINT))) // "
     "(200 * abs(CAST(sls_quantity AS HUGEINT)))) AS DECIMAL(38,2)) * 0.01 END"
 )
-REPAIRED_PRICE = "ROUND(CASE WHEN sls_price > 0 THEN CAST(sls_price AS DECIMAL(38,4)) ELSE " + DERIVED_PRICE + " END, 2)"
+REPAIRED_PRICE = (
+    "ROUND(CASE WHEN sls_price > 0 THEN CAST(sls_price AS DECIMAL(38,4)) ELSE " + DERIVED_PRICE + " END, 2)"
+)
 
 MARITAL = (
     "CASE upper(" + STRIP + ") WHEN 'S' THEN 'Single' WHEN 'M' THEN 'Married' ELSE 'n/a' END"
@@ -85,7 +90,9 @@ DECODE_PRODUCT_LINE = (
 STRIP_KEY_PREFIX = "SELECT cid, " + NAS_PREFIX.format(c="cid") + " AS cid_clean FROM erp_cust_az12"
 REMOVE_KEY_SEPARATORS = "SELECT cid, replace(cid, '-', '') AS cid_clean FROM erp_loc_a101"
 STANDARDIZE_COUNTRY = "SELECT cntry, " + COUNTRY.format(c="cntry") + " AS country FROM erp_loc_a101"
-CATEGORY_ID_FROM_KEY = "SELECT prd_id, prd_key, " + CATEGORY_ID.format(c="prd_key") + " AS category_id FROM crm_prd_info"
+CATEGORY_ID_FROM_KEY = (
+    "SELECT prd_id, prd_key, " + CATEGORY_ID.format(c="prd_key") + " AS category_id FROM crm_prd_info"
+)
 PRODUCT_NUMBER_FROM_KEY = (
     "SELECT prd_id, prd_key, " + PRODUCT_NUMBER.format(c="prd_key") + " AS product_number FROM crm_prd_info"
 )

@@ -162,7 +162,8 @@ CURRENT_VERSIONS = (
 )
 JOIN_DEMOGRAPHICS = (
     STAR_CTES
-    + "SELECT c.cst_id, c.cst_key, d.bdate, d.gen FROM clean_customers c LEFT JOIN clean_demographics d ON c.cst_key = d.cid"
+    + "SELECT c.cst_id, c.cst_key, d.bdate, d.gen "
+    "FROM clean_customers c LEFT JOIN clean_demographics d ON c.cst_key = d.cid"
 )
 JOIN_LOCATION = (
     STAR_CTES

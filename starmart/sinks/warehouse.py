@@ -187,7 +187,11 @@ def load_star_measured(
     try:
         staged_rows = spark.table(staged.table)
         if validate:
-            tables = {"dim_customers": star["dim_customers"], "dim_products": star["dim_products"], "fact_sales": staged_rows}
+            tables = {
+                "dim_customers": star["dim_customers"],
+                "dim_products": star["dim_products"],
+                "fact_sales": staged_rows,
+            }
             # The staged fact's types were measured while staging.
             report = validation_report(tables, type_checked=("dim_customers", "dim_products"))
             problems = [
