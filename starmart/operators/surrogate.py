@@ -3,8 +3,9 @@
 A window ``row_number()`` without a partition moves every row into one task,
 which does not survive a table of billions of rows. Instead rows are range
 partitioned on the ordering columns and sorted inside each partition; the
-partition number and position within it are frozen by a reliable checkpoint
-(the sampled range bounds and the input order could differ on a retry); the
+partition number and position within it are frozen by writing the rows to
+the shared checkpoint folder as Parquet (the sampled range bounds and the
+input order could differ on a retry, and later reads need few columns); the
 partition sizes, one number per partition, are summed into offsets; and
 each row's key is its partition's offset plus its position. The result equals
 ``row_number()`` over the same order, whatever the partitioning, cluster size
@@ -19,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.session import reliable_checkpoint
+from starmart.session import materialize
 
 _PART = "__part"
 _ROW_ID = "__row_id"
@@ -46,7 +47,7 @@ def dense_key_with_count(
     execution merges small neighbouring ranges. The partition sizes, one
     number per range partition, are the only data brought to the driver, as
     Spark's own ``zipWithIndex`` does; rows are then keyed by a projection
-    over the checkpoint, with no join.
+    over the stored rows, with no join.
     """
     # Without an explicit count, adaptive execution sizes the range partitions
     # to the data, merging neighbours only, so ranges stay in order.
@@ -60,7 +61,7 @@ def dense_key_with_count(
         F.spark_partition_id().alias(_PART),
         F.monotonically_increasing_id().alias(_ROW_ID),
     )
-    tagged = reliable_checkpoint(tagged)
+    tagged = materialize(tagged, "dense-key")
 
     sizes = dict(tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias(_SIZE)).collect())
     offsets, total = [], 0

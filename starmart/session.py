@@ -46,15 +46,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir() or local
 
 
-def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the shared checkpoint folder and cut its lineage.
+def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
 
-    Survives the loss of executors, unlike a local checkpoint or a cache, and
-    freezes values that would differ on recomputation (partition ids, sampled
-    range bounds).
+    Like a reliable checkpoint this cuts the lineage and survives executor
+    loss, and it freezes values that would differ on recomputation; unlike a
+    checkpoint of rows it stores columns, so later reads prune to the
+    columns they use. The folder is new for every call.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
