@@ -59,3 +59,17 @@ def test_upper_case_source_columns_bind_in_a_case_sensitive_session(spark, odd_d
     finally:
         spark.conf.set("spark.sql.caseSensitive", "false")
     assert rows > 0
+
+
+def test_spreading_touches_only_large_underpartitioned_input(spark):
+    from starmart.session import spread_if_underpartitioned
+
+    cores = spark.sparkContext.defaultParallelism
+    wide = spark.range(0, 1000, numPartitions=cores)
+    assert spread_if_underpartitioned(wide) is wide
+    small = spark.range(0, 1000, numPartitions=1)
+    assert spread_if_underpartitioned(small, min_rows_per_task=10_000) is small
+    large = spark.range(0, 50_000, numPartitions=1)
+    spread = spread_if_underpartitioned(large, min_rows_per_task=10_000)
+    assert spread.rdd.getNumPartitions() == min(cores, 5)
+    assert spread.count() == 50_000
