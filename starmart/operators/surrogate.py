@@ -10,7 +10,7 @@ partition sizes, one number per partition, are summed into offsets; and
 each row's key is its partition's offset plus its position. The result equals
 ``row_number()`` over the same order, whatever the partitioning, cluster size
 or input order, up to the order of rows that are equal in every ordering
-column, which are interchangeable.
+column, which are interchangeable and are spread over partitions at random.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ from starmart.session import materialize
 _PART = "__part"
 _ROW_ID = "__row_id"
 _SIZE = "__size"
+_SPREAD = "__spread"
+_SPREAD_SEED = 17
 
 # monotonically_increasing_id() puts the partition index above bit 33 and the
 # position inside the partition below it.
@@ -49,13 +51,18 @@ def dense_key_with_count(
     Spark's own ``zipWithIndex`` does; rows are then keyed by a projection
     over the stored rows, with no join.
     """
+    # Rows equal in every ordering column are interchangeable; a random last
+    # sort column spreads a large group of them over several range partitions
+    # instead of one. Its values are frozen with the rows below.
+    spread = df.withColumn(_SPREAD, F.rand(_SPREAD_SEED))
+    full_order = [*order, F.col(_SPREAD).asc()]
     # Without an explicit count, adaptive execution sizes the range partitions
     # to the data, merging neighbours only, so ranges stay in order.
     if num_partitions:
-        ranged = df.repartitionByRange(num_partitions, *order)
+        ranged = spread.repartitionByRange(num_partitions, *full_order)
     else:
-        ranged = df.repartitionByRange(*order)
-    ranged = ranged.sortWithinPartitions(*order)
+        ranged = spread.repartitionByRange(*full_order)
+    ranged = ranged.sortWithinPartitions(*full_order)
     tagged = ranged.select(
         "*",
         F.spark_partition_id().alias(_PART),

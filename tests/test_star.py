@@ -114,7 +114,7 @@ def test_sales_bind_to_current_version_whatever_the_date(spark):
 def test_dense_keys_equal_row_number_at_any_partitioning(spark):
     rnd = random.Random(7)
     rows = [(rnd.randint(0, 300), rnd.choice(["a", "b", None, "c"]), rnd.randint(0, 3)) for _ in range(2000)]
-    rows += [(5, "a", 1)] * 50 + [(None, None, None)] * 5
+    rows += [(5, "a", 1)] * 3000 + [(None, None, None)] * 5
     df = spark.createDataFrame(rows, "x int, y string, z int")
     order = [F.col("x").asc_nulls_last(), F.col("y").asc_nulls_last(), F.col("z").asc_nulls_last()]
     expected = df.select(F.row_number().over(Window.orderBy(*order)).alias("k"), "x", "y", "z")
