@@ -20,6 +20,7 @@ def waves(spark):
 
 
 def run_in_legs(spark, tmp_path, start):
+    tmp_path.mkdir(parents=True, exist_ok=True)
     landing, checkpoint, out = str(tmp_path / "in"), str(tmp_path / "ckpt"), str(tmp_path / "out")
     batches = waves(spark)
     for wave in batches:
@@ -42,3 +43,40 @@ def test_daily_totals_include_late_lines(spark, tmp_path):
     want = {tuple(r) for r in daily_sales(clean_sales(everything)).collect()}
     assert got == want
     assert len(got) == 4
+
+
+def test_streamed_fact_equals_the_batch_fact(spark, tmp_path):
+    import datetime as dt
+
+    from starmart.plans.quality import orphan_counts
+    from starmart.plans.star import build_star
+    from starmart.streaming import fact_from_stream, start_fact_sales, start_orphan_counts
+    from tests.builders import customers, products, table
+
+    # Made-up dimension sources; customer 1 has two ERP spellings.
+    sources = {
+        "crm_cust_info": customers(spark, {}, {"cst_id": 2, "cst_key": "AW2"}),
+        "erp_cust_az12": table(spark, "erp_cust_az12", [("NASAW1", "1980-01-01", "F"), ("AW1", "1981-01-01", "F")]),
+        "erp_loc_a101": table(spark, "erp_loc_a101", []),
+        "crm_prd_info": products(spark, {}),
+        "erp_px_cat_g1v2": table(spark, "erp_px_cat_g1v2", []),
+        "crm_sales_details": sales(spark, {}),
+    }
+    star = build_star(sources, dt.datetime(2026, 1, 1))
+    dims = str(tmp_path / "dims")
+    star.dim_products.write.parquet(f"{dims}/products")
+    star.dim_customers.write.parquet(f"{dims}/customers")
+    products_df, customers_df = spark.read.parquet(f"{dims}/products"), spark.read.parquet(f"{dims}/customers")
+
+    out_fact, everything = run_in_legs(
+        spark, tmp_path / "fact", lambda s, o, c: start_fact_sales(s, products_df, customers_df, o, c)
+    )
+    batch = fact_from_stream(everything, products_df, customers_df)
+    got = Counter(tuple(r) for r in spark.read.parquet(out_fact).collect())
+    assert got == Counter(tuple(r) for r in batch.collect())
+    assert sum(got.values()) > everything.count()  # the two ERP spellings double customer 1
+
+    out_counts, _ = run_in_legs(
+        spark, tmp_path / "counts", lambda s, o, c: start_orphan_counts(s, products_df, customers_df, o, c)
+    )
+    assert [tuple(r) for r in spark.read.parquet(out_counts).collect()] == [tuple(orphan_counts(batch).first())]
