@@ -20,6 +20,8 @@ BANDS = 32
 PERMUTATIONS_PER_BAND = 4
 # Most distinct texts of a family compared in one task is twice this.
 BLOCK = 256
+# Family members (24 bytes each) sent to every task; more are joined by a shuffle.
+BROADCAST_MEMBERS = 500_000
 # Columns of the shingle matrix held at once while texts are compared.
 _COLUMNS = 4096
 
@@ -105,16 +107,16 @@ def _confirmed_links(texts: DataFrame, families: DataFrame, width: int, percent:
     """
     families = materialize(families, "families")
     sizes = families.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
+    members = families.join(sizes, "component").select(F.col("node").alias("id"), "component", "blocks")
+    own = F.pmod(F.xxhash64("id"), F.col("blocks"))
     others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda b: b != own)
     pairs = F.when(F.col("blocks") == 1, F.array(F.struct(own.alias("low"), own.alias("high")))).otherwise(
         F.transform(others, lambda b: F.struct(F.least(b, own).alias("low"), F.greatest(b, own).alias("high")))
     )
-    members = families.join(sizes, "component").select(F.col("node").alias("id"), "component", pairs.alias("pairs"))
     meetings = (
-        texts.join(bounded_broadcast(members), "id")
+        texts.join(bounded_broadcast(members, BROADCAST_MEMBERS), "id")
         .dropDuplicates(["id"])
-        .select("id", "body", "component", F.explode("pairs").alias("pair"))
+        .select("id", "body", "component", F.explode(pairs).alias("pair"))
     )
     id_type = texts.schema["id"].dataType.simpleString()
 

@@ -13,7 +13,10 @@ from starmart.llm.host_rules import judge_by_host
 from starmart.llm.near_dedup import near_duplicates
 from starmart.llm.packing import pack_documents
 from starmart.llm.pairwise_quality import score_quality, train_quality_model
+from starmart.llm.pieces import encode_documents
 from starmart.llm.sharding import rendezvous_shard, shard_records
+from starmart.llm.snapshots import render_conversations
+from starmart.llm.wrappers import extract_pages
 
 SHARDS = 24
 
@@ -67,3 +70,18 @@ def sharded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
     sharded = shard_records(records, [1.0] * SHARDS)
     return sharded.select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
+
+
+def page_main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article of every page."""
+    return extract_pages(_table(spark, sf_dir, "pages"))
+
+
+def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Vocabulary pieces of every document."""
+    return encode_documents(_table(spark, sf_dir, "documents"))
+
+
+def training_conversations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Chat texts of the conversations that no longer one begins with."""
+    return render_conversations(_table(spark, sf_dir, "conversations"))
