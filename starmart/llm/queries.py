@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.exact_dedup import exact_duplicates
 from starmart.llm.host_rules import judge_by_host
+from starmart.llm.lm_scoring import language_model_scores
 from starmart.llm.near_dedup import near_duplicates
 from starmart.llm.packing import pack_documents
 from starmart.llm.pairwise_quality import score_quality, train_quality_model
@@ -85,3 +86,10 @@ def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
 def training_conversations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Chat texts of the conversations that no longer one begins with."""
     return render_conversations(_table(spark, sf_dir, "conversations"))
+
+
+def document_probabilities(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log probability of every document under a model of nine tenths of them."""
+    scored = language_model_scores(_table(spark, sf_dir, "documents"), _fold("doc_id", 10) != 0)
+    held_out = (_fold("doc_id", 10) == 0).alias("held_out")
+    return scored.select("doc_id", held_out, *scored.columns[1:])
