@@ -1,7 +1,8 @@
 """A small causal self-attention model over subword ids, trained and run in numpy.
 
 The model predicts the class of the next id: frequent ids are classes of their
-own, the others share classes by frequency and by whether they begin a word.
+own, the others share classes with ids that have the same neighbours, apart
+for those that begin a word and the rest.
 Inside a class, ids keep the shares they have in the training texts.
 """
 
@@ -9,14 +10,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
 WIDTH = 24
 HIDDEN = 48
 CLASSES = 96
-# Ids that share a class, by frequency, for word beginnings and for the rest.
+# Classes shared by several ids, for word beginnings and for the rest each.
 SHARED = 16
+# Frequent ids that others are compared by, and how far from them they count.
+_NEIGHBOURS = 64
+_REACH = 8
 # Windows of ids; all but the first of a text overlap the one before by WINDOW - STEP.
 WINDOW = 32
 STEP = 28
@@ -38,21 +43,45 @@ class AttentionModel:
         once, in the first window that holds it, so all but the first window
         give it at least WINDOW - STEP ids of context.
         """
+        w = self.weights
         scores = np.zeros(len(ids) - 1, np.float32)
         starts = np.arange(0, max(1, len(ids) - 1 - (WINDOW - STEP)), STEP)
         for first in range(0, len(starts), _BATCH):
             begin = starts[first : first + _BATCH]
             places = begin[:, None] + np.arange(WINDOW + 1)
             known = np.minimum(places, len(ids) - 1)
-            tokens = ids[known]
-            logits = forward(self.weights, tokens[:, :-1])[0]
-            logits -= logits.max(axis=-1, keepdims=True)
-            target = self.classes[tokens[:, 1:]]
-            chosen = np.take_along_axis(logits, target[..., None], -1)[..., 0] - np.log(np.exp(logits).sum(axis=-1))
             fresh = (places[:, 1:] < len(ids)) & ((np.arange(WINDOW) >= WINDOW - STEP) | (begin[:, None] == 0))
-            scores[places[:, 1:][fresh] - 1] = chosen[fresh]
+            seen = self._attended(ids[known[:, :-1]])[fresh]
+            at = places[:, 1:][fresh]
+            hidden = seen @ w["up"]
+            hidden += w["up_bias"]
+            np.maximum(hidden, 0, out=hidden)
+            seen += hidden @ w["down"]
+            logits = seen @ w["out"]
+            logits += w["out_bias"]
+            chosen = logits[np.arange(len(at)), self.classes[ids[at]]]
+            scores[at - 1] = chosen - _log_sum_exp(logits)
         return scores + self.shares[ids[1:]]
 
+    @cached_property
+    def _projected(self) -> tuple[np.ndarray, np.ndarray]:
+        """Every id's and every place's embedding, query, key and value side by side."""
+        w = self.weights
+        maps = np.hstack([np.eye(WIDTH, dtype=np.float32), w["query"] * np.float32(WIDTH**-0.5), w["key"], w["value"]])
+        return w["embed"] @ maps, w["place"] @ maps
+
+    def _attended(self, tokens: np.ndarray) -> np.ndarray:
+        """Embeddings of a batch of windows with what each place attends to, as ``forward`` has them."""
+        of_id, of_place = self._projected
+        x, q, k, v = np.split(of_id[tokens] + of_place, 4, axis=-1)
+        scores = q @ k.transpose(0, 2, 1)
+        if max(scores.max(), -scores.min()) > _SAFE_EXPONENT:
+            scores += _MASK
+            scores -= scores.max(axis=-1, keepdims=True)
+        np.exp(scores, out=scores)
+        scores *= _SEEN
+        return x + (scores @ v) / (scores @ _ONES)
+
 
 def forward(w: dict[str, np.ndarray], tokens: np.ndarray) -> tuple[np.ndarray, tuple]:
     """Class logits at every place of a batch of windows, and what training needs again."""
@@ -73,6 +102,22 @@ def forward(w: dict[str, np.ndarray], tokens: np.ndarray) -> tuple[np.ndarray, t
 
 
 _MASK = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
+_SEEN = np.tril(np.ones((WINDOW, WINDOW), np.float32))
+_ONES = np.ones((WINDOW, 1), np.float32)
+# Sums of exponentials of numbers up to this size neither overflow nor vanish in 32 bits.
+_SAFE_EXPONENT = 80.0
+# Bias of classes that no id belongs to.
+_NEVER = np.float32(-50)
+
+
+def _log_sum_exp(logits: np.ndarray) -> np.ndarray:
+    """Logarithm of the summed exponentials of each row; overwrites ``logits``."""
+    shift = 0.0
+    if len(logits) and max(logits.max(), -logits.min()) > _SAFE_EXPONENT:
+        shift = logits.max(axis=-1)
+        logits -= shift[:, None]
+    np.exp(logits, out=logits)
+    return np.log(logits @ np.ones(logits.shape[1], np.float32)) + shift
 
 
 def backward(w: dict[str, np.ndarray], tokens: np.ndarray, saved: tuple, slope: np.ndarray) -> dict[str, np.ndarray]:
@@ -99,29 +144,53 @@ def backward(w: dict[str, np.ndarray], tokens: np.ndarray, saved: tuple, slope:
     return g
 
 
-def id_classes(counts: np.ndarray, begins_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def neighbour_shares(stream: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For every id, how often the most frequent ids stand near it, as a vector of length 1."""
+    known = np.full(len(counts), -1)
+    known[np.argsort(-counts, kind="stable")[:_NEIGHBOURS]] = np.arange(_NEIGHBOURS)
+    near = np.zeros(len(counts) * _NEIGHBOURS)
+    for gap in range(1, _REACH + 1):
+        for one, other in ((stream[:-gap], stream[gap:]), (stream[gap:], stream[:-gap])):
+            seen = known[other] >= 0
+            near += np.bincount(one[seen] * _NEIGHBOURS + known[other[seen]], minlength=len(near))
+    near = np.sqrt(near.reshape(len(counts), _NEIGHBOURS))
+    return near / np.maximum(np.linalg.norm(near, axis=1, keepdims=True), 1e-9)
+
+
+def _grouped(vectors: np.ndarray, weight: np.ndarray, groups: int) -> np.ndarray:
+    """Put vectors of length 1 into groups of similar direction; the first ones start the groups."""
+    centres = vectors[np.linspace(0, min(len(vectors), 20 * groups) - 1, groups).astype(int)]
+    for _ in range(15):
+        group = (vectors @ centres.T).argmax(axis=1)
+        sums = np.stack([np.bincount(group, weight * column, groups) for column in vectors.T], axis=1)
+        centres = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
+    return group
+
+
+def id_classes(stream: np.ndarray, begins_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Class of every id, and the log of its smoothed share of the class."""
+    counts = np.bincount(stream, minlength=len(begins_word)).astype(float)
     single = CLASSES - 2 * SHARED
     order = np.argsort(-counts, kind="stable")
     classes = np.empty(len(counts), np.int64)
     classes[order[:single]] = np.arange(single)
     weight = counts + 0.05
+    near = neighbour_shares(stream, counts)
     for kind, begins in enumerate((True, False)):
         rest = order[single:][begins_word[order[single:]] == begins]
-        mass = np.cumsum(weight[rest]) / weight[rest].sum()
-        classes[rest] = single + kind * SHARED + np.minimum((mass * SHARED).astype(int), SHARED - 1)
+        classes[rest] = single + kind * SHARED + _grouped(near[rest], weight[rest], SHARED)
     totals = np.bincount(classes, weight, CLASSES)
     return classes, np.log(weight / totals[classes]).astype(np.float32)
 
 
 def train(
-    texts: Sequence[np.ndarray], begins_word: np.ndarray, steps: int = 1500, batch: int = 48, seed: int = 3
+    texts: Sequence[np.ndarray], begins_word: np.ndarray, steps: int = 3000, batch: int = 48, seed: int = 3
 ) -> AttentionModel:
     """Fit a model to sequences of ids with Adam; the same result for the same texts in any order."""
     draw = np.random.default_rng(seed)
     vocabulary = len(begins_word)
     stream = np.concatenate([np.zeros(0, np.int64), *sorted(texts, key=lambda t: (len(t), t.tobytes()))]).astype(np.int64)
-    classes, shares = id_classes(np.bincount(stream, minlength=vocabulary).astype(float), begins_word)
+    classes, shares = id_classes(stream, begins_word)
     shapes = {"embed": (vocabulary, WIDTH), "place": (WINDOW, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH),
               "value": (WIDTH, WIDTH), "up": (WIDTH, HIDDEN), "down": (HIDDEN, WIDTH), "out": (WIDTH, CLASSES)}
     w = {name: (draw.standard_normal(shape) * (0.3 if name == "embed" else shape[0] ** -0.5 * 0.5)).astype(np.float32)
@@ -144,4 +213,5 @@ def train(
             mean[name][rows] = 0.9 * mean[name][rows] + 0.1 * gradient
             square[name][rows] = 0.98 * square[name][rows] + 0.02 * gradient**2
             w[name][rows] -= rate * mean[name][rows] / (np.sqrt(square[name][rows]) + np.float32(1e-6))
+    w["out_bias"][np.bincount(classes, minlength=CLASSES) == 0] = _NEVER
     return AttentionModel(w, classes, shares)
