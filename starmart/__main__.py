@@ -6,6 +6,7 @@ Examples::
 
     python -m starmart fact_sales /data/extracts/2027-01-09 --output /warehouse/exports/fact_sales
     python -m starmart full_refresh /data/extracts/2027-01-09 --database warehouse
+    python -m starmart full_refresh /data/csv/2027-01-09 --database warehouse --format csv --as-of "2027-01-09 02:00:00"
     python -m starmart --list
 
 A job's result is written as Parquet to ``--output`` (replacing what is
@@ -21,6 +22,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from starmart import jobs
+from starmart.functions.dates import AS_OF_SETTING
 from starmart.plans.refresh import full_refresh
 
 
@@ -40,6 +42,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("source_dir", nargs="?", help="folder with one Parquet table per source")
     parser.add_argument("--output", help="write the result as Parquet to this folder")
     parser.add_argument("--database", help="warehouse database for full_refresh")
+    parser.add_argument("--format", default="parquet", help="format of the sources of full_refresh: parquet or csv")
+    parser.add_argument("--as-of", help="time of the run, to repeat a past one; by default now")
     parser.add_argument("--show", type=int, default=20, help="rows to show when there is no output")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
@@ -57,8 +61,10 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("full_refresh needs --database")
 
     spark = SparkSession.builder.appName(f"starmart {args.job}").getOrCreate()
+    if args.as_of:
+        spark.conf.set(AS_OF_SETTING, args.as_of)
     if args.job == "full_refresh":
-        result = full_refresh(spark, args.source_dir, args.database)
+        result = full_refresh(spark, args.source_dir, args.database, fmt=args.format)
     else:
         result = names[args.job](spark, args.source_dir)
     if args.output:

@@ -60,12 +60,19 @@ def parse_yyyymmdd(c: Column | str) -> Column:
     return F.when(v.between(10000000, 99999999), as_date)
 
 
+# Session setting that repeats a past run: its start in the session's time zone, as ISO text.
+AS_OF_SETTING = "spark.starmart.asOf"
+
+
 def run_start(spark: SparkSession) -> dt.datetime:
-    """The current wall-clock time in the session's time zone, without zone.
+    """When the run started, in the session's time zone, without zone: now, or what AS_OF_SETTING names.
 
     Jobs read the clock once and pass the value down, so every step of one
     run compares against the same instant.
     """
+    past = spark.conf.get(AS_OF_SETTING, None)
+    if past:
+        return dt.datetime.fromisoformat(past)
     tz = spark.conf.get("spark.sql.session.timeZone") or "UTC"
     return dt.datetime.now(ZoneInfo(tz)).replace(tzinfo=None)
 

@@ -8,6 +8,8 @@ read it once at the start.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +39,8 @@ from starmart.schemas import DIM_CUSTOMERS, DIM_PRODUCTS, SOURCE_SCHEMAS, WAREHO
 from starmart.sources.csv_lines import header_names, parse_csv_lines
 from starmart.sources.tables import read_source, read_sources
 
+log = logging.getLogger("starmart.jobs")
+
 
 def _source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return read_source(spark, source_dir, name)
@@ -532,9 +536,15 @@ def normalize_headers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def csv_scan(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Typed rows of the sales-details extract files (over-long files rejected)."""
+    """Typed rows of the sales-details extract files.
+
+    Files with a line longer than their header give no rows; each is named in
+    a warning, and ``csv_rejected_files`` returns them as a table.
+    """
     lines = _raw_lines(spark, source_dir).where(F.col("file_name").startswith("source_crm/sales_details"))
-    rows, _ = parse_csv_lines(lines, SOURCE_SCHEMAS["crm_sales_details"])
+    rows, rejected = parse_csv_lines(lines, SOURCE_SCHEMAS["crm_sales_details"])
+    for file in rejected.toLocalIterator():
+        log.warning("%s rejected: a line of its %s holds more fields than the header", file.file_name, file.lines)
     return rows
 
 

@@ -10,7 +10,7 @@ partition sizes, one number per partition, are summed into offsets; and
 each row's key is its partition's offset plus its position. The result equals
 ``row_number()`` over the same order, whatever the partitioning, cluster size
 or input order, up to the order of rows that are equal in every ordering
-column, which are interchangeable and are spread over partitions at random.
+column, which are interchangeable and are spread over partitions by number.
 """
 
 from __future__ import annotations
@@ -26,13 +26,30 @@ _PART = "__part"
 _ROW_ID = "__row_id"
 _SIZE = "__size"
 _SPREAD = "__spread"
-_SPREAD_SEED = 17
+_BLOCK = "__block"
+_COPIES = "__copies"
+# Copies of a row that one array of numbers stands for.
+_COPIES_AT_ONCE = 4096
 
 # monotonically_increasing_id() puts the partition index above bit 33 and the
 # position inside the partition below it.
 _POSITION_BITS = 33
 
 
+def numbered_copies(df: DataFrame, name: str) -> DataFrame:
+    """Add ``name``, which tells identical rows apart: 0, 1, 2 ... within each set of them.
+
+    Copies are counted, map tasks first, and dealt out again, so no set of
+    them is gathered and a task that runs again gives the same numbers.
+    """
+    counted = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias(_COPIES))
+    last_block = F.floor((F.col(_COPIES) - 1) / _COPIES_AT_ONCE)
+    blocks = counted.withColumn(_BLOCK, F.explode(F.sequence(F.lit(0).cast("bigint"), last_block)))
+    first = F.col(_BLOCK) * _COPIES_AT_ONCE
+    last = F.least(F.col(_COPIES), first + _COPIES_AT_ONCE) - 1
+    return blocks.withColumn(name, F.explode(F.sequence(first, last))).drop(_BLOCK, _COPIES)
+
+
 def dense_key_with_count(
     df: DataFrame,
     key: str,
@@ -51,10 +68,10 @@ def dense_key_with_count(
     Spark's own ``zipWithIndex`` does; rows are then keyed by a projection
     over the stored rows, with no join.
     """
-    # Rows equal in every ordering column are interchangeable; a random last
-    # sort column spreads a large group of them over several range partitions
-    # instead of one. Its values are frozen with the rows below.
-    spread = df.withColumn(_SPREAD, F.rand(_SPREAD_SEED))
+    # Rows equal in every ordering column are interchangeable; their copy
+    # number as last sort column spreads a large group of them over several
+    # range partitions instead of one, the same ones if a stage runs again.
+    spread = numbered_copies(df, _SPREAD)
     full_order = [*order, F.col(_SPREAD).asc()]
     # Without an explicit count, adaptive execution sizes the range partitions
     # to the data, merging neighbours only, so ranges stay in order.

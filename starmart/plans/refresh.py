@@ -22,6 +22,7 @@ from starmart.plans.cleaning import (
 from starmart.plans.star import Star, build_star
 from starmart.schemas import SOURCE_NAMES, WAREHOUSE_ORDER
 from starmart.sinks.warehouse import create_star_schema, load_star_measured
+from starmart.sources.csv_files import read_csv_sources
 from starmart.sources.tables import read_sources
 
 STAGE_COUNTS_SCHEMA = "stage string, table_name string, rows bigint"
@@ -92,7 +93,8 @@ def full_refresh(
 ) -> DataFrame:
     """Read the six sources, build the star, validate it and replace the three tables.
 
-    One ``as_of`` is used for the whole run. The fact is computed once, into
+    ``fmt`` is ``csv`` for a folder of headed extract files, else the format
+    of the source tables. One ``as_of`` is used for the whole run. The fact is computed once, into
     a staging table, while its row count, orphan counts and type violations
     are measured; every check runs before a warehouse table is written, and
     a violation raises leaving them as they were. Because surrogate keys are
@@ -103,7 +105,10 @@ def full_refresh(
     as_of = as_of or run_start(spark)
     # The fact is written twice (staging, then the table); writing is heavy
     # enough per row to be worth spreading a sales extract held in few blocks.
-    sources = read_sources(spark, source_dir, fmt=fmt, spread=["crm_sales_details"])
+    if fmt == "csv":
+        sources = read_csv_sources(spark, source_dir)
+    else:
+        sources = read_sources(spark, source_dir, fmt=fmt, spread=["crm_sales_details"])
     star = build_star(sources, as_of)
     counts = _source_and_clean_counts(sources, as_of)
     wide = {"dim_customers": star.dim_customers, "dim_products": star.dim_products, "fact_sales": star.fact_sales}

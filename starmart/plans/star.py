@@ -68,28 +68,27 @@ def customers_with_demographics(
 def customer_rows(sources: Mapping[str, DataFrame], as_of: dt.datetime | str | Column) -> DataFrame:
     """Joined customer rows of the dimension, before numbering.
 
-    Both ERP lookups join on the same customer number, so the customers are
-    shuffled once and the second join reuses that partitioning. Every match
-    gives a row: a customer with two ERP rows appears twice, as in the source.
+    Both ERP tables are looked up by customer number, so they are joined to
+    each other first and the customers meet them in a single join, in which
+    adaptive execution can split a number that many customer rows share.
+    Every match gives a row: a customer with two ERP rows appears twice, as in
+    the source.
     """
     cust = clean_customers(sources["crm_cust_info"])
-    demo = clean_demographics(sources["erp_cust_az12"], as_of).alias("d")
-    loc = clean_locations(sources["erp_loc_a101"]).alias("l")
-    joined = (
-        cust.alias("c")
-        .join(demo, F.col("c.cst_key") == F.col("d.cid"), "left")
-        .join(loc, F.col("c.cst_key") == F.col("l.cid"), "left")
-    )
+    demo = clean_demographics(sources["erp_cust_az12"], as_of).where("cid is not null")
+    loc = clean_locations(sources["erp_loc_a101"]).where("cid is not null")
+    erp = demo.join(loc, "cid", "full")
+    joined = cust.join(erp, cust["cst_key"] == erp["cid"], "left")
     return joined.select(
-        F.col("c.cst_id").alias("customer_id"),
-        F.col("c.cst_key").alias("customer_number"),
-        F.col("c.cst_firstname").alias("first_name"),
-        F.col("c.cst_lastname").alias("last_name"),
-        F.col("l.cntry").alias("country"),
-        F.col("c.cst_marital_status").alias("marital_status"),
-        prefer(F.col("c.cst_gndr"), F.col("d.gen")).alias("gender"),
-        F.to_date(F.col("d.bdate")).alias("birthdate"),
-        F.to_date(F.col("c.cst_create_date")).alias("create_date"),
+        F.col("cst_id").alias("customer_id"),
+        F.col("cst_key").alias("customer_number"),
+        F.col("cst_firstname").alias("first_name"),
+        F.col("cst_lastname").alias("last_name"),
+        F.col("cntry").alias("country"),
+        F.col("cst_marital_status").alias("marital_status"),
+        prefer(F.col("cst_gndr"), F.col("gen")).alias("gender"),
+        F.to_date(F.col("bdate")).alias("birthdate"),
+        F.to_date(F.col("cst_create_date")).alias("create_date"),
     )
 
 

@@ -96,8 +96,11 @@ def _problems(report: Mapping[str, DataFrame], max_listed: int) -> list[str]:
     bad_types = report["conform_types"].where(F.col("violations") > 0).collect()
     problems += [f"{r.table_name}.{r.column_name}: {r.violations} value(s) do not fit" for r in bad_types]
     for name in ("check_primary_key", "check_foreign_key"):
-        rows = report[name].limit(max_listed).collect()
+        rows = report[name].orderBy(*report[name].columns).limit(max_listed).collect()
         problems += [f"{name}: {r.asDict()}" for r in rows]
+        total = report[name].count() if len(rows) == max_listed else len(rows)
+        if total:
+            problems.append(f"{name}: {total} violation(s) in all, {len(rows)} listed")
     return problems
 
 

@@ -16,10 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.schemas import SOURCE_FILES, SOURCE_NAMES, SOURCE_SCHEMAS, column_types
-from starmart.sources.csv_lines import null_token, typed_field
+from starmart.sources.csv_lines import null_token, split_fields, typed_field
 from starmart.sources.tables import normalize_name
 
 _EXTRA = "__extra"
+# Holds the text of lines whose number of fields differs from the header's.
+_UNEVEN = "__uneven"
 
 CSV_OPTIONS = {
     "header": "true",
@@ -46,21 +48,26 @@ def header_of(spark: SparkSession, path: str, source: str) -> list[str]:
 def read_csv_source(spark: SparkSession, path: str, ddl: str, source: str = "input") -> DataFrame:
     """Read one source's headed CSV file(s) into the declared columns and types.
 
-    Rows with more fields than the header are flagged in the hidden column
-    ``__extra`` (see :func:`count_source_rows`).
+    Lines with more fields than the header, empty ones included, and lines
+    that a line break inside quotes cuts in two are flagged in the hidden
+    column ``__extra`` (see :func:`count_source_rows`).
     """
     header = header_of(spark, path, source)
     positions: dict[str, int] = {}
     for i, raw in enumerate(header):
         positions.setdefault(normalize_name(raw), i)
-    schema = ", ".join([f"`__c{i}` string" for i in range(len(header))] + [f"`{_EXTRA}` string"])
-    df = spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    schema = ", ".join([f"`__c{i}` string" for i in range(len(header))] + [f"`{_UNEVEN}` string"])
+    # Without pruning, since lines are compared with the header's whole width.
+    reader = spark.read.options(**CSV_OPTIONS, columnNameOfCorruptRecord=_UNEVEN, columnPruning="false")
+    df = reader.schema(schema).csv(path)
     cols = []
     for name, typ in column_types(ddl):
         if name not in positions:
             raise SourceReadError(f"{source}: column {name!r} missing from header {header} of {path}")
         cols.append(typed_field(null_token(F.col(f"__c{positions[name]}")), typ).alias(name))
-    return df.select(*cols, F.col(_EXTRA).isNotNull().alias(_EXTRA))
+    line = F.col(_UNEVEN)
+    broken = (F.size(split_fields(line)) > len(header)) | (F.size(F.split(line, '"')) % 2 == 0)
+    return df.select(*cols, (line.isNotNull() & broken).alias(_EXTRA))
 
 
 def extract_sources(
@@ -83,6 +90,13 @@ def without_flags(df: DataFrame) -> DataFrame:
     return df.drop(_EXTRA)
 
 
+def read_csv_sources(spark: SparkSession, base: str) -> dict[str, DataFrame]:
+    """The plain tables of all source files under ``base``, once every file has passed its checks."""
+    opened = extract_sources(spark, base)
+    count_source_rows(opened)
+    return {name: without_flags(df) for name, df in opened.items()}
+
+
 def count_source_rows(sources: dict[str, DataFrame]) -> DataFrame:
     """Rows read per source, in order; raises naming the first source with an over-long row.
 
@@ -90,9 +104,11 @@ def count_source_rows(sources: dict[str, DataFrame]) -> DataFrame:
     """
     rows = []
     for name, df in sources.items():
-        stats = df.agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col(_EXTRA)).alias("long")).first()
+        # Spark can't read the text of uneven lines without another column.
+        used = F.count(df.columns[0]).alias("used")
+        stats = df.agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col(_EXTRA)).alias("long"), used).first()
         if stats["long"]:
-            raise SourceReadError(f"{name}: {stats['long']} line(s) hold more fields than the header")
+            raise SourceReadError(f"{name}: {stats['long']} line(s) hold more fields than the header or a line break inside quotes")
         rows.append((name, int(stats["rows"])))
     spark = next(iter(sources.values())).sparkSession
     return spark.createDataFrame(rows, "source string, rows bigint")

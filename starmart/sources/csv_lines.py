@@ -26,10 +26,8 @@ from starmart.schemas import column_types
 # Field values the source reader treats as missing.
 NULL_TOKENS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "None")
 
-# One field after a separating comma: a quoted field (doubled quotes inside)
-# or everything up to the next comma. The line is prefixed with a comma so
-# every field, including an empty first one, has a separator to match.
-_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
+# Separates fields while a line is taken apart; a line holds no line break.
+_BREAK = "\n"
 
 
 def without_carriage_return(line: Column) -> Column:
@@ -38,15 +36,20 @@ def without_carriage_return(line: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """Split a CSV line into an array of field texts, quotes removed."""
-    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
+    """Split a CSV line into an array of field texts, quotes removed.
 
-    def unquote(f: Column) -> Column:
-        quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
-        inner = f.substr(F.lit(2), F.length(f) - 2)
-        return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(f)
+    Commas outside quotes separate fields; a doubled quote inside quotes
+    stands for one quote, and all other text is kept. The line is cut at its
+    quotes, so every second part lies inside them; fields may have any length.
+    """
+    parts = F.split(line, '"')
+
+    def part(text: Column, at: Column) -> Column:
+        doubled = (text == "") & (at > 0) & (at < F.size(parts) - 1)
+        outside = F.when(doubled, F.lit('"')).otherwise(F.replace(text, F.lit(","), F.lit(_BREAK)))
+        return F.when(at % 2 == 1, text).otherwise(outside)
 
-    return F.transform(raw, unquote)
+    return F.split(F.array_join(F.transform(parts, part), ""), _BREAK)
 
 
 def normalize_header(name: Column) -> Column:

@@ -141,3 +141,32 @@ def test_csv_file_with_crlf_quotes_tokens_and_short_rows(spark, tmp_path):
     )
     assert (rows[2].prd_nm, rows[2].prd_cost, rows[2].prd_line, rows[2].prd_start_dt, rows[2].prd_end_dt) == (None,) * 5
     assert (rows[3].prd_cost, rows[3].prd_end_dt) == (None, "2007-12-28")
+
+
+def test_fields_keep_all_text_but_their_quotes(spark):
+    from starmart.sources.csv_lines import split_fields
+
+    # Made-up lines, one with a field far longer than any real one.
+    long = "x," * 500_000
+    cases = {
+        '"ab" ,c,"d"e,f': ["ab ", "c", "de", "f"],
+        'a,"",b,': ["a", "", "b", ""],
+        '"""q""","a""b",""""': ['"q"', 'a"b', '"'],
+        f'1,"{long}",2': ["1", long, "2"],
+        "": [""],
+    }
+    lines = spark.createDataFrame([(line,) for line in cases], "line string")
+    got = {r.line: r.fields for r in lines.select("line", split_fields(lines["line"]).alias("fields")).collect()}
+    assert got == cases
+
+
+@pytest.mark.parametrize("line", [b"AC_A,A,B,Yes,", b"AC_A,A,B,Yes,,x", b'AC_A,"A\nB",C,Yes', b'AC_A,A,B,"Yes\n"'])
+def test_files_with_overlong_or_broken_lines_are_refused(spark, tmp_path, line):
+    from starmart.sources.csv_files import read_csv_source
+
+    # Made-up files, each with one deliberately faulty line between good ones.
+    path = tmp_path / "categories.csv"
+    path.write_bytes(b"ID,CAT,SUBCAT,MAINTENANCE\nAC_B,A,B\n" + line + b"\nAC_C,A,B,No\n")
+    source = read_csv_source(spark, str(path), SOURCE_SCHEMAS["erp_px_cat_g1v2"], "categories")
+    with pytest.raises(SourceReadError, match="categories"):
+        count_source_rows({"categories": source})
