@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.schemas import SOURCE_SCHEMAS
 
 # Base rows made up for the tests; each test overrides the fields it is about.
-CUSTOMER = (1, "AW1", "Ann", "Lee", "S", "F", "2025-01-01")
-PRODUCT = (1, "AC-HE-HL-U509", "Helmet", 10, "R ", "2023-01-01", None)
-SALE = ("SO1", "HL-U509", 1, 20250101, 20250105, 20250110, 100, 2, 50)
+CUSTOMER = (1, "AW1", "Ann", "Lee", "S", "F", "2021-09-14")
+PRODUCT = (1, "KI-TC-KT-4410", "Kettle", 10, "R ", "2018-04-23", None)
+SALE = ("B301", "KT-4410", 1, 20240312, 20240315, 20240321, 96, 4, 24)
 
 
 def table(spark: SparkSession, name: str, rows: list[tuple]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Cleaning rules of each source, including the cases the source system's tests pin."""
+"""Cleaning rules of each source, on rows made up for each rule."""
 
 from __future__ import annotations
 
@@ -26,10 +26,10 @@ def test_rows_without_customer_id_are_dropped(spark):
 
 
 def test_latest_record_per_customer_wins(spark):
-    df = customers(spark, {"cst_create_date": "2025-01-01"}, {"cst_create_date": "2025-06-15", "cst_lastname": "New"})
+    df = customers(spark, {"cst_create_date": "2022-11-30", "cst_lastname": "New"}, {"cst_create_date": "2022-11-03"})
     rows = clean_customers(df).collect()
     assert len(rows) == 1
-    assert rows[0].cst_create_date == dt.datetime(2025, 6, 15)
+    assert rows[0].cst_create_date == dt.datetime(2022, 11, 30)
     assert rows[0].cst_lastname == "New"
 
 
@@ -38,7 +38,7 @@ def test_marital_status_codes(spark):
         spark,
         {"cst_id": 1, "cst_marital_status": "s"},
         {"cst_id": 2, "cst_marital_status": "M"},
-        {"cst_id": 3, "cst_marital_status": "X"},
+        {"cst_id": 3, "cst_marital_status": "Divorced"},
         {"cst_id": 4, "cst_marital_status": " m\t"},
         {"cst_id": 5, "cst_marital_status": None},
     )
@@ -113,18 +113,18 @@ def test_demographics_prefix_future_dates_and_gender(spark):
         spark,
         "erp_cust_az12",
         [
-            ("NASAW001", "1980-01-01", "FEMALE"),
-            ("AW002", "2999-01-01", " male "),
-            ("nasAW1", "1850-06-01", "X"),
-            ("NASNASAW1", None, None),
+            ("NASK-70", "1961-04-17", "feMale"),
+            ("K-71", "2026-01-02", " M "),
+            ("nasK-72", "1850-06-01", "W"),
+            ("NASNASK-73", None, None),
         ],
     )
     got = [tuple(r) for r in clean_demographics(df, AS_OF).collect()]
     assert got == [
-        ("AW001", dt.datetime(1980, 1, 1), "Female"),
-        ("AW002", None, "Male"),
-        ("nasAW1", dt.datetime(1850, 6, 1), "n/a"),
-        ("NASAW1", None, "n/a"),
+        ("K-70", dt.datetime(1961, 4, 17), "Female"),
+        ("K-71", None, "Male"),
+        ("nasK-72", dt.datetime(1850, 6, 1), "n/a"),
+        ("NASK-73", None, "n/a"),
     ]
 
 
@@ -133,39 +133,39 @@ def test_locations_countries_and_dashes(spark):
         spark,
         "erp_loc_a101",
         [
-            ("AW-001", "DE"),
-            ("AW-002", "US"),
-            ("AW-003", " USA "),
-            ("AW-004", ""),
-            ("AW-005", None),
-            ("AW006", "de"),
-            ("A-W-007", "N/A"),
-            ("AW-008", "\tCanada"),
+            ("K-7-0", " USA "),
+            ("K71", "de"),
+            ("-K72", "\tCanada"),
+            ("K-73", None),
+            ("K-74", " \t"),
+            ("K75-", "DE\n"),
+            ("K--76", "N/A"),
+            ("K-77", "US"),
         ],
     )
     got = [tuple(r) for r in clean_locations(df).collect()]
     assert got == [
-        ("AW001", "Germany"),
-        ("AW002", "United States"),
-        ("AW003", "United States"),
-        ("AW004", "n/a"),
-        ("AW005", "n/a"),
-        ("AW006", "de"),
-        ("AW007", "N/A"),
-        ("AW008", "Canada"),
+        ("K70", "United States"),
+        ("K71", "de"),
+        ("K72", "Canada"),
+        ("K73", "n/a"),
+        ("K74", "n/a"),
+        ("K75", "Germany"),
+        ("K76", "N/A"),
+        ("K77", "United States"),
     ]
 
 
 def test_product_key_split_cost_and_line(spark):
     df = products(
         spark,
-        {"prd_id": 1, "prd_key": "AC-HE-HL-U509", "prd_cost": None, "prd_line": "r"},
-        {"prd_id": 2, "prd_key": "AB-CD", "prd_cost": -1, "prd_line": "Z"},
+        {"prd_id": 1, "prd_key": "KI-TC-KT-4410", "prd_cost": None, "prd_line": "r"},
+        {"prd_id": 2, "prd_key": "AB-CD", "prd_cost": -1, "prd_line": "Road"},
         {"prd_id": 3, "prd_key": "CO-PE-X", "prd_cost": 5, "prd_line": None},
     )
     got = {r.prd_id: (r.category_id, r.product_number, r.cost, r.product_line) for r in clean_products(df).collect()}
     assert got == {
-        1: ("AC_HE", "HL-U509", Decimal("0.0000"), "Road"),
+        1: ("KI_TC", "KT-4410", Decimal("0.0000"), "Road"),
         2: ("AB_CD", "", Decimal("-1.0000"), "n/a"),
         3: ("CO_PE", "X", Decimal("5.0000"), "n/a"),
     }
@@ -174,11 +174,12 @@ def test_product_key_split_cost_and_line(spark):
 def test_end_date_is_day_before_next_start(spark):
     df = products(
         spark,
-        {"prd_id": 1, "prd_start_dt": "2023-01-01", "prd_end_dt": "2007-12-28"},
-        {"prd_id": 2, "prd_start_dt": "2023-06-01"},
+        {"prd_id": 5, "prd_start_dt": "2021-07-08"},
+        {"prd_id": 8, "prd_start_dt": "2019-10-30", "prd_end_dt": "2007-12-28"},
+        {"prd_id": 9, "prd_start_dt": "2020-03-01"},
     )
     got = {r.prd_id: r.end_date for r in clean_products(df).collect()}
-    assert got == {1: dt.date(2023, 5, 31), 2: None}
+    assert got == {8: dt.date(2020, 2, 29), 9: dt.date(2021, 7, 7), 5: None}
 
 
 def test_undated_versions_and_null_keys_stay_open(spark):
@@ -200,15 +201,15 @@ def test_integer_dates(spark):
     df = sales(
         spark,
         {"sls_order_dt": 0},
-        {"sls_order_dt": 2025101},
-        {"sls_order_dt": 20251015},
+        {"sls_order_dt": 991231},
+        {"sls_order_dt": 20231107},
         {"sls_order_dt": 20240229},
         {"sls_order_dt": 20250230},
         {"sls_order_dt": None},
         {"sls_order_dt": -2020101},
     )
     got = [r.order_date for r in clean_sales(df).collect()]
-    assert got == [None, None, dt.date(2025, 10, 15), dt.date(2024, 2, 29), None, None, None]
+    assert got == [None, None, dt.date(2023, 11, 7), dt.date(2024, 2, 29), None, None, None]
 
 
 # sales, quantity, price -> repaired sales, repaired price (worked by hand).
@@ -229,8 +230,8 @@ REPAIRS = [
     (60, None, 20, None, "20"),
     (60, -3, 20, "-60", "20"),
     (100, 3, None, None, "33.33"),
-    (999, 2, 50, "100", "50"),
-    (100, 2, -5, "10", "50"),
+    (17, 4, 6, "24", "6"),
+    (91, 7, -2, "14", "13"),
     (Decimal("0.01"), 3, None, None, "0.00"),
     (Decimal("0.02"), 3, None, None, "0.01"),
 ]
@@ -253,7 +254,7 @@ def test_sales_and_price_repair_truth_table(spark):
 def test_no_sales_row_is_dropped_and_repeats_stay(spark):
     df = sales(spark, {}, {}, {"sls_ord_num": None, "sls_quantity": None, "sls_price": None, "sls_sales": None})
     assert clean_sales(df).count() == 3
-    assert clean_sales(df).where(F.col("sls_ord_num") == "SO1").count() == 2
+    assert clean_sales(df).where(F.col("sls_ord_num") == "B301").count() == 2
 
 
 def test_no_cross_column_checks(spark):

@@ -55,11 +55,11 @@ def test_file_with_an_overlong_line_is_rejected_whole(spark):
     # Made-up files; the second holds a line with one field too many.
     header = ",".join(n.split()[0] for n in SALES.split(", "))
     files = {
-        "source_crm/sales_details_ok.csv": [header, "SO1,P,1,20250101,20250101,20250101,1,1,1"],
+        "source_crm/sales_details_ok.csv": [header, "B301,P,1,20250101,20250101,20250101,1,1,1"],
         "source_crm/sales_details_bad.csv": [header, "SO2,P,1,20250101,20250101,20250101,1,1,1", "SO3,P,1,1,1,1,1,1,1,"],
     }
     rows, rejected = parse_csv_lines(lines_table(spark, files), SALES)
-    assert [r.sls_ord_num for r in rows.collect()] == ["SO1"]
+    assert [r.sls_ord_num for r in rows.collect()] == ["B301"]
     assert [(r.file_name, r.lines) for r in rejected.collect()] == [("source_crm/sales_details_bad.csv", 2)]
 
 
@@ -84,7 +84,7 @@ def test_extract_sources_reads_files_by_declared_schema(spark, tmp_path):
         "crm_sales_details": sales(spark, {}, {}, {"sls_sales": None}),
         "erp_cust_az12": table(spark, "erp_cust_az12", [("NASAW1", "1980-01-01", "F")]),
         "erp_loc_a101": table(spark, "erp_loc_a101", [("AW-1", "DE")]),
-        "erp_px_cat_g1v2": table(spark, "erp_px_cat_g1v2", [("AC_HE", "Acc", "Helmets", "Yes")]),
+        "erp_px_cat_g1v2": table(spark, "erp_px_cat_g1v2", [("KI_TC", "Kitchen", "Tea", "Yes")]),
     }
     # Upper-case, padded headers in another order, as one source system writes them.
     tables["erp_px_cat_g1v2"] = tables["erp_px_cat_g1v2"].select(
@@ -106,7 +106,7 @@ def test_extract_sources_reads_files_by_declared_schema(spark, tmp_path):
         "erp_px_cat_g1v2": 1,
     }
     cats = without_flags(opened["erp_px_cat_g1v2"]).collect()
-    assert [tuple(r) for r in cats] == [("AC_HE", "Acc", "Helmets", "Yes")]
+    assert [tuple(r) for r in cats] == [("KI_TC", "Kitchen", "Tea", "Yes")]
     names = sorted(r.cst_firstname for r in without_flags(opened["crm_cust_info"]).collect())
     assert names == [" Bo ", "Ann"]
 
@@ -124,9 +124,9 @@ def test_csv_file_with_crlf_quotes_tokens_and_short_rows(spark, tmp_path):
     path = tmp_path / "prd_info.csv"
     path.write_bytes(
         b" PRD_ID ,prd_key,PRD_NM,prd_cost,prd_line,prd_start_dt,prd_end_dt\r\n"
-        b'1,AC-HE-HL-U509,"Helmet, ""Sport""",12.34567,R ,2011-07-01,\r\n'
-        b"2,AC-HE-HL-U510,NA,NULL,None,n/a\r\n"
-        b"3.0,AC-HE-X,Pump,abc,M,2012-01-01,2007-12-28\r\n"
+        b'1,KI-TC-KT-4410,"Kettle, ""Large""",12.34567,R ,2011-07-01,\r\n'
+        b"2,KI-TC-KT-4420,NA,NULL,None,n/a\r\n"
+        b"3.0,KI-TC-X,Pump,abc,M,2012-01-01,2007-12-28\r\n"
     )
     rows = {
         r.prd_id: r
@@ -134,7 +134,7 @@ def test_csv_file_with_crlf_quotes_tokens_and_short_rows(spark, tmp_path):
     }
     assert sorted(rows) == [1, 2, 3]
     assert (rows[1].prd_nm, rows[1].prd_cost, rows[1].prd_line, rows[1].prd_end_dt) == (
-        'Helmet, "Sport"',
+        'Kettle, "Large"',
         Decimal("12.3457"),
         "R ",
         None,

@@ -16,24 +16,24 @@ AS_OF = dt.datetime(2026, 1, 1)
 
 
 def test_hot_customer_and_product(spark):
-    # Made-up lines: customer 1 and product HL-U509 hold a third of them,
+    # Made-up lines: customer 1 and product KT-4410 hold a third of them,
     # and a tenth have no customer at all.
     rows = []
     for i in range(3000):
         if i % 3 == 0:
-            cust, prd = 1, "HL-U509"
+            cust, prd = 1, "KT-4410"
         elif i % 10 == 1:
             cust, prd = None, "P2"
         else:
-            cust, prd = 2 + i % 50, "P2" if i % 2 else "HL-U509"
+            cust, prd = 2 + i % 50, "P2" if i % 2 else "KT-4410"
         rows.append({"sls_ord_num": f"SO{i // 2}", "sls_cust_id": cust, "sls_prd_key": prd, "sls_order_dt": 20200101 + i % 28})
     cust_rows = [{"cst_id": c, "cst_key": f"AW{c}"} for c in range(1, 52)]
     sources = {
         "crm_cust_info": customers(spark, *cust_rows),
         "erp_cust_az12": table(spark, "erp_cust_az12", []),
         "erp_loc_a101": table(spark, "erp_loc_a101", []),
-        "crm_prd_info": products(spark, {"prd_id": 1}, {"prd_id": 2, "prd_key": "AC-HE-P2"}),
-        "erp_px_cat_g1v2": table(spark, "erp_px_cat_g1v2", [("AC_HE", "Acc", "Helmets", "Yes")]),
+        "crm_prd_info": products(spark, {"prd_id": 1}, {"prd_id": 2, "prd_key": "KI-TC-P2"}),
+        "erp_px_cat_g1v2": table(spark, "erp_px_cat_g1v2", [("KI_TC", "Kitchen", "Tea", "Yes")]),
         "crm_sales_details": sales(spark, *rows).repartition(7),
     }
     star = build_star(sources, AS_OF, num_partitions=5).declared()
@@ -43,12 +43,12 @@ def test_hot_customer_and_product(spark):
     assert (counts.products_unmatched, counts.customers_unmatched) == (0, sum(1 for r in rows if r["sls_cust_id"] is None))
 
     by_year = {(r.category, r.order_year): r for r in reports.sales_by_category_year(fact, star.dim_products).collect()}
-    assert by_year[("Acc", 2020)].lines == 3000
-    assert by_year[("Acc", 2020)].sales == Decimal(100) * 3000
+    assert by_year[("Kitchen", 2020)].lines == 3000
+    assert by_year[("Kitchen", 2020)].sales == Decimal(96) * 3000
 
     top = reports.top_customers_by_sales(fact, star.dim_customers, 3).collect()
     hot = Counter(r["sls_cust_id"] for r in rows if r["sls_cust_id"] is not None).most_common(1)[0]
-    assert (top[0].rank, top[0].customer_number, top[0].total_sales) == (1, "AW1", Decimal(100) * hot[1])
+    assert (top[0].rank, top[0].customer_number, top[0].total_sales) == (1, "AW1", Decimal(96) * hot[1])
 
 
 def test_hot_customer_id_keeps_one_latest_record(spark):

@@ -22,7 +22,7 @@ def sources(spark, cust=None, demo=None, loc=None, prd=None, cat=None, sls=None)
         "erp_cust_az12": demo if demo is not None else table(spark, "erp_cust_az12", []),
         "erp_loc_a101": loc if loc is not None else table(spark, "erp_loc_a101", []),
         "crm_prd_info": prd if prd is not None else products(spark, {}),
-        "erp_px_cat_g1v2": cat if cat is not None else table(spark, "erp_px_cat_g1v2", [("AC_HE", "Acc", "Helmets", "Yes")]),
+        "erp_px_cat_g1v2": cat if cat is not None else table(spark, "erp_px_cat_g1v2", [("KI_TC", "Kitchen", "Tea", "Yes")]),
         "crm_sales_details": sls if sls is not None else sales(spark, {}),
     }
 
@@ -76,9 +76,9 @@ def test_customer_keys_follow_customer_id(spark):
 def test_undated_product_gets_the_last_key(spark):
     prd = products(
         spark,
-        {"prd_id": 1, "prd_key": "AC-HE-P1", "prd_start_dt": None},
-        {"prd_id": 2, "prd_key": "AC-HE-P2", "prd_start_dt": "2020-01-01"},
-        {"prd_id": 3, "prd_key": "AC-HE-P3", "prd_start_dt": "2019-01-01"},
+        {"prd_id": 1, "prd_key": "KI-TC-P1", "prd_start_dt": None},
+        {"prd_id": 2, "prd_key": "KI-TC-P2", "prd_start_dt": "2020-01-01"},
+        {"prd_id": 3, "prd_key": "KI-TC-P3", "prd_start_dt": "2019-01-01"},
     )
     star = build_star(sources(spark, prd=prd), AS_OF).declared()
     got = {r.product_id: r.product_key for r in star.dim_products.collect()}
@@ -101,8 +101,8 @@ def test_gender_precedence(spark):
 def test_sales_bind_to_current_version_whatever_the_date(spark):
     prd = products(
         spark,
-        {"prd_id": 1, "prd_key": "AC-HE-HL-U509", "prd_start_dt": "2010-01-01"},
-        {"prd_id": 2, "prd_key": "AC-HE-HL-U509", "prd_start_dt": "2030-01-01"},
+        {"prd_id": 1, "prd_key": "KI-TC-KT-4410", "prd_start_dt": "2010-01-01"},
+        {"prd_id": 2, "prd_key": "KI-TC-KT-4410", "prd_start_dt": "2030-01-01"},
     )
     sls = sales(spark, {"sls_order_dt": 20110101})
     star = build_star(sources(spark, prd=prd, sls=sls), AS_OF).declared()

@@ -13,9 +13,9 @@ def waves(spark):
     # Made-up sales lines arriving in three waves; the last wave holds a late
     # line for an old date and a repeat of an earlier line.
     return [
-        sales(spark, {"sls_ord_num": "SO1", "sls_order_dt": 20250101}, {"sls_ord_num": "SO2", "sls_order_dt": 20250102}),
+        sales(spark, {"sls_ord_num": "B301", "sls_order_dt": 20250101}, {"sls_ord_num": "SO2", "sls_order_dt": 20250102}),
         sales(spark, {"sls_ord_num": "SO3", "sls_order_dt": 20250103, "sls_price": None}),
-        sales(spark, {"sls_ord_num": "SO0", "sls_order_dt": 20240101}, {"sls_ord_num": "SO1", "sls_order_dt": 20250101}),
+        sales(spark, {"sls_ord_num": "SO0", "sls_order_dt": 20240101}, {"sls_ord_num": "B301", "sls_order_dt": 20250101}),
     ]
 
 

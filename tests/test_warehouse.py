@@ -22,13 +22,13 @@ from tests.builders import customers, products, sales, table
 AS_OF = dt.datetime(2026, 1, 1)
 
 
-def small_sources(spark, order_number="SO1"):
+def small_sources(spark, order_number="B301"):
     return {
         "crm_cust_info": customers(spark, {}, {"cst_id": 2, "cst_key": "AW2"}),
         "erp_cust_az12": table(spark, "erp_cust_az12", [("NASAW1", "1980-01-01", "F")]),
         "erp_loc_a101": table(spark, "erp_loc_a101", [("AW-1", "DE")]),
         "crm_prd_info": products(spark, {}),
-        "erp_px_cat_g1v2": table(spark, "erp_px_cat_g1v2", [("AC_HE", "Acc", "Helmets", "Yes")]),
+        "erp_px_cat_g1v2": table(spark, "erp_px_cat_g1v2", [("KI_TC", "Kitchen", "Tea", "Yes")]),
         "crm_sales_details": sales(spark, {"sls_ord_num": order_number}, {"sls_cust_id": 2}),
     }
 
@@ -51,7 +51,7 @@ def test_reload_binds_by_name_and_replaces_rows(spark, database):
     assert reload_table(reversed_cols, target) == 1
     assert reload_table(reversed_cols, target) == 1
     row = spark.table(target).first()
-    assert (row.product_key, row.product_number, row.category) == (1, "HL-U509", "Acc")
+    assert (row.product_key, row.product_number, row.category) == (1, "KT-4410", "Kitchen")
 
 
 def test_load_replaces_all_three_tables(spark, database):
@@ -68,7 +68,7 @@ def test_failed_check_writes_nothing(spark, database):
     with pytest.raises(StarValidationError, match="order_number"):
         load_star(spark, database, bad)
     held = spark.table(qualified(database, "fact_sales")).collect()
-    assert sorted(r.order_number for r in held) == ["SO1", "SO1"]
+    assert sorted(r.order_number for r in held) == ["B301", "B301"]
     assert not [t for t in spark.catalog.listTables(database) if t.name.startswith("staging_")]
 
 
