@@ -24,7 +24,9 @@ def with_end_date(
     source rule does.
     """
     order = [F.col(start).asc_nulls_last()] + [F.col(c).asc_nulls_last() for c in tiebreak]
-    next_start = F.lead(F.col(start)).over(Window.partitionBy(group).orderBy(*order))
+    # Rows without a group stay open, so they are spread instead of sorted together.
+    ungrouped = F.when(F.col(group).isNull(), F.xxhash64(start, *tiebreak))
+    next_start = F.lead(F.col(start)).over(Window.partitionBy(group, ungrouped).orderBy(*order))
     end_col = F.when(F.col(group).isNotNull(), F.date_sub(F.to_date(next_start), 1))
     return df.withColumn(end, end_col)
 

@@ -162,11 +162,11 @@ def uncategorized_products(dim_products: DataFrame) -> DataFrame:
     )
 
 
-def _fanout_row(name: str, df: DataFrame, matches: str, weight: Column | None = None) -> DataFrame:
-    """Lookup statistics from per-left-row match counts, optionally weighted."""
+def _fanout_row(name: str, matches: str, weight: Column | None = None) -> Column:
+    """Aggregated lookup statistics from per-left-row match counts, optionally weighted."""
     w = weight if weight is not None else F.lit(1)
     m = F.col(matches)
-    return df.agg(
+    return F.struct(
         F.lit(name).alias("join_name"),
         F.coalesce(F.sum(w), F.lit(0)).cast("bigint").alias("left_rows"),
         F.coalesce(F.sum(w * F.greatest(m, F.lit(1))), F.lit(0)).cast("bigint").alias("output_rows"),
@@ -175,6 +175,11 @@ def _fanout_row(name: str, df: DataFrame, matches: str, weight: Column | None =
     )
 
 
+def _fanout_rows(df: DataFrame, *rows: Column) -> DataFrame:
+    """One output row per lookup, all aggregated in one pass over ``df``."""
+    return df.agg(F.array(*rows).alias("lookups")).select(F.inline("lookups"))
+
+
 def lookup_fanout(
     sources: Mapping[str, DataFrame],
     as_of,
@@ -191,8 +196,12 @@ def lookup_fanout(
     cust = clean_customers(sources["crm_cust_info"]).select("cst_key")
     demo = clean_demographics(sources["erp_cust_az12"], as_of)
     loc = clean_locations(sources["erp_loc_a101"])
-    cust = match_counts(cust, demo, "cst_key", "cid", "m_demo", broadcast_max_rows=None)
-    cust = match_counts(cust, loc, "cst_key", "cid", "m_loc", broadcast_max_rows=None)
+    # Both ERP tables are counted per customer number first, so customers are joined once.
+    erp = demo.select("cid", F.lit(1).alias("demo"), F.lit(0).alias("loc")).union(
+        loc.select("cid", F.lit(0), F.lit(1))
+    )
+    matches = erp.where("cid is not null").groupBy("cid").agg(F.sum("demo").alias("m_demo"), F.sum("loc").alias("m_loc"))
+    cust = cust.join(matches, cust["cst_key"] == matches["cid"], "left").na.fill(0, ["m_demo", "m_loc"])
     cust_w = F.greatest(F.col("m_demo"), F.lit(1))
 
     prods = current_versions(clean_products(sources["crm_prd_info"])).select("category_id")
@@ -205,11 +214,9 @@ def lookup_fanout(
 
     return union_all(
         [
-            _fanout_row("demographics", cust, "m_demo"),
-            _fanout_row("location", cust, "m_loc", cust_w),
-            _fanout_row("category", prods, "m_cat"),
-            _fanout_row("product_key", sales, "m_prod"),
-            _fanout_row("customer_key", sales, "m_cust", sales_w),
+            _fanout_rows(cust, _fanout_row("demographics", "m_demo"), _fanout_row("location", "m_loc", cust_w)),
+            _fanout_rows(prods, _fanout_row("category", "m_cat")),
+            _fanout_rows(sales, _fanout_row("product_key", "m_prod"), _fanout_row("customer_key", "m_cust", sales_w)),
         ]
     )
 

@@ -1,22 +1,26 @@
 """Read headed CSV extract files of the six sources, bound by header name.
 
-Spark's CSV reader splits the files in parallel; the header is read once per
-source to find each declared column's position, so column order and header
-case do not matter. Values follow the source reader's rules (null tokens,
+Spark's CSV reader splits the files in parallel. The header of every file is
+read first to find each declared column's position in it, so files of one
+source may differ in column order and header case. Values follow the source reader's rules (null tokens,
 whole numbers, decimals rounded to four places), see
 :mod:`starmart.sources.csv_lines`.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.schemas import SOURCE_FILES, SOURCE_NAMES, SOURCE_SCHEMAS, column_types
-from starmart.sources.csv_lines import null_token, split_fields, typed_field
+from starmart.sources.csv_lines import field_count, null_token, typed_field
 from starmart.sources.tables import normalize_name
 
 _EXTRA = "__extra"
@@ -37,41 +41,71 @@ class SourceReadError(RuntimeError):
     """A source file is missing or cannot be parsed."""
 
 
-def header_of(spark: SparkSession, path: str, source: str) -> list[str]:
-    """The header names of the CSV file(s) at ``path`` as written."""
+def header_of(spark: SparkSession, path: str) -> tuple[str, ...]:
+    """The header names of the CSV file at ``path`` as written."""
+    return tuple(spark.read.options(**CSV_OPTIONS).csv(path).columns)
+
+
+def files_by_header(spark: SparkSession, path: str, source: str) -> dict[tuple[str, ...], list[str]]:
+    """The CSV files at ``path``, grouped by their header.
+
+    Only the first line of each file is read. Files without any line are left
+    out, unless all are.
+    """
     try:
-        return spark.read.options(**CSV_OPTIONS).csv(path).columns
+        files = [unquote(f) for f in spark.read.text(path).inputFiles()]
+        if len(files) < 2:
+            return {header_of(spark, path): [path]}
+        with ThreadPoolExecutor(max_workers=16, thread_name_prefix="csv-header") as pool:
+            headers = list(pool.map(lambda file: header_of(spark, file), files))
     except AnalysisException as e:
         raise SourceReadError(f"{source}: cannot read {path}: {e}") from e
+    groups = defaultdict(list)
+    for header, file in zip(headers, files):
+        if header:
+            groups[header].append(file)
+    return dict(groups) if len(groups) > 1 else {next(iter(groups), ()): [path]}
 
 
-def read_csv_source(spark: SparkSession, path: str, ddl: str, source: str = "input") -> DataFrame:
+def read_csv_source(
+    spark: SparkSession, path: str, ddl: str, source: str = "input", multi_line: bool = False
+) -> DataFrame:
     """Read one source's headed CSV file(s) into the declared columns and types.
 
-    Lines with more fields than the header, empty ones included, and lines
-    that a line break inside quotes cuts in two are flagged in the hidden
-    column ``__extra`` (see :func:`count_source_rows`).
+    Each file's fields are bound by its own header. Lines with more fields
+    than the header, empty ones included, and lines that a line break inside
+    quotes cuts in two are flagged in the hidden column ``__extra`` (see
+    :func:`count_source_rows`). With ``multi_line`` quoted fields may hold
+    line breaks; each file is then read by a single task.
     """
-    header = header_of(spark, path, source)
+    groups = files_by_header(spark, path, source)
+    parts = [_read_files(spark, files, header, ddl, source, multi_line) for header, files in groups.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _read_files(
+    spark: SparkSession, files: list[str], header: tuple[str, ...], ddl: str, source: str, multi_line: bool
+) -> DataFrame:
+    """Read files that share one header."""
     positions: dict[str, int] = {}
     for i, raw in enumerate(header):
         positions.setdefault(normalize_name(raw), i)
     schema = ", ".join([f"`__c{i}` string" for i in range(len(header))] + [f"`{_UNEVEN}` string"])
     # Without pruning, since lines are compared with the header's whole width.
-    reader = spark.read.options(**CSV_OPTIONS, columnNameOfCorruptRecord=_UNEVEN, columnPruning="false")
-    df = reader.schema(schema).csv(path)
+    reader = spark.read.options(**CSV_OPTIONS, columnNameOfCorruptRecord=_UNEVEN, columnPruning="false", multiLine=multi_line)
+    df = reader.schema(schema).csv(files)
     cols = []
     for name, typ in column_types(ddl):
         if name not in positions:
-            raise SourceReadError(f"{source}: column {name!r} missing from header {header} of {path}")
+            raise SourceReadError(f"{source}: column {name!r} missing from header {list(header)} of {files[0]}")
         cols.append(typed_field(null_token(F.col(f"__c{positions[name]}")), typ).alias(name))
     line = F.col(_UNEVEN)
-    broken = (F.size(split_fields(line)) > len(header)) | (F.size(F.split(line, '"')) % 2 == 0)
+    broken = (field_count(line) > len(header)) | (F.size(F.split(line, '"')) % 2 == 0)
     return df.select(*cols, (line.isNotNull() & broken).alias(_EXTRA))
 
 
 def extract_sources(
-    spark: SparkSession, base: str, names: Iterable[str] = SOURCE_NAMES
+    spark: SparkSession, base: str, names: Iterable[str] = SOURCE_NAMES, multi_line: bool = False
 ) -> dict[str, DataFrame]:
     """Open the source files under ``base`` in order, failing on the first missing one.
 
@@ -81,7 +115,7 @@ def extract_sources(
     out = {}
     for name in names:
         path = f"{base.rstrip('/')}/{SOURCE_FILES[name]}"
-        out[name] = read_csv_source(spark, path, SOURCE_SCHEMAS[name], name)
+        out[name] = read_csv_source(spark, path, SOURCE_SCHEMAS[name], name, multi_line)
     return out
 
 
@@ -90,9 +124,9 @@ def without_flags(df: DataFrame) -> DataFrame:
     return df.drop(_EXTRA)
 
 
-def read_csv_sources(spark: SparkSession, base: str) -> dict[str, DataFrame]:
+def read_csv_sources(spark: SparkSession, base: str, multi_line: bool = False) -> dict[str, DataFrame]:
     """The plain tables of all source files under ``base``, once every file has passed its checks."""
-    opened = extract_sources(spark, base)
+    opened = extract_sources(spark, base, multi_line=multi_line)
     count_source_rows(opened)
     return {name: without_flags(df) for name, df in opened.items()}
 

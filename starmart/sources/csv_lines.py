@@ -52,6 +52,12 @@ def split_fields(line: Column) -> Column:
     return F.split(F.array_join(F.transform(parts, part), ""), _BREAK)
 
 
+def field_count(line: Column) -> Column:
+    """Number of fields of a CSV line: commas outside quotes, and one."""
+    outside = F.array_join(F.filter(F.split(line, '"'), lambda _, at: at % 2 == 0), "")
+    return F.length(outside) - F.length(F.replace(outside, F.lit(","))) + 1
+
+
 def normalize_header(name: Column) -> Column:
     """A header name stripped of surrounding white space and lower-cased."""
     return F.lower(strip(name))

@@ -111,6 +111,32 @@ def test_extract_sources_reads_files_by_declared_schema(spark, tmp_path):
     assert names == [" Bo ", "Ann"]
 
 
+def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
+    from starmart.sources.csv_files import read_csv_source
+
+    # Made-up files of one source, with differing column orders, one of them empty.
+    (tmp_path / "a b.csv").write_text("CID,CNTRY\nK-1,US\n")
+    (tmp_path / "b.csv").write_text("cntry,extra,cid\nDE,x,K-2\n")
+    (tmp_path / "c.csv").write_text("")
+    rows = without_flags(read_csv_source(spark, str(tmp_path), SOURCE_SCHEMAS["erp_loc_a101"], "locations"))
+    assert sorted(map(tuple, rows.collect())) == [("K-1", "US"), ("K-2", "DE")]
+
+
+def test_quoted_line_breaks_are_kept_when_asked_for(spark, tmp_path):
+    from starmart.sources.csv_files import read_csv_source
+
+    # Made-up rows: a full and a short one with a line break inside quotes.
+    path = tmp_path / "categories.csv"
+    path.write_text('ID,CAT,SUBCAT,MAINTENANCE\nK_A,"Tea\nware",B,Yes\nK_B,"C, \nD"\nK_C,A,B,No\n')
+    source = read_csv_source(spark, str(path), SOURCE_SCHEMAS["erp_px_cat_g1v2"], "categories", multi_line=True)
+    assert count_source_rows({"categories": source}).first().rows == 3
+    assert [tuple(r) for r in without_flags(source).orderBy("id").collect()] == [
+        ("K_A", "Tea\nware", "B", "Yes"),
+        ("K_B", "C, \nD", None, None),
+        ("K_C", "A", "B", "No"),
+    ]
+
+
 def test_extract_sources_names_the_first_missing_file(spark, tmp_path):
     with pytest.raises(SourceReadError, match="crm_cust_info"):
         extract_sources(spark, str(tmp_path / "nothing-here"))

@@ -10,6 +10,8 @@ import pytest
 from starmart.plans.refresh import full_refresh, stage_row_counts
 from starmart.sinks.warehouse import qualified
 from starmart.sources.tables import read_sources
+from tests.test_csv import write_sources
+from tests.test_warehouse import small_sources
 
 AS_OF = dt.datetime(2026, 1, 1)
 TABLES = ("dim_customers", "dim_products", "fact_sales")
@@ -41,6 +43,18 @@ def test_refresh_counts_match_the_counts_without_writing(spark, small_dir, datab
     assert loaded == planned
 
 
+def test_csv_and_parquet_extracts_fill_the_same_tables(spark, database, tmp_path):
+    sources = small_sources(spark)
+    for name, rows in sources.items():
+        rows.write.parquet(str(tmp_path / "parquet" / f"{name}.parquet"))
+    write_sources(spark, str(tmp_path / "csv"), sources)
+    full_refresh(spark, str(tmp_path / "parquet"), database, as_of=AS_OF)
+    from_parquet = contents(spark, database)
+    full_refresh(spark, str(tmp_path / "csv"), database, as_of=AS_OF, fmt="csv")
+    assert contents(spark, database) == from_parquet
+    assert all(from_parquet.values())
+
+
 def test_rerun_after_a_crash_between_writes_gives_one_runs_tables(spark, small_dir, database, tmp_path):
     full_refresh(spark, small_dir, database, as_of=AS_OF)
     clean_run = contents(spark, database)
