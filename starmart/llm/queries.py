@@ -17,7 +17,9 @@ from starmart.llm.pairwise_quality import score_quality, train_quality_model
 from starmart.llm.pieces import encode_documents
 from starmart.llm.sharding import rendezvous_shard, shard_records
 from starmart.llm.snapshots import render_conversations
+from starmart.llm.token_records import scan_token_records, write_token_records
 from starmart.llm.wrappers import extract_pages
+from starmart.session import scratch_path
 
 SHARDS = 24
 
@@ -93,3 +95,11 @@ def document_probabilities(spark: SparkSession, sf_dir: str) -> DataFrame:
     scored = language_model_scores(_table(spark, sf_dir, "documents"), _fold("doc_id", 10) != 0)
     held_out = (_fold("doc_id", 10) == 0).alias("held_out")
     return scored.select("doc_id", held_out, *scored.columns[1:])
+
+
+def document_token_records(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Token ids of every document, written to record files and read back."""
+    path = scratch_path(spark, "token-records")
+    write_token_records(_table(spark, sf_dir, "documents"), path)
+    records = scan_token_records(spark, path)
+    return records.select(F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
