@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.exact_dedup import exact_duplicates
+from starmart.llm.filter_audit import audit_document_filters
 from starmart.llm.host_rules import judge_by_host
+from starmart.llm.importance import resample_by_importance
 from starmart.llm.lm_scoring import language_model_scores
 from starmart.llm.near_dedup import near_duplicates
 from starmart.llm.packing import pack_documents
@@ -103,3 +105,13 @@ def document_token_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     write_token_records(_table(spark, sf_dir, "documents"), path)
     records = scan_token_records(spark, path)
     return records.select(F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def resampled_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and its rank among the 5 % drawn."""
+    return resample_by_importance(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
+
+
+def document_filter_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each document filter removes from every source, in every order of the filters."""
+    return audit_document_filters(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "labels"))
