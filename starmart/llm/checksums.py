@@ -6,8 +6,8 @@ import numpy as np
 
 _POLYNOMIAL = np.uint32(0x82F63B78)
 _ALL = np.uint32(0xFFFFFFFF)
-# Messages are checked in blocks of so many 32-bit words.
-_BLOCK = 64
+# Messages are checked in blocks of so many 16-bit units.
+_BLOCK = 128
 
 
 def _byte_effects() -> np.ndarray:
@@ -16,7 +16,7 @@ def _byte_effects() -> np.ndarray:
     for _ in range(8):
         one = np.where(one & 1, (one >> 1) ^ _POLYNOMIAL, one >> 1)
     effects = [one]
-    for _ in range(4 * _BLOCK - 1):
+    for _ in range(2 * _BLOCK - 1):
         effects.append((effects[-1] >> 8) ^ one[effects[-1] & 255])
     return np.array(effects[::-1])
 
@@ -24,21 +24,33 @@ def _byte_effects() -> np.ndarray:
 _EFFECTS = _byte_effects()
 
 
-def masked_crc32c(words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Checksums of messages that lie one after another in ``words``, of ``lengths`` words each.
+def _opening() -> np.ndarray:
+    """The four bytes that leave a remainder of all ones, with which every check begins."""
+    last, remainder = _EFFECTS[-1], _ALL
+    for _ in range(4):
+        byte = np.flatnonzero(last >> 24 == remainder >> 24)[0].astype(np.uint32)
+        remainder = ((remainder ^ last[byte]) << np.uint32(8)) | byte
+    return np.array([remainder], "<u4").view("<u2")
 
-    Words are little-endian 32-bit numbers and a message has one at least. A
-    checksum is rotated by 15 bits and moved by a constant, so that messages
-    which hold checksums themselves stay well checked.
+
+_OPENING = _opening()
+
+
+def masked_crc32c(units: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Checksums of messages that lie one after another in ``units``, of ``lengths`` units each.
+
+    Units are little-endian 16-bit numbers. A checksum is rotated by 15 bits
+    and moved by a constant, so that messages which hold checksums themselves
+    stay well checked.
     """
-    blocks = -(-lengths // _BLOCK)
+    blocks = (lengths + 1) // _BLOCK + 1
     last = np.cumsum(blocks) * _BLOCK
     # A remainder ignores zeros in front, so every message ends with its last block.
     shift = last - np.cumsum(lengths)
-    padded = np.zeros(int(blocks.sum()) * _BLOCK, "<u4")
-    padded[np.arange(len(words)) + np.repeat(shift, lengths)] = words
-    padded[last - lengths] ^= _ALL
-    columns = np.ascontiguousarray(padded.view(np.uint8).reshape(-1, 4 * _BLOCK).T)
+    padded = np.zeros(int(blocks.sum()) * _BLOCK, "<u2")
+    padded[np.arange(len(units)) + np.repeat(shift, lengths)] = units
+    padded[last - lengths - 2], padded[last - lengths - 1] = _OPENING
+    columns = np.ascontiguousarray(padded.view(np.uint8).reshape(-1, 2 * _BLOCK).T)
     parts = np.zeros(columns.shape[1], np.uint32)
     for place, column in enumerate(columns):
         parts ^= _EFFECTS[place][column]

@@ -2,8 +2,8 @@
 
 A record is the length of its data in bytes (64 bits), the masked CRC-32C of
 that length, the data, and the masked CRC-32C of the data, all little-endian:
-the framing of TFRecord files. The data are a document's token ids, 32 bits
-each.
+the framing of TFRecord files. The data are a document's token ids, 16 bits
+each, or 32 if the vocabulary has more ids than fit.
 """
 
 from __future__ import annotations
@@ -23,12 +23,12 @@ from starmart.llm.checksums import masked_crc32c
 from starmart.session import materialize
 
 END_ID = 2
-# Words of a record beside its data: two of length and two checksums.
-_FRAME = 4
+# Files are handled as 16-bit units; a record has so many beside its data: four of length and two checksums of two.
+_FRAME = 8
 # Records are framed and read in groups of about this many bytes, a longer one alone.
 _AT_ONCE = 4 << 20
 # Bytes of records that one task reads.
-_TASK_BYTES = 32 << 20
+_TASK_BYTES = 16 << 20
 
 
 def _groups(sizes: np.ndarray) -> Iterator[slice]:
@@ -40,34 +40,37 @@ def _groups(sizes: np.ndarray) -> Iterator[slice]:
             yield slice(int(start), int(end))
 
 
-def _checks(words: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each record: its length in bytes as two words, that length's checksum, and the data's."""
-    sizes = (lengths * 4).astype("<u8").view("<u4")
-    return sizes.reshape(-1, 2), masked_crc32c(sizes, np.full(len(lengths), 2)), masked_crc32c(words, lengths)
+def _surroundings(units: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The units of each record beside its data, one column per record."""
+    sizes = (lengths * 2).astype("<u8").view("<u2")
+    checks = masked_crc32c(sizes, np.full(len(lengths), 4)), masked_crc32c(units, lengths)
+    return np.concatenate([part.view("<u2").reshape(len(lengths), -1).T for part in (sizes, *checks)])
 
 
-def frame_records(words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The bytes of records, as words, for data that lie one after another in ``words``."""
-    sizes, size_checks, data_checks = _checks(words, lengths)
+def _places(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the units beside the data, and those of the data, lie in records of these lengths."""
     ends = np.cumsum(lengths + _FRAME)
     starts = ends - lengths - _FRAME
-    framed = np.empty(int(ends[-1]), "<u4")
-    framed[starts], framed[starts + 1], framed[starts + 2], framed[ends - 1] = *sizes.T, size_checks, data_checks
-    framed[np.arange(len(words)) + np.repeat(3 + _FRAME * np.arange(len(lengths)), lengths)] = words
+    around = np.stack([*(starts + place for place in range(6)), ends - 2, ends - 1])
+    return around, np.arange(int(lengths.sum())) + np.repeat(6 + _FRAME * np.arange(len(lengths)), lengths)
+
+
+def frame_records(units: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Records, as 16-bit units, for data that lie one after another in ``units``."""
+    around, inside = _places(lengths)
+    framed = np.empty(len(units) + _FRAME * len(lengths), "<u2")
+    framed[around], framed[inside] = _surroundings(units, lengths), units
     return framed
 
 
 def unframe_records(framed: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The data of records of known length, one after another; raises where a checksum differs."""
-    ends = np.cumsum(lengths + _FRAME)
-    starts = ends - lengths - _FRAME
-    words = framed[np.arange(int(lengths.sum())) + np.repeat(3 + _FRAME * np.arange(len(lengths)), lengths)]
-    sizes, size_checks, data_checks = _checks(words, lengths)
-    found = np.stack([framed[starts], framed[starts + 1], framed[starts + 2], framed[ends - 1]])
-    wrong = (found != np.stack([*sizes.T, size_checks, data_checks])).any(axis=0)
+    around, inside = _places(lengths)
+    units = framed[inside]
+    wrong = (framed[around] != _surroundings(units, lengths)).any(axis=0)
     if wrong.any():
         raise ValueError(f"{int(wrong.sum())} damaged record(s), the first at place {int(wrong.argmax())} of its group")
-    return words
+    return units
 
 
 def write_token_records(
@@ -85,13 +88,14 @@ def write_token_records(
     writes one file under a name of its own, and the index names the files
     that count, so what a lost task leaves behind is never read. ``path`` must be
     on storage that all executors reach. The index, ``path/index``, is written
-    last: ``id``, ``file``, ``offset`` of the record in bytes, ``start`` (ids of all
-    documents before it) and ``n_tokens``.
+    last: ``id``, ``file``, ``offset`` of the record and ``size`` of its data in
+    bytes, ``start`` (ids of all documents before it) and ``n_tokens``.
     """
     vocabulary = vocabulary or read_vocabulary()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = byte_level_encoding(vocabulary)
+        width = 2 if max(encoding.max_token_value, end_id) < 1 << 16 else 4
         part = TaskContext.get().partitionId()
         file = f"part-{part:06d}-{uuid.uuid4().hex}.records"
         system, folder = FileSystem.from_uri(path)
@@ -103,24 +107,24 @@ def write_token_records(
                     texts = batch.column("body")[group].to_pylist()
                     encoded = [encoding.encode_to_numpy(text or "", allowed_special="all") for text in texts]
                     lengths = np.array([len(ids) + 1 for ids in encoded])
-                    words = np.empty(int(lengths.sum()), "<u4")
+                    ids = np.full(int(lengths.sum()), end_id, f"<u{width}")
                     ends = np.cumsum(lengths)
-                    inside = np.ones(len(words), bool)
+                    inside = np.ones(len(ids), bool)
                     inside[ends - 1] = False
-                    words[ends - 1] = end_id
-                    words[inside] = np.concatenate(encoded)
-                    out.write(frame_records(words, lengths).tobytes())
-                    records = (lengths + _FRAME) * 4
+                    ids[inside] = np.concatenate(encoded)
+                    out.write(frame_records(ids.view("<u2"), lengths * width // 2).tobytes())
+                    records = lengths * width + 2 * _FRAME
                     yield pa.RecordBatch.from_arrays(
                         [
                             batch.column("id")[group],
                             pa.array(np.full(len(texts), part, np.int32)),
                             pa.array([file] * len(texts)),
                             pa.array(offset + np.cumsum(records) - records),
+                            pa.array(lengths * width),
                             pa.array(before + ends - lengths),
                             pa.array(lengths),
                         ],
-                        ["id", "part", "file", "offset", "before", "n_tokens"],
+                        ["id", "part", "file", "offset", "size", "before", "n_tokens"],
                     )
                     before, offset = before + int(ends[-1]), offset + int(records.sum())
 
@@ -130,7 +134,7 @@ def write_token_records(
     order = [F.col("id").asc_nulls_last(), F.xxhash64("body").asc()]
     ranged = texts.repartitionByRange(*order).sortWithinPartitions(*order)
     id_type = docs.schema[id_col].dataType.simpleString()
-    schema = f"id {id_type}, part int, file string, offset long, before long, n_tokens long"
+    schema = f"id {id_type}, part int, file string, offset long, size long, before long, n_tokens long"
     records = materialize(ranged.mapInArrow(write, schema), "token-records")
 
     # One row per file: how many ids the files before it hold.
@@ -138,7 +142,7 @@ def write_token_records(
     files = records.groupBy("part").agg(F.sum("n_tokens").alias("tokens"))
     files = files.select("part", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("first"))
     index = records.join(files, "part").select(
-        "id", "file", "offset", (F.col("first") + F.col("before")).alias("start"), "n_tokens"
+        "id", "file", "offset", "size", (F.col("first") + F.col("before")).alias("start"), "n_tokens"
     )
     index.write.parquet(f"{path.rstrip('/')}/index")
 
@@ -151,7 +155,7 @@ def read_index(spark: SparkSession, path: str) -> DataFrame:
 def read_token_records(index: DataFrame, path: str) -> DataFrame:
     """Read the records that rows of the index name, in the order of these rows.
 
-    Returns ``id``, ``start``, ``n_tokens`` and ``ids`` (binary). Filter or
+    Returns ``id``, ``start``, ``n_tokens`` and ``ids`` (binary, 32 bits each). Filter or
     shuffle the index first to read some records, or all in another order;
     neighbours in a file are read together. A damaged record fails the job.
     """
@@ -159,23 +163,20 @@ def read_token_records(index: DataFrame, path: str) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, folder = FileSystem.from_uri(path)
         for batch in batches:
-            lengths = batch.column("n_tokens").to_numpy()
-            offsets = batch.column("offset").to_numpy()
+            lengths, data_sizes, offsets = (batch.column(c).to_numpy() for c in ("n_tokens", "size", "offset"))
             files = np.array(batch.column("file").to_pylist())
-            sizes = (lengths + _FRAME) * 4
-            for group in _groups(sizes):
-                start, size, file = offsets[group], sizes[group], files[group]
+            for group in _groups(data_sizes):
+                start, size, file = offsets[group], data_sizes[group] + 2 * _FRAME, files[group]
                 apart = (start[1:] != start[:-1] + size[:-1]) | (file[1:] != file[:-1])
                 cuts = np.flatnonzero(apart) + 1
                 blocks = []
                 for first, end in zip([0, *cuts], [*cuts, len(start)]):
                     with system.open_input_file(f"{folder}/{file[first]}") as source:
                         blocks.append(source.read_at(int(size[first:end].sum()), int(start[first])))
-                words = unframe_records(np.frombuffer(b"".join(blocks), "<u4"), lengths[group])
+                units = unframe_records(np.frombuffer(b"".join(blocks), "<u2"), data_sizes[group] // 2)
+                ids = units.view(f"<u{data_sizes[group][0] // lengths[group][0]}").astype("<u4")
                 bounds = np.concatenate(([0], np.cumsum(lengths[group]) * 4)).astype(np.int32)
-                data = pa.Array.from_buffers(
-                    pa.binary(), len(start), [None, pa.py_buffer(bounds), pa.py_buffer(words)]
-                )
+                data = pa.Array.from_buffers(pa.binary(), len(start), [None, pa.py_buffer(bounds), pa.py_buffer(ids)])
                 kept = [batch.column(name)[group] for name in ("id", "start", "n_tokens")]
                 yield pa.RecordBatch.from_arrays([*kept, data], ["id", "start", "n_tokens", "ids"])
 
@@ -186,6 +187,6 @@ def read_token_records(index: DataFrame, path: str) -> DataFrame:
 def scan_token_records(spark: SparkSession, path: str) -> DataFrame:
     """Read all records below ``path``, in file order within each task (see :func:`read_token_records`)."""
     index = read_index(spark, path)
-    tokens = index.agg(F.sum("n_tokens")).first()[0] or 0
-    spread = index.repartitionByRange(1 + 4 * tokens // _TASK_BYTES, "start").sortWithinPartitions("start")
+    size = index.agg(F.sum("size")).first()[0] or 0
+    spread = index.repartitionByRange(1 + size // _TASK_BYTES, "start").sortWithinPartitions("start")
     return read_token_records(spread, path)

@@ -39,11 +39,11 @@ def plain_masked_crc32c(data: bytes) -> int:
 def test_checksums_of_many_messages():
     # The published CRC-32C of 32 zero bytes is 8A9136AA.
     crc = 0x8A9136AA
-    assert masked_crc32c(np.zeros(8, "<u4"), np.array([8])) == [((crc >> 15 | crc << 17) + 0xA282EAD8) & 0xFFFFFFFF]
-    lengths = np.array([1, 2, 63, 64, 65, 128, 300])
-    words = np.random.default_rng(1).integers(0, 2**32, lengths.sum(), np.uint32)
-    parts = np.split(words, np.cumsum(lengths)[:-1])
-    assert masked_crc32c(words, lengths).tolist() == [plain_masked_crc32c(p.tobytes()) for p in parts]
+    assert masked_crc32c(np.zeros(16, "<u2"), np.array([16])) == [((crc >> 15 | crc << 17) + 0xA282EAD8) & 0xFFFFFFFF]
+    lengths = np.array([1, 2, 0, 125, 126, 127, 128, 129, 256, 600])
+    units = np.random.default_rng(1).integers(0, 2**16, lengths.sum(), np.uint16)
+    parts = np.split(units, np.cumsum(lengths)[:-1])
+    assert masked_crc32c(units, lengths).tolist() == [plain_masked_crc32c(p.tobytes()) for p in parts]
 
 
 def test_every_character_has_the_tokenizers_ids():
@@ -75,7 +75,7 @@ def test_files_are_framed_records_in_document_order(spark, tmp_path):
         (size,) = struct.unpack("<Q", data[:8])
         assert struct.unpack("<I", data[8:12]) == (plain_masked_crc32c(data[:8]),)
         body = data[12 : 12 + size]
-        assert np.frombuffer(body, "<u4").tolist() == [*ids_of(text), 2]
+        assert np.frombuffer(body, "<u2").tolist() == [*ids_of(text), 2]
         assert struct.unpack("<I", data[12 + size : 16 + size]) == (plain_masked_crc32c(body),)
         data = data[16 + size :]
     assert not data
