@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import base64
-import os
 import zlib
 from collections.abc import Iterator, Mapping
 
@@ -12,30 +10,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.byte_level import byte_level_encoding, read_vocabulary
 from starmart.llm.ranking import rank_within
 from starmart.session import materialize
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
-# Where the byte-level vocabulary splits texts before it merges bytes.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-
-def read_ranks(path: str | None = None) -> bytes:
-    """Content of a rank file; by default the byte-level one in the folder TOKENIZER_DIR names.
-
-    A rank file has one token per line, in base 64, with its id.
-    """
-    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
-        return file.read()
-
-
-def byte_level_encoding(ranks: bytes):
-    """Encoder for a byte-level BPE vocabulary; special tokens have no meaning inside texts."""
-    import tiktoken
-
-    ids = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("byte_level", pat_str=SPLIT_PATTERN, mergeable_ranks=ids, special_tokens={})
 
 
 def pack_documents(
@@ -43,7 +23,7 @@ def pack_documents(
     id_col: str = "doc_id",
     text_col: str = "text",
     capacity: int = SEQUENCE_TOKENS,
-    ranks: bytes | None = None,
+    vocabulary: bytes | None = None,
 ) -> DataFrame:
     """Pack all documents into few sequences of at most ``capacity`` tokens.
 
@@ -57,7 +37,7 @@ def pack_documents(
     each length, so the plan costs the same for any number of documents.
     Pieces then take the planned slots of their length by rank.
     """
-    pieces = materialize(tokenized_pieces(docs, id_col, text_col, capacity, ranks), "pieces")
+    pieces = materialize(tokenized_pieces(docs, id_col, text_col, capacity, vocabulary), "pieces")
     counts = {row["length"]: row["count"] for row in pieces.groupBy("length").count().collect()}
     keyed = pieces.withColumn("_key", F.struct("id", "piece", "copy"))
     ranked = rank_within(keyed, "length", "_key", "rank", sum(counts.values())).drop("_key")
@@ -75,20 +55,20 @@ def _piece_schema(docs: DataFrame, id_col: str) -> str:
 
 
 def tokenized_pieces(
-    docs: DataFrame, id_col: str, text_col: str, capacity: int = SEQUENCE_TOKENS, ranks: bytes | None = None
+    docs: DataFrame, id_col: str, text_col: str, capacity: int = SEQUENCE_TOKENS, vocabulary: bytes | None = None
 ) -> DataFrame:
     """Pieces of every document: ``id``, ``copy``, ``piece``, ``start``, ``length``, ``ids_crc32``.
 
     ``copy`` tells rows that repeat an id apart where their texts differ.
     """
-    ranks = ranks or read_ranks()
+    vocabulary = vocabulary or read_vocabulary()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = byte_level_encoding(ranks)
+        encoding = byte_level_encoding(vocabulary)
         for batch in batches:
             of, rows = [], []
             for place, text in enumerate(batch.column(1)):
-                ids = encoding.encode_ordinary(text.as_py() or "")
+                ids = encoding.encode(text.as_py() or "", allowed_special="all")
                 ids.append(END_ID)
                 raw = np.array(ids, "<u4")
                 ends = range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)

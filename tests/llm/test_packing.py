@@ -17,7 +17,6 @@ from tests.llm.cases import documents, odd_texts
 
 def test_pieces_hold_the_tokenizers_ids_without_gaps(spark):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     texts = [*odd_texts(), "  a\t b \n\n c ", "<|endoftext|> it's 12 o'clock"]
     found = pack_documents(documents(spark, list(enumerate(texts))), capacity=64).collect()
     pieces, sequences = defaultdict(list), defaultdict(list)
