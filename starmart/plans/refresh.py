@@ -94,17 +94,16 @@ def full_refresh(
     """Read the six sources, build the star, validate it and replace the three tables.
 
     ``fmt`` is ``csv`` for a folder of headed extract files, else the format
-    of the source tables. One ``as_of`` is used for the whole run. The fact is computed once, into
-    a staging table, while its row count, orphan counts and type violations
-    are measured; every check runs before a warehouse table is written, and
-    a violation raises leaving them as they were. Because surrogate keys are
+    of the source tables. One ``as_of`` is used for the whole run. Every table
+    is written once, beside the rows that readers still see, while its row
+    count and type violations are measured; the tables switch to their new
+    rows after every check, and a violation raises leaving them as they were. Because surrogate keys are
     a pure function of the input and every table is replaced, never
     appended, running the refresh again after an interruption leaves exactly
     the tables of one uninterrupted run. Returns the 18 stage counts.
     """
     as_of = as_of or run_start(spark)
-    # The fact is written twice (staging, then the table); writing is heavy
-    # enough per row to be worth spreading a sales extract held in few blocks.
+    # Writing is heavy enough per row to be worth spreading a sales extract held in few blocks.
     if fmt == "csv":
         sources = read_csv_sources(spark, source_dir)
     else:
@@ -117,7 +116,7 @@ def full_refresh(
     counts += [
         ("transform", "dim_customers", star.customer_rows),
         ("transform", "dim_products", star.product_rows),
-        ("transform", "fact_sales", staged.rows),
+        ("transform", "fact_sales", staged["fact_sales"].rows),
     ]
     counts += [("load", r.table_name, int(r.rows)) for r in loaded.collect()]
     return spark.createDataFrame(counts, STAGE_COUNTS_SCHEMA)

@@ -1,27 +1,36 @@
 """Warehouse tables: create the star schema, validate, and reload tables in full.
 
-Each load replaces a table's rows and keeps its definition (declared types,
-``varchar`` lengths, location). Columns bind by name, whatever their order in
-the input. Validation runs before the first write, so a failed check leaves
-every table as it was; the dimensions are written before the fact that
-refers to them.
+Each load replaces a table's rows and keeps its definition (declared types and
+``varchar`` lengths). Columns bind by name, whatever their order in the input.
+
+A star load writes every table once, into a standby table with a folder of its
+own, checks what was written, and then points the warehouse tables at these
+folders, dimensions before the fact. Readers see the old rows until then and
+the new ones after, never an empty or half-written table; a failed check
+leaves every table as it was. The two folders of a table take turns, so the
+standby table holds the rows from before the last load, and whatever a broken
+run left there is replaced by the next one.
 """
 
 from __future__ import annotations
 
 import logging
-import uuid
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.checks import check_foreign_key, check_primary_key, conform_types, type_violation
+from starmart.operators.profile import union_all
 from starmart.schemas import FOREIGN_KEYS, PRIMARY_KEYS, WAREHOUSE_ORDER, WAREHOUSE_TABLES, column_types
 
 log = logging.getLogger(__name__)
 
+# Ends the name of the second of the two folders between which a table's rows alternate.
+_SECOND_FOLDER = "_second"
+
 
 class StarValidationError(RuntimeError):
     """The built tables break a declared type, length or key rule."""
@@ -72,33 +81,21 @@ def reload_table(df: DataFrame, table: str) -> int:
     return df.sparkSession.table(table).count()
 
 
-def validation_report(
-    star: Mapping[str, DataFrame], type_checked: tuple[str, ...] = WAREHOUSE_ORDER
-) -> dict[str, DataFrame]:
-    """The three checks over built tables keyed by warehouse table name.
+def key_report(star: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The primary-key and foreign-key checks over tables keyed by warehouse table name."""
+    primary = [check_primary_key(star[table], table, key) for table, key in PRIMARY_KEYS.items()]
+    foreign = [
+        check_foreign_key(star["fact_sales"], key, star[dim], dim_key) for key, (dim, dim_key) in FOREIGN_KEYS.items()
+    ]
+    return {"check_primary_key": union_all(primary), "check_foreign_key": union_all(foreign)}
 
-    Types are checked for the tables named in ``type_checked``.
-    """
-    conform = conform_types(star, {t: WAREHOUSE_TABLES[t] for t in type_checked})
-    pk = None
-    for table, key in PRIMARY_KEYS.items():
-        part = check_primary_key(star[table], table, key)
-        pk = part if pk is None else pk.unionByName(part)
-    fk = None
-    for key, (dim, dim_key) in FOREIGN_KEYS.items():
-        part = check_foreign_key(star["fact_sales"], key, star[dim], dim_key)
-        fk = part if fk is None else fk.unionByName(part)
-    return {"conform_types": conform, "check_primary_key": pk, "check_foreign_key": fk}
-
-
-def _problems(report: Mapping[str, DataFrame], max_listed: int) -> list[str]:
+
+def _key_problems(report: Mapping[str, DataFrame], max_listed: int) -> list[str]:
     problems = []
-    bad_types = report["conform_types"].where(F.col("violations") > 0).collect()
-    problems += [f"{r.table_name}.{r.column_name}: {r.violations} value(s) do not fit" for r in bad_types]
-    for name in ("check_primary_key", "check_foreign_key"):
-        rows = report[name].orderBy(*report[name].columns).limit(max_listed).collect()
+    for name, found in report.items():
+        rows = found.orderBy(*found.columns).limit(max_listed).collect()
         problems += [f"{name}: {r.asDict()}" for r in rows]
-        total = report[name].count() if len(rows) == max_listed else len(rows)
+        total = found.count() if len(rows) == max_listed else len(rows)
         if total:
             problems.append(f"{name}: {total} violation(s) in all, {len(rows)} listed")
     return problems
@@ -106,9 +103,11 @@ def _problems(report: Mapping[str, DataFrame], max_listed: int) -> list[str]:
 
 def validate_star(star: Mapping[str, DataFrame], max_listed: int = 20) -> None:
     """Run every check; raise :class:`StarValidationError` listing what failed."""
-    problems = _problems(validation_report(star), max_listed)
+    misfits = conform_types(star, WAREHOUSE_TABLES).where(F.col("violations") > 0).collect()
+    problems = [f"{r.table_name}.{r.column_name}: {r.violations} value(s) do not fit" for r in misfits]
+    problems += _key_problems(key_report(star), max_listed)
     if problems:
-        raise StarValidationError("star validation failed; nothing written:\n" + "\n".join(problems))
+        raise StarValidationError("star validation failed:\n" + "\n".join(problems))
 
 
 def _violation_metrics(df: DataFrame, ddl: str) -> list[Column]:
@@ -122,39 +121,73 @@ def _violation_metrics(df: DataFrame, ddl: str) -> list[Column]:
 
 
 @dataclass
-class StagedFact:
-    """The fact written once to a staging table, with what was measured on the way."""
+class StagedTable:
+    """A table's new rows, written to its standby table, with what was measured on the way."""
+
+    standby: str
+    folder: str
+    measured: dict[str, int]
+
+    @property
+    def rows(self) -> int:
+        return self.measured["rows"]
+
+    @property
+    def misfits(self) -> dict[str, int]:
+        """Values that do not fit their declared type, per column that has any."""
+        found = {k.partition(":")[2]: n for k, n in self.measured.items() if k.startswith("violations:")}
+        return {column: n for column, n in found.items() if n}
+
 
-    table: str
-    rows: int
-    products_unmatched: int
-    customers_unmatched: int
-    violations: dict[str, int]
+def table_folder(spark: SparkSession, table: str) -> str:
+    """The folder that holds a table's rows."""
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").collect()
+    return described[-1]["data_type"]
 
 
-def stage_fact(spark: SparkSession, database: str, fact: DataFrame) -> StagedFact:
-    """Write the fact once to a staging table of ``database``, measuring it in the same pass.
+def _free_folder(spark: SparkSession, table: str) -> str:
+    """The one of a table's two folders that does not hold its rows now."""
+    used = table_folder(spark, table).rstrip("/")
+    return used.removesuffix(_SECOND_FOLDER) if used.endswith(_SECOND_FOLDER) else used + _SECOND_FOLDER
 
-    Row count, orphan counts and type violations are gathered by an
-    observation on the staging write, so validating and loading the fact
-    never recompute its joins: the checks read the staged copy's key
-    columns, and the load copies the staged rows. The staging table has a
-    unique name and is dropped by the load; one left by a crashed driver
-    holds nothing the next run needs.
+
+def _point(spark: SparkSession, table: str, folder: str) -> None:
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+
+
+def stage_table(spark: SparkSession, database: str, table: str, df: DataFrame) -> StagedTable:
+    """Write a warehouse table's new rows to its standby table, measuring them in the same pass.
+
+    An observation on the write gathers the row count, the values that do not
+    fit their declared types and, for the fact, the lines without a product or
+    customer, so checking never computes the rows again. Misfits are written
+    as NULL; rows that have any are not for publishing.
     """
-    table = qualified(database, f"staging_fact_sales_{uuid.uuid4().hex[:12]}")
-    seen = Observation("staged_fact")
-    observed = fact.observe(
-        seen,
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("product_key").isNull()).alias("products_unmatched"),
-        F.count_if(F.col("customer_key").isNull()).alias("customers_unmatched"),
-        *_violation_metrics(fact, WAREHOUSE_TABLES["fact_sales"]),
-    )
-    observed.write.format("parquet").saveAsTable(table)
-    m = seen.get
-    violations = {k.split(":", 1)[1]: int(v) for k, v in m.items() if k.startswith("violations:")}
-    return StagedFact(table, int(m["rows"]), int(m["products_unmatched"]), int(m["customers_unmatched"]), violations)
+    declared = column_types(WAREHOUSE_TABLES[table])
+    plain = [(name, "string" if typ.startswith("varchar") else typ) for name, typ in declared]
+    standby, folder = qualified(database, f"{table}_standby"), _free_folder(spark, qualified(database, table))
+    columns = ", ".join(f"`{name}` {typ}" for name, typ in plain)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {standby} ({columns}) USING parquet LOCATION '{folder}'")
+    _point(spark, standby, folder)
+
+    metrics = [F.count(F.lit(1)).alias("rows"), *_violation_metrics(df, WAREHOUSE_TABLES[table])]
+    if table == "fact_sales":
+        metrics += [F.count_if(F.col(key).isNull()).alias(f"unmatched:{key}") for key in FOREIGN_KEYS]
+    seen = Observation(f"staged_{table}")
+    fitted = df.observe(seen, *metrics).select(*[F.col(name).try_cast(typ).alias(name) for name, typ in plain])
+    fitted.write.insertInto(standby, overwrite=True)
+    return StagedTable(standby, folder, {name: int(value) for name, value in seen.get.items()})
+
+
+def publish(spark: SparkSession, database: str, table: str, staged: StagedTable) -> None:
+    """Point a warehouse table at its staged rows, and its standby table at the rows it had.
+
+    Queries that are under way go on with the old rows, which stay until the next load.
+    """
+    live = qualified(database, table)
+    before = table_folder(spark, live)
+    _point(spark, live, staged.folder)
+    _point(spark, staged.standby, before)
 
 
 def load_star(
@@ -167,10 +200,10 @@ def load_star(
 ) -> DataFrame:
     """Validate, then replace ``dim_customers``, ``dim_products`` and ``fact_sales`` in order.
 
-    The fact is staged first (see :func:`stage_fact`); the type, primary-key
-    and foreign-key checks run before any warehouse table is touched, and a
-    violation raises :class:`StarValidationError` leaving all three as they
-    were. Returns ``table_name, rows`` with the rows each table holds
+    All three are written to standby tables first (see :func:`stage_table`);
+    the type, primary-key and foreign-key checks run on these, and a
+    violation raises :class:`StarValidationError` leaving the warehouse tables
+    as they were. Returns ``table_name, rows`` with the rows each table holds
     afterwards; :func:`load_star_measured` also returns what staging measured.
     """
     held, _ = load_star_measured(spark, database, star, validate, on_table_loaded, max_listed)
@@ -184,38 +217,30 @@ def load_star_measured(
     validate: bool = True,
     on_table_loaded: Callable[[str], None] | None = None,
     max_listed: int = 20,
-) -> tuple[DataFrame, StagedFact]:
-    """As :func:`load_star`, also returning the staged fact's measurements."""
-    staged = stage_fact(spark, database, star["fact_sales"])
-    try:
-        staged_rows = spark.table(staged.table)
-        if validate:
-            tables = {
-                "dim_customers": star["dim_customers"],
-                "dim_products": star["dim_products"],
-                "fact_sales": staged_rows,
-            }
-            # The staged fact's types were measured while staging.
-            report = validation_report(tables, type_checked=("dim_customers", "dim_products"))
-            problems = [
-                f"fact_sales.{c}: {n} value(s) do not fit" for c, n in staged.violations.items() if n
-            ] + _problems(report, max_listed)
-            if problems:
-                raise StarValidationError("star validation failed; nothing written:\n" + "\n".join(problems))
-        for name, value in (
-            ("products unmatched", staged.products_unmatched),
-            ("customers unmatched", staged.customers_unmatched),
-        ):
-            if value:
-                log.warning("fact_sales: %s lines with %s", value, name)
-        held = []
-        for table in WAREHOUSE_ORDER:
-            source = staged_rows if table == "fact_sales" else star[table]
-            held.append((table, reload_table(source, qualified(database, table))))
-            if on_table_loaded is not None:
-                on_table_loaded(table)
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {staged.table}")
+) -> tuple[DataFrame, dict[str, StagedTable]]:
+    """As :func:`load_star`, also returning each staged table's measurements."""
+    # Independent writes; the dimensions fill what the fact leaves idle.
+    with ThreadPoolExecutor(max_workers=len(WAREHOUSE_ORDER), thread_name_prefix="stage") as pool:
+        writes = {table: pool.submit(stage_table, spark, database, table, star[table]) for table in WAREHOUSE_ORDER}
+        staged = {table: write.result() for table, write in writes.items()}
+    if validate:
+        report = key_report({table: spark.table(staged[table].standby) for table in WAREHOUSE_ORDER})
+        problems = [
+            f"{table}.{column}: {n} value(s) do not fit"
+            for table in WAREHOUSE_ORDER
+            for column, n in staged[table].misfits.items()
+        ] + _key_problems(report, max_listed)
+        if problems:
+            raise StarValidationError("star validation failed; no table changed:\n" + "\n".join(problems))
+    for key in FOREIGN_KEYS:
+        if lines := staged["fact_sales"].measured[f"unmatched:{key}"]:
+            log.warning("fact_sales: %s lines with %ss unmatched", lines, key.removesuffix("_key"))
+    held = []
+    for table in WAREHOUSE_ORDER:
+        publish(spark, database, table, staged[table])
+        held.append((table, spark.table(qualified(database, table)).count()))
+        if on_table_loaded is not None:
+            on_table_loaded(table)
     return spark.createDataFrame(held, "table_name string, rows bigint"), staged
 
 

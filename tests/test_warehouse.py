@@ -69,7 +69,42 @@ def test_failed_check_writes_nothing(spark, database):
         load_star(spark, database, bad)
     held = spark.table(qualified(database, "fact_sales")).collect()
     assert sorted(r.order_number for r in held) == ["B301", "B301"]
-    assert not [t for t in spark.catalog.listTables(database) if t.name.startswith("staging_")]
+
+
+def fact_files(spark, database):
+    return {r.file for r in spark.table(qualified(database, "fact_sales")).select(F.input_file_name().alias("file")).collect()}
+
+
+def test_readers_keep_the_old_rows_until_a_table_switches(spark, database):
+    load_star(spark, database, star_tables(build_star(small_sources(spark, "OLD"), AS_OF)))
+    before, seen = spark.table(qualified(database, "fact_sales")), {}
+
+    def look(table: str) -> None:
+        seen[table] = {r.order_number for r in spark.table(qualified(database, "fact_sales")).collect()}
+
+    new = star_tables(build_star(small_sources(spark, "NEW"), AS_OF))
+    load_star(spark, database, new, on_table_loaded=look)
+    assert seen == {"dim_customers": {"OLD", "B301"}, "dim_products": {"OLD", "B301"}, "fact_sales": {"NEW", "B301"}}
+    # A query planned before the load still finds its files, and so does the standby table.
+    assert {r.order_number for r in before.collect()} == {"OLD", "B301"}
+    standby = spark.table(qualified(database, "fact_sales_standby"))
+    assert {r.order_number for r in standby.collect()} == {"OLD", "B301"}
+
+
+def test_what_a_broken_run_left_is_replaced(spark, database):
+    from starmart.sinks.warehouse import stage_table
+
+    tables = star_tables(build_star(small_sources(spark, "OLD"), AS_OF))
+    load_star(spark, database, tables)
+    live = fact_files(spark, database)
+    stage_table(spark, database, "fact_sales", tables["fact_sales"])  # a run that stops before it publishes
+    assert fact_files(spark, database) == live
+    for order in ("SECOND", "THIRD"):
+        load_star(spark, database, star_tables(build_star(small_sources(spark, order), AS_OF)))
+        held = spark.table(qualified(database, "fact_sales")).collect()
+        assert sorted(r.order_number for r in held) == ["B301", order]
+    folders = {f.rsplit("/", 2)[1] for f in live | fact_files(spark, database)}
+    assert folders <= {"fact_sales", "fact_sales_second"}
 
 
 def test_duplicate_surrogate_key_is_refused(spark, database):
