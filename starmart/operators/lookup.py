@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.surrogate import numbered_copies
 from starmart.session import BROADCAST_MAX_ROWS, bounded_broadcast
 
 
@@ -38,6 +39,31 @@ def left_lookup(
     return left.join(right, cond, "left")
 
 
+def spread_lookup(
+    left: DataFrame, right: DataFrame, left_key: str, right_key: str, hot: DataFrame | None, rows_per_part: int
+) -> DataFrame:
+    """As :func:`left_lookup`, with the ``right`` rows of every hot key spread over several tasks.
+
+    ``hot`` names these keys and their numbers of rows (see
+    :func:`starmart.operators.skew.hot_keys`). Their rows are dealt into parts
+    of about ``rows_per_part``, identical rows included, and each ``left`` row with such a
+    key meets every part.
+    """
+    if hot is None:
+        return left_lookup(left, right, left_key, right_key, broadcast_max_rows=None)
+    parts = F.broadcast(hot.select("hot", F.ceil(F.col("rows") / rows_per_part).alias("__parts")))
+    dealt = F.pmod(F.xxhash64(*right.columns, "__copy"), F.col("__parts"))
+    rows = numbered_copies(right, "__copy").join(parts, F.col(right_key) == F.col("hot"), "left")
+    rows = rows.select(*right.columns, F.coalesce(dealt, F.lit(0)).alias("__part"))
+    every_part = F.sequence(F.lit(0).cast("bigint"), F.coalesce(F.col("__parts"), F.lit(1)) - 1)
+    asking = left.join(parts, F.col(left_key) == F.col("hot"), "left")
+    asking = asking.select(*left.columns, F.col("__parts"), F.explode(every_part).alias("__asked"))
+    met = asking.join(rows, (F.col(left_key) == F.col(right_key)) & (F.col("__asked") == F.col("__part")), "left")
+    # A hot key has matches, so a part without any must not add an unmatched row.
+    found = met.where(F.col("__parts").isNull() | F.col(right_key).isNotNull())
+    return found.select(*left.columns, *right.columns)
+
+
 def match_counts(
     left: DataFrame,
     right: DataFrame,

@@ -22,7 +22,7 @@ from starmart.plans.cleaning import (
 from starmart.plans.star import Star, build_star
 from starmart.schemas import SOURCE_NAMES, WAREHOUSE_ORDER
 from starmart.sinks.warehouse import create_star_schema, load_star_measured
-from starmart.sources.csv_files import read_csv_sources
+from starmart.sources.csv_files import extract_sources
 from starmart.sources.tables import read_sources
 
 STAGE_COUNTS_SCHEMA = "stage string, table_name string, rows bigint"
@@ -105,7 +105,7 @@ def full_refresh(
     as_of = as_of or run_start(spark)
     # Writing is heavy enough per row to be worth spreading a sales extract held in few blocks.
     if fmt == "csv":
-        sources = read_csv_sources(spark, source_dir)
+        sources = extract_sources(spark, source_dir)
     else:
         sources = read_sources(spark, source_dir, fmt=fmt, spread=["crm_sales_details"])
     star = build_star(sources, as_of)

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from starmart.functions import prefer, round_money
 from starmart.operators import current_versions, left_lookup
+from starmart.operators.lookup import spread_lookup
+from starmart.operators.skew import MAX_KEY_ROWS, hot_keys
 from starmart.operators.surrogate import dense_key_with_count
 from starmart.session import BROADCAST_MAX_ROWS, ensure_checkpoint_dir
 from starmart.plans.cleaning import (
@@ -65,20 +67,29 @@ def customers_with_demographics(
     return left_lookup(cust, demo, "cst_key", "cid", broadcast_max_rows=None)
 
 
-def customer_rows(sources: Mapping[str, DataFrame], as_of: dt.datetime | str | Column) -> DataFrame:
+def customer_rows(
+    sources: Mapping[str, DataFrame], as_of: dt.datetime | str | Column, max_key_rows: int = MAX_KEY_ROWS
+) -> DataFrame:
     """Joined customer rows of the dimension, before numbering.
 
     Both ERP tables are looked up by customer number, so they are joined to
     each other first and the customers meet them in a single join, in which
     adaptive execution can split a number that many customer rows share.
     Every match gives a row: a customer with two ERP rows appears twice, as in
-    the source.
+    the source. If a number has more than ``max_key_rows`` rows in an ERP
+    table, the tables are looked up one after the other instead, with the rows of such
+    numbers spread over tasks.
     """
     cust = clean_customers(sources["crm_cust_info"])
     demo = clean_demographics(sources["erp_cust_az12"], as_of).where("cid is not null")
     loc = clean_locations(sources["erp_loc_a101"]).where("cid is not null")
-    erp = demo.join(loc, "cid", "full")
-    joined = cust.join(erp, cust["cst_key"] == erp["cid"], "left")
+    hot_demo, hot_loc = hot_keys(demo, "cid", max_key_rows), hot_keys(loc, "cid", max_key_rows)
+    if hot_demo is None and hot_loc is None:
+        erp = demo.join(loc, "cid", "full")
+        joined = cust.join(erp, cust["cst_key"] == erp["cid"], "left")
+    else:
+        joined = spread_lookup(cust, demo, "cst_key", "cid", hot_demo, max_key_rows).drop("cid")
+        joined = spread_lookup(joined, loc, "cst_key", "cid", hot_loc, max_key_rows)
     return joined.select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),

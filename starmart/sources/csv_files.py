@@ -1,18 +1,20 @@
 """Read headed CSV extract files of the six sources, bound by header name.
 
-Spark's CSV reader splits the files in parallel. The header of every file is
-read first to find each declared column's position in it, so files of one
-source may differ in column order and header case. Values follow the source reader's rules (null tokens,
-whole numbers, decimals rounded to four places), see
-:mod:`starmart.sources.csv_lines`.
+One Spark job per source looks at the lines of all its files first. It finds
+every file's header, so that files of one source may differ in column order
+and header case, and refuses a file that holds a line with more fields than
+its header, by name. Files whose quoted fields hold line breaks are then read
+whole, one task each; all others are split and read in parallel. Values follow
+the source reader's rules (null tokens, whole numbers, decimals rounded to
+four places), see :mod:`starmart.sources.csv_lines`.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
@@ -20,11 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.schemas import SOURCE_FILES, SOURCE_NAMES, SOURCE_SCHEMAS, column_types
-from starmart.sources.csv_lines import field_count, null_token, typed_field
+from starmart.sources.csv_lines import field_count, null_token, split_fields, typed_field
 from starmart.sources.tables import normalize_name
 
-_EXTRA = "__extra"
-# Holds the text of lines whose number of fields differs from the header's.
+# Holds the text of records whose number of fields differs from the header's.
 _UNEVEN = "__uneven"
 
 CSV_OPTIONS = {
@@ -41,108 +42,112 @@ class SourceReadError(RuntimeError):
     """A source file is missing or cannot be parsed."""
 
 
-def header_of(spark: SparkSession, path: str) -> tuple[str, ...]:
-    """The header names of the CSV file at ``path`` as written."""
-    return tuple(spark.read.options(**CSV_OPTIONS).csv(path).columns)
+class FileShape(NamedTuple):
+    """What the lines of a CSV file tell about it."""
 
+    file: str
+    header: tuple[str, ...]  # names as written
+    widest: int  # most fields in a line
+    whole: bool  # some line ends inside quotes
+    unclosed: bool  # the file does
 
-def files_by_header(spark: SparkSession, path: str, source: str) -> dict[tuple[str, ...], list[str]]:
-    """The CSV files at ``path``, grouped by their header.
 
-    Only the first line of each file is read. Files without any line are left
-    out, unless all are.
-    """
+def file_shapes(spark: SparkSession, path: str, source: str) -> list[FileShape]:
+    """The shape of every CSV file at ``path`` that has any line, found by one job over all of them."""
     try:
-        files = [unquote(f) for f in spark.read.text(path).inputFiles()]
-        if len(files) < 2:
-            return {header_of(spark, path): [path]}
-        with ThreadPoolExecutor(max_workers=16, thread_name_prefix="csv-header") as pool:
-            headers = list(pool.map(lambda file: header_of(spark, file), files))
+        text = spark.read.text(path)
     except AnalysisException as e:
         raise SourceReadError(f"{source}: cannot read {path}: {e}") from e
-    groups = defaultdict(list)
-    for header, file in zip(headers, files):
-        if header:
-            groups[header].append(file)
-    return dict(groups) if len(groups) > 1 else {next(iter(groups), ()): [path]}
-
-
-def read_csv_source(
-    spark: SparkSession, path: str, ddl: str, source: str = "input", multi_line: bool = False
-) -> DataFrame:
+    line = F.col("value")
+    place = F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("at"))
+    lines = text.select(F.col("_metadata.file_path").alias("file"), place.alias("place"), line)
+    fields = F.when(line.contains('"'), field_count(line)).otherwise(
+        F.length(line) - F.length(F.replace(line, F.lit(","))) + 1
+    )
+    quotes = F.length(line) - F.length(F.replace(line, F.lit('"')))
+    shapes = (
+        lines.where(line.rlike(r"[^\x00-\x20]"))  # the reader skips blank lines
+        .groupBy("file")
+        .agg(
+            F.min_by(line, F.col("place")).alias("first"),
+            F.max(fields).alias("widest"),
+            F.max(quotes % 2 == 1).alias("whole"),
+            (F.sum(quotes) % 2 == 1).alias("unclosed"),
+        )
+        .select("file", split_fields(F.col("first")).alias("header"), "widest", "whole", "unclosed")
+    )
+    return [FileShape(unquote(r.file), tuple(r.header), *r[2:]) for r in shapes.collect()]
+
+
+def read_csv_source(spark: SparkSession, path: str, ddl: str, source: str = "input") -> DataFrame:
     """Read one source's headed CSV file(s) into the declared columns and types.
 
-    Each file's fields are bound by its own header. Lines with more fields
-    than the header, empty ones included, and lines that a line break inside
-    quotes cuts in two are flagged in the hidden column ``__extra`` (see
-    :func:`count_source_rows`). With ``multi_line`` quoted fields may hold
-    line breaks; each file is then read by a single task.
+    Each file's fields are bound by its own header; short lines end in NULLs.
+    Raises :class:`SourceReadError`, naming the first such file, if a file holds a
+    line with more fields than its header, an unclosed quote or no column
+    that is declared.
     """
-    groups = files_by_header(spark, path, source)
-    parts = [_read_files(spark, files, header, ddl, source, multi_line) for header, files in groups.items()]
+    groups = defaultdict(list)
+    for shape in sorted(file_shapes(spark, path, source)):
+        if shape.widest > len(shape.header) and not shape.whole:
+            raise SourceReadError(f"{source}: {shape.file} holds a line with more fields than its header")
+        if shape.unclosed:
+            raise SourceReadError(f"{source}: {shape.file} ends inside quotes")
+        groups[shape.header, shape.whole].append(shape.file)
+    if not groups:
+        raise SourceReadError(f"{source}: {path} holds no header")
+    parts = []
+    for (header, whole), files in groups.items():
+        raw = _read_files(spark, files if len(groups) > 1 else [path], header, whole)
+        if whole:
+            _refuse_long_records(raw, len(header), source)
+        parts.append(_bound(raw, header, ddl, f"{source}: {files[0]}"))
     return reduce(DataFrame.unionByName, parts)
 
 
-def _read_files(
-    spark: SparkSession, files: list[str], header: tuple[str, ...], ddl: str, source: str, multi_line: bool
-) -> DataFrame:
-    """Read files that share one header."""
+def _read_files(spark: SparkSession, files: list[str], header: tuple[str, ...], whole: bool) -> DataFrame:
+    """The raw fields ``__c0``, ``__c1`` ... of files that share one header."""
+    schema = ", ".join(f"`__c{i}` string" for i in range(len(header)))
+    reader = spark.read.options(**CSV_OPTIONS, multiLine=whole)
+    if whole:
+        # Without pruning, since records are compared with the header's whole width.
+        reader = reader.options(columnNameOfCorruptRecord=_UNEVEN, columnPruning="false")
+        schema += f", `{_UNEVEN}` string"
+    return reader.schema(schema).csv(files)
+
+
+def _refuse_long_records(raw: DataFrame, width: int, source: str) -> None:
+    """Raise if a record of files read whole has more fields than the header."""
+    record = F.col(_UNEVEN)
+    # Spark can't read the text of uneven records without another column.
+    found = raw.select("__c0", record, F.col("_metadata.file_path").alias("file")).where(field_count(record) > width)
+    first = found.agg(F.min("file"), F.max("__c0")).first()[0]
+    if first:
+        raise SourceReadError(f"{source}: {unquote(first)} holds a record with more fields than its header")
+
+
+def _bound(raw: DataFrame, header: tuple[str, ...], ddl: str, named: str) -> DataFrame:
+    """The declared columns, taken from the raw fields by the header's names."""
     positions: dict[str, int] = {}
-    for i, raw in enumerate(header):
-        positions.setdefault(normalize_name(raw), i)
-    schema = ", ".join([f"`__c{i}` string" for i in range(len(header))] + [f"`{_UNEVEN}` string"])
-    # Without pruning, since lines are compared with the header's whole width.
-    reader = spark.read.options(**CSV_OPTIONS, columnNameOfCorruptRecord=_UNEVEN, columnPruning="false", multiLine=multi_line)
-    df = reader.schema(schema).csv(files)
+    for i, name in enumerate(header):
+        positions.setdefault(normalize_name(name), i)
     cols = []
     for name, typ in column_types(ddl):
         if name not in positions:
-            raise SourceReadError(f"{source}: column {name!r} missing from header {list(header)} of {files[0]}")
+            raise SourceReadError(f"{named}: column {name!r} missing from header {list(header)}")
         cols.append(typed_field(null_token(F.col(f"__c{positions[name]}")), typ).alias(name))
-    line = F.col(_UNEVEN)
-    broken = (field_count(line) > len(header)) | (F.size(F.split(line, '"')) % 2 == 0)
-    return df.select(*cols, (line.isNotNull() & broken).alias(_EXTRA))
+    return raw.select(*cols)
 
 
-def extract_sources(
-    spark: SparkSession, base: str, names: Iterable[str] = SOURCE_NAMES, multi_line: bool = False
-) -> dict[str, DataFrame]:
-    """Open the source files under ``base`` in order, failing on the first missing one.
-
-    Returns ``{source: DataFrame}`` with the declared columns plus the
-    ``__extra`` flag; use :func:`without_flags` for the plain table.
-    """
-    out = {}
-    for name in names:
-        path = f"{base.rstrip('/')}/{SOURCE_FILES[name]}"
-        out[name] = read_csv_source(spark, path, SOURCE_SCHEMAS[name], name, multi_line)
-    return out
-
-
-def without_flags(df: DataFrame) -> DataFrame:
-    """The table without the over-long-row flag."""
-    return df.drop(_EXTRA)
-
-
-def read_csv_sources(spark: SparkSession, base: str, multi_line: bool = False) -> dict[str, DataFrame]:
-    """The plain tables of all source files under ``base``, once every file has passed its checks."""
-    opened = extract_sources(spark, base, multi_line=multi_line)
-    count_source_rows(opened)
-    return {name: without_flags(df) for name, df in opened.items()}
+def extract_sources(spark: SparkSession, base: str, names: Iterable[str] = SOURCE_NAMES) -> dict[str, DataFrame]:
+    """Open the source files under ``base`` in order, failing on the first missing or unparsable one."""
+    return {
+        name: read_csv_source(spark, f"{base.rstrip('/')}/{SOURCE_FILES[name]}", SOURCE_SCHEMAS[name], name)
+        for name in names
+    }
 
 
 def count_source_rows(sources: dict[str, DataFrame]) -> DataFrame:
-    """Rows read per source, in order; raises naming the first source with an over-long row.
-
-    Each source is counted in one pass that also checks the flag.
-    """
-    rows = []
-    for name, df in sources.items():
-        # Spark can't read the text of uneven lines without another column.
-        used = F.count(df.columns[0]).alias("used")
-        stats = df.agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col(_EXTRA)).alias("long"), used).first()
-        if stats["long"]:
-            raise SourceReadError(f"{name}: {stats['long']} line(s) hold more fields than the header or a line break inside quotes")
-        rows.append((name, int(stats["rows"])))
+    """Rows read per source, in order."""
     spark = next(iter(sources.values())).sparkSession
-    return spark.createDataFrame(rows, "source string, rows bigint")
+    return spark.createDataFrame([(name, df.count()) for name, df in sources.items()], "source string, rows bigint")

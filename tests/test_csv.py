@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 from starmart.schemas import SOURCE_FILES, SOURCE_NAMES, SOURCE_SCHEMAS
-from starmart.sources.csv_files import SourceReadError, count_source_rows, extract_sources, without_flags
+from starmart.sources.csv_files import SourceReadError, count_source_rows, extract_sources
 from starmart.sources.csv_lines import header_names, parse_csv_lines
 
 SALES = SOURCE_SCHEMAS["crm_sales_details"]
@@ -105,9 +105,9 @@ def test_extract_sources_reads_files_by_declared_schema(spark, tmp_path):
         "erp_loc_a101": 1,
         "erp_px_cat_g1v2": 1,
     }
-    cats = without_flags(opened["erp_px_cat_g1v2"]).collect()
+    cats = opened["erp_px_cat_g1v2"].collect()
     assert [tuple(r) for r in cats] == [("KI_TC", "Kitchen", "Tea", "Yes")]
-    names = sorted(r.cst_firstname for r in without_flags(opened["crm_cust_info"]).collect())
+    names = sorted(r.cst_firstname for r in opened["crm_cust_info"].collect())
     assert names == [" Bo ", "Ann"]
 
 
@@ -118,19 +118,19 @@ def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
     (tmp_path / "a b.csv").write_text("CID,CNTRY\nK-1,US\n")
     (tmp_path / "b.csv").write_text("cntry,extra,cid\nDE,x,K-2\n")
     (tmp_path / "c.csv").write_text("")
-    rows = without_flags(read_csv_source(spark, str(tmp_path), SOURCE_SCHEMAS["erp_loc_a101"], "locations"))
+    rows = read_csv_source(spark, str(tmp_path), SOURCE_SCHEMAS["erp_loc_a101"], "locations")
     assert sorted(map(tuple, rows.collect())) == [("K-1", "US"), ("K-2", "DE")]
 
 
-def test_quoted_line_breaks_are_kept_when_asked_for(spark, tmp_path):
+def test_quoted_line_breaks_are_kept(spark, tmp_path):
     from starmart.sources.csv_files import read_csv_source
 
     # Made-up rows: a full and a short one with a line break inside quotes.
     path = tmp_path / "categories.csv"
     path.write_text('ID,CAT,SUBCAT,MAINTENANCE\nK_A,"Tea\nware",B,Yes\nK_B,"C, \nD"\nK_C,A,B,No\n')
-    source = read_csv_source(spark, str(path), SOURCE_SCHEMAS["erp_px_cat_g1v2"], "categories", multi_line=True)
+    source = read_csv_source(spark, str(path), SOURCE_SCHEMAS["erp_px_cat_g1v2"], "categories")
     assert count_source_rows({"categories": source}).first().rows == 3
-    assert [tuple(r) for r in without_flags(source).orderBy("id").collect()] == [
+    assert [tuple(r) for r in source.orderBy("id").collect()] == [
         ("K_A", "Tea\nware", "B", "Yes"),
         ("K_B", "C, \nD", None, None),
         ("K_C", "A", "B", "No"),
@@ -156,7 +156,7 @@ def test_csv_file_with_crlf_quotes_tokens_and_short_rows(spark, tmp_path):
     )
     rows = {
         r.prd_id: r
-        for r in without_flags(read_csv_source(spark, str(path), SOURCE_SCHEMAS["crm_prd_info"], "crm_prd_info")).collect()
+        for r in read_csv_source(spark, str(path), SOURCE_SCHEMAS["crm_prd_info"], "crm_prd_info").collect()
     }
     assert sorted(rows) == [1, 2, 3]
     assert (rows[1].prd_nm, rows[1].prd_cost, rows[1].prd_line, rows[1].prd_end_dt) == (
@@ -186,13 +186,40 @@ def test_fields_keep_all_text_but_their_quotes(spark):
     assert got == cases
 
 
-@pytest.mark.parametrize("line", [b"AC_A,A,B,Yes,", b"AC_A,A,B,Yes,,x", b'AC_A,"A\nB",C,Yes', b'AC_A,A,B,"Yes\n"'])
+@pytest.mark.parametrize("line", [b"AC_A,A,B,Yes,", b"AC_A,A,B,Yes,,x", b'AC_A,"A\nB",C,Yes,', b'AC_A,A,B,"Yes'])
 def test_files_with_overlong_or_broken_lines_are_refused(spark, tmp_path, line):
     from starmart.sources.csv_files import read_csv_source
 
-    # Made-up files, each with one deliberately faulty line between good ones.
-    path = tmp_path / "categories.csv"
-    path.write_bytes(b"ID,CAT,SUBCAT,MAINTENANCE\nAC_B,A,B\n" + line + b"\nAC_C,A,B,No\n")
-    source = read_csv_source(spark, str(path), SOURCE_SCHEMAS["erp_px_cat_g1v2"], "categories")
-    with pytest.raises(SourceReadError, match="categories"):
-        count_source_rows({"categories": source})
+    # Made-up files, the second with one deliberately faulty line between good ones.
+    (tmp_path / "good.csv").write_bytes(b"ID,CAT,SUBCAT,MAINTENANCE\nAC_D,A,B\n")
+    (tmp_path / "faulty.csv").write_bytes(b"ID,CAT,SUBCAT,MAINTENANCE\nAC_B,A,B\n" + line + b"\nAC_C,A,B,No\n")
+    with pytest.raises(SourceReadError, match="categories: .*faulty.csv"):
+        read_csv_source(spark, str(tmp_path), SOURCE_SCHEMAS["erp_px_cat_g1v2"], "categories")
+
+
+@pytest.mark.parametrize("line", [b'AC_A,"A\nB",C,Yes', b'AC_A,A,B,"Yes\n"'])
+def test_records_with_a_line_break_in_quotes_count_once(spark, tmp_path, line):
+    from starmart.sources.csv_files import read_csv_source
+
+    # Made-up files, one with a line break inside quotes between plain rows.
+    (tmp_path / "plain.csv").write_bytes(b"ID,CAT,SUBCAT,MAINTENANCE\nAC_D,A,B\n")
+    (tmp_path / "broken.csv").write_bytes(b"ID,CAT,SUBCAT,MAINTENANCE\nAC_B,A,B\n" + line + b"\nAC_C,A,B,No\n")
+    rows = read_csv_source(spark, str(tmp_path), SOURCE_SCHEMAS["erp_px_cat_g1v2"], "categories")
+    assert {r.id for r in rows.collect()} == {"AC_A", "AC_B", "AC_C", "AC_D"} and rows.count() == 4
+
+
+def test_many_files_need_no_more_jobs_than_one(spark, tmp_path):
+    from starmart.sources.csv_files import read_csv_source
+
+    def jobs_for(files: int) -> int:
+        folder = tmp_path / str(files)
+        folder.mkdir()
+        for n in range(files):
+            (folder / f"{n}.csv").write_text(f"CID,CNTRY\nK-{n},US\n")
+        group = f"files-{files}"
+        spark.sparkContext.setJobGroup(group, group)
+        assert read_csv_source(spark, str(folder), SOURCE_SCHEMAS["erp_loc_a101"], "locations").count() == files
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs_for(30) <= jobs_for(1) + 1
