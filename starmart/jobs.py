@@ -8,6 +8,7 @@ read it once at the start.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from starmart import functions as fn
 from starmart.operators import current_versions, drop_null_keys, left_lookup, with_end_date
 from starmart.operators.checks import check_foreign_key, check_primary_key, conform_types
-from starmart.plans import quality, reports
+from starmart.plans import customer_reports, product_reports, quality, reports
 from starmart.plans.cleaning import (
     clean_categories,
     clean_customers,
@@ -510,6 +511,50 @@ def check_foreign_key_job(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+# --- customers and products over time ------------------------------------------------
+
+
+# First month that demand_forecast looks ahead to.
+FORECAST_FROM = dt.date(2024, 10, 1)
+
+
+def sales_by_product_line_quarter(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines, quantity and sales per product line and order quarter."""
+    star = _star(spark, source_dir).declared()
+    return product_reports.sales_by_product_line_quarter(star.fact_sales, star.dim_products)
+
+
+def product_margin_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales, cost and margin per product and order year, at the cost in force on the order date."""
+    sales = clean_sales(_source(spark, source_dir, "crm_sales_details"))
+    return product_reports.product_margin_by_year(sales, clean_products(_source(spark, source_dir, "crm_prd_info")))
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of products that share orders, how often, and how much more often than chance."""
+    star = _star(spark, source_dir).declared()
+    return product_reports.products_bought_together(star.fact_sales, star.dim_products)
+
+
+def customer_rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Buying customers scored 1 to 5 by how recently, how often and for how much they bought."""
+    star = _star(spark, source_dir).declared()
+    return customer_reports.customer_rfm_scores(reports.customer_order_summary(star.fact_sales, star.dim_customers))
+
+
+def customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers of each first-order month who order again, by months since then."""
+    star = _star(spark, source_dir).declared()
+    return customer_reports.customer_retention(star.fact_sales, star.dim_customers)
+
+
+def demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each product's expected monthly quantity for the three months from October 2024 on."""
+    sales = clean_sales(_source(spark, source_dir, "crm_sales_details"))
+    products = clean_products(_source(spark, source_dir, "crm_prd_info"))
+    return product_reports.demand_forecast(sales, products, FORECAST_FROM)
+
+
 # --- runs without writing -------------------------------------------------------------
 
 

@@ -77,12 +77,13 @@ def products_bought_together(fact: DataFrame, dim_products: DataFrame, order_blo
 
     Only pairs that occur are ever counted. Products of an order are paired by a
     join on the order. An order of more than ``order_block`` products is cut into
-    blocks of them, and every two blocks meet in a task of their own.
+    blocks of them, and every two blocks meet in a task of their own. Lines
+    without an order number belong to no order.
     """
     numbers = dim_products.groupBy("product_number").agg(F.min("product_key").alias("product"))
     keys = dim_products.select("product_key", "product_number").join(numbers, "product_number")
     keys = bounded_broadcast(keys.select("product_key", "product"))
-    baskets = fact.where("product_key is not null").join(keys, "product_key").select("order_number", "product").distinct()
+    baskets = fact.where("product_key is not null and order_number is not null").join(keys, "product_key").select("order_number", "product").distinct()
     baskets = materialize(baskets, "baskets")
 
     orders = baskets.agg(F.count_distinct("order_number")).first()[0]

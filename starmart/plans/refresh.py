@@ -21,7 +21,7 @@ from starmart.plans.cleaning import (
 )
 from starmart.plans.star import Star, build_star
 from starmart.schemas import SOURCE_NAMES, WAREHOUSE_ORDER
-from starmart.sinks.warehouse import create_star_schema, load_star_measured
+from starmart.sinks.warehouse import create_star_schema, load_star_measured, qualified
 from starmart.sources.csv_files import extract_sources
 from starmart.sources.tables import read_sources
 
@@ -122,6 +122,17 @@ def full_refresh(
     return spark.createDataFrame(counts, STAGE_COUNTS_SCHEMA)
 
 
+def loaded_sales(spark: SparkSession, database: str) -> DataFrame:
+    """Every line of the loaded fact with the main attributes of its customer and product."""
+    fact, customers, products = (spark.table(qualified(database, t)) for t in ("fact_sales", "dim_customers", "dim_products"))
+    joined = fact.join(customers, "customer_key", "left").join(products, "product_key", "left")
+    return joined.select(
+        "order_number", "order_date", "quantity", "price", "sales",
+        "customer_number", "country", "birthdate",
+        "product_number", "category", "cost",
+    )
+
+
 def preview_rows(tables: Mapping[str, DataFrame], n: int = 5) -> DataFrame:
     """The first ``n`` rows of each table in a fixed order, each row as JSON text.
 

@@ -64,6 +64,11 @@ def statements() -> dict[str, str]:
         "sales_by_country_month": rep.SALES_BY_COUNTRY_MONTH,
         "top_customers_by_sales": rep.TOP_CUSTOMERS_BY_SALES,
         "customer_order_summary": rep.CUSTOMER_ORDER_SUMMARY,
+        "sales_by_product_line_quarter": rep.SALES_BY_PRODUCT_LINE_QUARTER,
+        "product_margin_by_year": rep.PRODUCT_MARGIN_BY_YEAR,
+        "products_bought_together": rep.PRODUCTS_BOUGHT_TOGETHER,
+        "customer_rfm_scores": rep.CUSTOMER_RFM_SCORES,
+        "customer_retention": rep.CUSTOMER_RETENTION,
         "uncategorized_products": q.UNCATEGORIZED_PRODUCTS,
         "sales_repair_audit": q.SALES_REPAIR_AUDIT,
         "date_quality_profile": q.DATE_QUALITY_PROFILE,
