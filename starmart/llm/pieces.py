@@ -15,8 +15,9 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 # Marks a space in the vocabulary file.
 _SPACE = "▁"
@@ -139,36 +140,50 @@ class PieceCodec:
 def encode_documents(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", model: bytes | None = None
 ) -> DataFrame:
-    """Encode every text: the id, ``n_pieces`` and ``ids``. A missing text has no pieces."""
+    """Encode every text: the id, ``n_pieces``, ``ids`` and ``text_hash``. A missing text has no pieces.
+
+    ``text_hash`` is the 64-bit hash of the text, by which a decoded text can be checked.
+    """
     model = model or read_model()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = PieceCodec(model)
         for batch in batches:
-            found = [np.array(codec.encode(text.as_py() or ""), np.int32) for text in batch.column(1)]
+            found = [np.array(codec.encode(text.as_py() or ""), np.int32) for text in batch.column("body")]
             sizes = np.array([len(ids) for ids in found], np.int64)
             offsets = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)
             flat = np.concatenate([*found, np.empty(0, np.int32)])
             ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes), ids], ["id", "n_pieces", "ids"])
+            columns = [batch.column("id"), pa.array(sizes), ids, batch.column("text_hash")]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "n_pieces", "ids", "text_hash"])
 
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("body"))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("body"), _hash(F.col(text_col)).alias("text_hash"))
     id_type = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(encode, f"id {id_type}, n_pieces long, ids array<int>").withColumnRenamed("id", id_col)
+    encoded = texts.mapInArrow(encode, f"id {id_type}, n_pieces long, ids array<int>, text_hash long")
+    return encoded.withColumnRenamed("id", id_col)
 
 
-def decode_documents(
-    encoded: DataFrame, id_col: str = "doc_id", ids_col: str = "ids", model: bytes | None = None
-) -> DataFrame:
-    """Turn piece ids back into texts: the id and ``text``. Missing ids give the empty text."""
+def _hash(text: Column) -> Column:
+    return F.xxhash64(F.coalesce(text, F.lit("")))
+
+
+def decode_documents(encoded: DataFrame, ids_col: str = "ids", model: bytes | None = None) -> DataFrame:
+    """Add ``text``, decoded from the piece ids, to every row. Missing ids give the empty text.
+
+    A column called ``text`` is replaced.
+    """
     model = model or read_model()
+    rows = encoded.drop("text")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = PieceCodec(model)
         for batch in batches:
-            texts = [codec.decode(ids.as_py() or ()) for ids in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], ["id", "text"])
+            texts = [codec.decode(ids.as_py() or ()) for ids in batch.column(ids_col)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
+
+    return rows.mapInArrow(decode, StructType([*rows.schema.fields, StructField("text", StringType())]))
+
 
-    rows = encoded.select(F.col(id_col).alias("id"), F.col(ids_col).alias("ids"))
-    id_type = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(decode, f"id {id_type}, text string").withColumnRenamed("id", id_col)
+def decodes_exactly(decoded: DataFrame) -> Column:
+    """Whether the decoded ``text`` is the one that was encoded, by its hash."""
+    return _hash(decoded["text"]) == decoded["text_hash"]

@@ -16,7 +16,7 @@ from starmart.llm.lm_scoring import language_model_scores
 from starmart.llm.near_dedup import near_duplicates
 from starmart.llm.packing import pack_documents
 from starmart.llm.pairwise_quality import score_quality, train_quality_model
-from starmart.llm.pieces import encode_documents
+from starmart.llm.pieces import decode_documents, decodes_exactly, encode_documents
 from starmart.llm.sharding import rendezvous_shard, shard_records
 from starmart.llm.snapshots import render_conversations
 from starmart.llm.token_records import scan_token_records, write_token_records
@@ -83,8 +83,9 @@ def page_main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Vocabulary pieces of every document."""
-    return encode_documents(_table(spark, sf_dir, "documents"))
+    """Vocabulary pieces of every document, and whether they decode to its exact text."""
+    decoded = decode_documents(encode_documents(_table(spark, sf_dir, "documents")))
+    return decoded.select("doc_id", "n_pieces", "ids", decodes_exactly(decoded).alias("exact"))
 
 
 def training_conversations(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -62,9 +62,10 @@ def maximal_conversations(prefixes: DataFrame) -> DataFrame:
 def render_conversations(turns: DataFrame) -> DataFrame:
     """Render every conversation that no longer one begins with.
 
-    Returns ``conv_id``, ``part``, ``n_turns`` and ``text``: one row per
-    conversation, or one per ``PART_TURNS`` turns of a longer one, whose texts
-    continue each other. Missing roles become ``unknown``, missing texts are
+    Returns ``conv_id``, ``part``, ``n_turns`` (of the whole conversation) and
+    ``text``: one row per conversation, or one per ``PART_TURNS`` turns of a
+    longer one, whose texts continue each other, so that a conversation of any
+    length needs no more than that in one place. Missing roles become ``unknown``, missing texts are
     empty, and turns without a conversation id are dropped.
     """
     known = turns.filter("conv_id is not null")
@@ -74,12 +75,15 @@ def render_conversations(turns: DataFrame) -> DataFrame:
     parts = (
         kept.withColumn("part", F.floor(F.col("place") / PART_TURNS))
         .groupBy("conv_id", "part")
-        .agg(F.sort_array(F.collect_list(F.struct("place", segment.alias("segment")))).alias("segments"))
+        .agg(
+            F.max("n_turns").alias("n_turns"),
+            F.sort_array(F.collect_list(F.struct("place", segment.alias("segment")))).alias("segments"),
+        )
     )
     return parts.select(
         "conv_id",
         "part",
-        F.size("segments").alias("n_turns"),
+        F.col("n_turns").cast("int").alias("n_turns"),
         F.array_join(F.transform("segments", lambda s: s["segment"]), "").alias("text"),
     )
 

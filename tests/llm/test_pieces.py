@@ -7,8 +7,9 @@ import random
 
 import numpy as np
 import sentencepiece
+from pyspark.sql import functions as F
 
-from starmart.llm.pieces import PieceCodec, decode_documents, encode_documents, piece_scores, read_model
+from starmart.llm.pieces import PieceCodec, decode_documents, decodes_exactly, encode_documents, piece_scores, read_model
 from tests.llm.cases import documents, odd_texts
 
 ODD = ["", " ", "  a  b ", "▁x ▁", "é😀漢\n\t", "<s> </s> <0x41>", "\x00", "　", "a" * 3000]
@@ -20,7 +21,11 @@ def test_texts_survive_a_round_trip(spark):
     library = sentencepiece.SentencePieceProcessor(model_proto=read_model())
     for r in encoded.collect():
         assert r.n_pieces == len(r.ids) and library.decode(r.ids) == (texts[r.doc_id] or "")
-    assert {r.doc_id: r.text for r in decode_documents(encoded).collect()} == {n: t or "" for n, t in enumerate(texts)}
+    decoded = decode_documents(encoded)
+    found = decoded.withColumn("exact", decodes_exactly(decoded)).collect()
+    assert {r.doc_id: r.text for r in found} == {n: t or "" for n, t in enumerate(texts)} and all(r.exact for r in found)
+    other = decode_documents(encoded.withColumn("ids", F.slice("ids", 1, 3)))
+    assert not other.where("doc_id = 9").select(decodes_exactly(other)).first()[0]
     assert encode_documents(documents(spark, [])).count() == 0
 
 

@@ -30,6 +30,7 @@ def test_only_maximal_conversations_stay(spark, monkeypatch, part_turns):
     conversations |= {10: chat, 11: [*chat[:2], ("user", "else")], 12: chat[1:], 13: [("user", "hello")], 14: chat[1::-1]}
     found = render_conversations(table(spark, conversations)).orderBy("conv_id", "part").collect()
     assert {r.conv_id for r in found} == brute_force(conversations) == {4, 11, 12, 13, 14}
+    assert {r.conv_id: r.n_turns for r in found} == {n: len(conversations[n]) for n in (4, 11, 12, 13, 14)}
     text = "".join(r.text for r in found if r.conv_id == 4)
     assert text == "".join(f"<|im_start|>{role}\n{words}<|im_end|>\n" for role, words in chat)
 
