@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,6 +50,22 @@ def piece_scores(stored: np.ndarray) -> np.ndarray:
     return stored
 
 
+class _Remembered(dict):
+    """Results of a function of text, kept for short texts up to a number of them."""
+
+    def __init__(self, compute: Callable[[str], bytes]) -> None:
+        super().__init__()
+        self._compute = compute
+
+    def __missing__(self, text: str) -> bytes:
+        found = self._compute(text)
+        if len(text) < 100:
+            if len(self) >= _REMEMBERED:
+                self.clear()
+            self[text] = found
+        return found
+
+
 class PieceCodec:
     """Encoder and decoder for the pieces and scores of a vocabulary with byte pieces.
 
@@ -80,7 +97,7 @@ class PieceCodec:
                 self._automaton.add_word(plain, (len(plain), float(scores[piece]), piece))
         self._automaton.make_automaton()
         self._gap = float(scores.min()) - _BYTE_PENALTY
-        self._known: dict[str, list[int]] = {}
+        self._known = _Remembered(lambda unit: np.array(self._segment(unit), "<i4").tobytes())
 
     def _segment(self, text: str) -> list[int]:
         """Ids of the best segmentation; of equal ones, that with the longest last piece."""
@@ -114,27 +131,17 @@ class PieceCodec:
             at -= length
         return ids[::-1]
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         """Piece ids of ``text``; none for the empty text."""
         if not text:
-            return []
+            return np.empty(0, "<i4")
         if not self._cuts:
-            return self._segment(" " + text)
-        ids: list[int] = []
-        for unit in _UNIT.findall(" " + text):
-            found = self._known.get(unit)
-            if found is None:
-                if len(self._known) >= _REMEMBERED:
-                    self._known.clear()
-                found = self._segment(unit)
-                if len(unit) < 100:
-                    self._known[unit] = found
-            ids += found
-        return ids
+            return np.array(self._segment(" " + text), "<i4")
+        return np.frombuffer(b"".join(map(self._known.__getitem__, _UNIT.findall(" " + text))), "<i4")
 
     def decode(self, ids: Sequence[int]) -> str:
         """The text that ``ids`` stand for; broken byte sequences become replacement characters."""
-        return b"".join([self._bytes_of[i] for i in ids])[1:].decode("utf-8", "replace")
+        return b"".join(map(self._bytes_of.__getitem__, ids))[1:].decode("utf-8", "replace")
 
 
 def encode_documents(
@@ -149,7 +156,7 @@ def encode_documents(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = PieceCodec(model)
         for batch in batches:
-            found = [np.array(codec.encode(text.as_py() or ""), np.int32) for text in batch.column("body")]
+            found = [codec.encode(text.as_py() or "") for text in batch.column("body")]
             sizes = np.array([len(ids) for ids in found], np.int64)
             offsets = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)
             flat = np.concatenate([*found, np.empty(0, np.int32)])
@@ -178,7 +185,10 @@ def decode_documents(encoded: DataFrame, ids_col: str = "ids", model: bytes | No
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = PieceCodec(model)
         for batch in batches:
-            texts = [codec.decode(ids.as_py() or ()) for ids in batch.column(ids_col)]
+            ids = batch.column(ids_col)
+            ends = np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy()).tolist()
+            flat = ids.flatten().to_numpy().tolist()
+            texts = [codec.decode(flat[start:end]) for start, end in zip([0, *ends], ends)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
 
     return rows.mapInArrow(decode, StructType([*rows.schema.fields, StructField("text", StringType())]))

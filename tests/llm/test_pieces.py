@@ -20,7 +20,7 @@ def test_texts_survive_a_round_trip(spark):
     encoded = encode_documents(documents(spark, list(enumerate(texts))))
     library = sentencepiece.SentencePieceProcessor(model_proto=read_model())
     for r in encoded.collect():
-        assert r.n_pieces == len(r.ids) and library.decode(r.ids) == (texts[r.doc_id] or "")
+        assert r.n_pieces == len(r.ids) and library.decode(list(r.ids)) == (texts[r.doc_id] or "")
     decoded = decode_documents(encoded)
     found = decoded.withColumn("exact", decodes_exactly(decoded)).collect()
     assert {r.doc_id: r.text for r in found} == {n: t or "" for n, t in enumerate(texts)} and all(r.exact for r in found)
