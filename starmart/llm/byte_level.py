@@ -22,12 +22,13 @@ def _bytes_of_letters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + n): b for n, b in enumerate(others)}
 
 
-def byte_level_encoding(vocabulary: bytes):
+def byte_level_encoding(vocabulary: bytes, with_added: bool = True):
     """An encoder that gives the ids of the vocabulary file, added tokens such as an end mark included.
 
     It runs on tiktoken, which gives the same ids as the tokenizers library
     in about a quarter of the time. Encode with ``allowed_special="all"`` to
-    read added tokens inside texts as the file's tokenizer does.
+    read added tokens inside texts as the file's tokenizer does. Without
+    ``with_added`` there are none, and ids end where those of merged bytes do.
     """
     import tiktoken
 
@@ -39,4 +40,4 @@ def byte_level_encoding(vocabulary: bytes):
         for token, rank in content["model"]["vocab"].items()
         if token not in added
     }
-    return tiktoken.Encoding("byte_level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
+    return tiktoken.Encoding("byte_level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added if with_added else {})
