@@ -1,217 +1,203 @@
-"""A small causal self-attention model over subword ids, trained and run in numpy.
-
-The model predicts the class of the next id: frequent ids are classes of their
-own, the others share classes with ids that have the same neighbours, apart
-for those that begin a word and the rest.
-Inside a class, ids keep the shares they have in the training texts.
+"""A small causal self-attention model over classes of subword ids, trained and run in numpy.
+
+Frequent ids are classes of their own; rarer ones share a class with others
+spelled alike, and keep their share of it. The model reads classes in blocks.
+Each block attends to itself and to the block before it, so windows overlap
+by half: every class is scored once and sees at least one whole block of
+earlier ones, unless its text begins there. It predicts the next class in two
+steps, first a group of classes and then the class within it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 
-WIDTH = 24
-HIDDEN = 48
-CLASSES = 96
-# Classes shared by several ids, for word beginnings and for the rest each.
-SHARED = 16
-# Frequent ids that others are compared by, and how far from them they count.
-_NEIGHBOURS = 64
-_REACH = 8
-# Windows of ids; all but the first of a text overlap the one before by WINDOW - STEP.
-WINDOW = 32
-STEP = 28
-_BATCH = 128
+WIDTH = 32
+HIDDEN = 64
+GROUPS = 64
+MEMBERS = 64
+CLASSES = GROUPS * MEMBERS
+# Stands in windows where a text has no class.
+FILLER = CLASSES
+# Classes scored together; a window holds this many more before them.
+BLOCK = 16
+# Windows in one training step, windows read at once in scoring, and those whose next classes are scored at once.
+STEP_WINDOWS = 96
+_READ_WINDOWS = 32
+_SCORED_WINDOWS = 2048
+# Exponents are kept within this size, where 32-bit sums neither overflow nor vanish.
+_SAFE_EXPONENT = np.float32(40)
+_GAP = np.maximum(np.arange(BLOCK)[:, None] + BLOCK - np.arange(2 * BLOCK), 0)
+_EARLIER = np.tri(BLOCK, 2 * BLOCK, BLOCK, np.float32)
+
+Weights = dict[str, np.ndarray]
+
+
+def id_classes(counts: np.ndarray, spelling_rank: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Class of every id, and the log of its smoothed share of the class.
+
+    Each group holds frequent ids that are neighbours in order of spelling,
+    and one class for all rarer ids between them.
+    """
+    own = np.argsort(-counts, kind="stable")[: GROUPS * (MEMBERS - 1)]
+    own = own[np.argsort(spelling_rank[own])]
+    place = np.searchsorted(spelling_rank[own], spelling_rank)
+    classes = np.minimum(place // (MEMBERS - 1), GROUPS - 1) * MEMBERS + MEMBERS - 1
+    classes[own] = np.arange(len(own)) // (MEMBERS - 1) * MEMBERS + np.arange(len(own)) % (MEMBERS - 1)
+    weight = counts + 0.05
+    return classes, np.log(weight / np.bincount(classes, weight, CLASSES)[classes]).astype(np.float32)
 
 
-@dataclass
-class AttentionModel:
-    """Parameters, the class of every id, and its log share inside the class."""
+def windows(texts: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Cut sequences of classes into windows of two blocks, and the classes that follow those of the second.
 
-    weights: dict[str, np.ndarray]
-    classes: np.ndarray
-    shares: np.ndarray
+    Windows never reach into another text.
+    """
+    lengths = np.array([len(text) - 1 for text in texts], np.int64)
+    blocks = -(-lengths // BLOCK) + 1
+    classes = np.concatenate([np.zeros(0, np.int64), *texts])
+    text = np.repeat(np.arange(len(texts)), lengths)
+    place = np.arange(len(text)) + (BLOCK * (np.cumsum(blocks) - blocks + 1) - np.cumsum(lengths) + lengths)[text]
+    given, following = np.full((2, blocks.sum() * BLOCK), FILLER, np.int16)
+    given[place], following[place] = classes[np.arange(len(text)) + text], classes[np.arange(len(text)) + text + 1]
+    given, following = given.reshape(-1, BLOCK), following.reshape(-1, BLOCK)
+    second = np.flatnonzero(following[:, 0] != FILLER)
+    return np.hstack([given[second - 1], given[second]]), following[second]
 
-    def log_probabilities(self, ids: np.ndarray) -> np.ndarray:
-        """Natural log probability of each id after the first, given those before it.
-
-        Long sequences are read in overlapping windows; each id is scored
-        once, in the first window that holds it, so all but the first window
-        give it at least WINDOW - STEP ids of context.
-        """
-        w = self.weights
-        scores = np.zeros(len(ids) - 1, np.float32)
-        starts = np.arange(0, max(1, len(ids) - 1 - (WINDOW - STEP)), STEP)
-        for first in range(0, len(starts), _BATCH):
-            begin = starts[first : first + _BATCH]
-            places = begin[:, None] + np.arange(WINDOW + 1)
-            known = np.minimum(places, len(ids) - 1)
-            fresh = (places[:, 1:] < len(ids)) & ((np.arange(WINDOW) >= WINDOW - STEP) | (begin[:, None] == 0))
-            seen = self._attended(ids[known[:, :-1]])[fresh]
-            at = places[:, 1:][fresh]
-            hidden = seen @ w["up"]
-            hidden += w["up_bias"]
-            np.maximum(hidden, 0, out=hidden)
-            seen += hidden @ w["down"]
-            logits = seen @ w["out"]
-            logits += w["out_bias"]
-            chosen = logits[np.arange(len(at)), self.classes[ids[at]]]
-            scores[at - 1] = chosen - _log_sum_exp(logits)
-        return scores + self.shares[ids[1:]]
-
-    @cached_property
-    def _projected(self) -> tuple[np.ndarray, np.ndarray]:
-        """Every id's and every place's embedding, query, key and value side by side."""
-        w = self.weights
-        maps = np.hstack([np.eye(WIDTH, dtype=np.float32), w["query"] * np.float32(WIDTH**-0.5), w["key"], w["value"]])
-        return w["embed"] @ maps, w["place"] @ maps
-
-    def _attended(self, tokens: np.ndarray) -> np.ndarray:
-        """Embeddings of a batch of windows with what each place attends to, as ``forward`` has them."""
-        of_id, of_place = self._projected
-        x, q, k, v = np.split(of_id[tokens] + of_place, 4, axis=-1)
-        scores = q @ k.transpose(0, 2, 1)
-        if max(scores.max(), -scores.min()) > _SAFE_EXPONENT:
-            scores += _MASK
-            scores -= scores.max(axis=-1, keepdims=True)
-        np.exp(scores, out=scores)
-        scores *= _SEEN
-        return x + (scores @ v) / (scores @ _ONES)
-
-
-def forward(w: dict[str, np.ndarray], tokens: np.ndarray) -> tuple[np.ndarray, tuple]:
-    """Class logits at every place of a batch of windows, and what training needs again."""
-    size = tokens.shape[1]
-    x = w["embed"][tokens] + w["place"][:size]
-    q, k, v = x @ w["query"], x @ w["key"], x @ w["value"]
-    scores = q @ k.transpose(0, 2, 1)
-    scores *= np.float32(WIDTH**-0.5)
-    scores += _MASK[:size, :size]
-    scores -= scores.max(axis=-1, keepdims=True)
-    np.exp(scores, out=scores)
-    scores /= scores.sum(axis=-1, keepdims=True)
-    mixed = scores @ v
-    y = x + mixed
-    hidden = np.maximum(y @ w["up"] + w["up_bias"], 0)
-    z = y + hidden @ w["down"]
-    return z @ w["out"] + w["out_bias"], (x, q, k, v, scores, y, hidden, z)
-
-
-_MASK = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
-_SEEN = np.tril(np.ones((WINDOW, WINDOW), np.float32))
-_ONES = np.ones((WINDOW, 1), np.float32)
-# Sums of exponentials of numbers up to this size neither overflow nor vanish in 32 bits.
-_SAFE_EXPONENT = 80.0
-# Bias of classes that no id belongs to.
-_NEVER = np.float32(-50)
-
-
-def _log_sum_exp(logits: np.ndarray) -> np.ndarray:
-    """Logarithm of the summed exponentials of each row; overwrites ``logits``."""
-    shift = 0.0
-    if len(logits) and max(logits.max(), -logits.min()) > _SAFE_EXPONENT:
-        shift = logits.max(axis=-1)
-        logits -= shift[:, None]
-    np.exp(logits, out=logits)
-    return np.log(logits @ np.ones(logits.shape[1], np.float32)) + shift
-
-
-def backward(w: dict[str, np.ndarray], tokens: np.ndarray, saved: tuple, slope: np.ndarray) -> dict[str, np.ndarray]:
-    """Gradients of all parameters from that of the logits."""
-    x, q, k, v, shares, y, hidden, z = saved
+
+def initial_weights(seed: int = 3) -> Weights:
+    """Random weights, the same for every run."""
+    draw = np.random.default_rng(seed)
+    shapes = {"embed": (CLASSES + 1, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH), "value": (WIDTH, WIDTH),
+              "up": (WIDTH, HIDDEN), "down": (HIDDEN, WIDTH), "group": (WIDTH, GROUPS), "member": (GROUPS, WIDTH, MEMBERS)}
+    w = {name: (draw.standard_normal(shape) * (0.3 if name == "embed" else shape[-2] ** -0.5 * 0.5)).astype(np.float32)
+         for name, shape in shapes.items()}
+    biases = {"gap": 2 * BLOCK, "up_bias": HIDDEN, "group_bias": GROUPS, "member_bias": (GROUPS, MEMBERS)}
+    return w | {name: np.zeros(shape, np.float32) for name, shape in biases.items()}
+
+
+def read_windows(w: Weights, tokens: np.ndarray) -> tuple[np.ndarray, tuple]:
+    """What the model knows at each place of the second blocks, and what training needs again."""
+    x = w["embed"][tokens]
+    own = x[:, BLOCK:]
+    q, k, v = own @ w["query"], x @ w["key"], x @ w["value"]
+    shares = q @ k.transpose(0, 2, 1)
+    shares += w["gap"][_GAP]
+    np.clip(shares, -_SAFE_EXPONENT, _SAFE_EXPONENT, out=shares)
+    np.exp(shares, out=shares)
+    shares *= _EARLIER
+    shares *= (tokens != FILLER)[:, None]
+    shares /= (shares @ np.ones(2 * BLOCK, shares.dtype) + np.float32(1e-30))[..., None]
+    y = own + shares @ v
+    hidden = y @ w["up"]
+    hidden += w["up_bias"]
+    np.maximum(hidden, 0, out=hidden)
+    return y + hidden @ w["down"], (x, q, k, v, shares, y, hidden)
+
+
+def windows_gradient(w: Weights, tokens: np.ndarray, saved: tuple, dz: np.ndarray) -> Weights:
+    """Gradients of the weights that ``read_windows`` uses from that of its result."""
+    x, q, k, v, shares, y, hidden = saved
     flat = lambda a: a.reshape(-1, a.shape[-1])
-    g = {"out": flat(z).T @ flat(slope), "out_bias": flat(slope).sum(axis=0)}
-    dz = slope @ w["out"].T
-    g["down"] = flat(hidden).T @ flat(dz)
     dh = (dz @ w["down"].T) * (hidden > 0)
-    g["up"], g["up_bias"] = flat(y).T @ flat(dh), flat(dh).sum(axis=0)
+    g = {"down": flat(hidden).T @ flat(dz), "up": flat(y).T @ flat(dh), "up_bias": flat(dh).sum(axis=0)}
     dy = dz + dh @ w["up"].T
     dshares = dy @ v.transpose(0, 2, 1)
     dv = shares.transpose(0, 2, 1) @ dy
-    dscores = shares * (dshares - (dshares * shares).sum(axis=-1, keepdims=True)) * np.float32(WIDTH**-0.5)
+    dscores = shares * (dshares - (dshares * shares).sum(axis=-1, keepdims=True))
+    g["gap"] = np.bincount(_GAP.ravel(), dscores.sum(axis=0).ravel(), 2 * BLOCK).astype(dscores.dtype)
     dq, dk = dscores @ k, dscores.transpose(0, 2, 1) @ q
-    dx = dy + dq @ w["query"].T + dk @ w["key"].T + dv @ w["value"].T
-    for name, part in (("query", dq), ("key", dk), ("value", dv)):
-        g[name] = flat(x).T @ flat(part)
-    g["place"] = dx.sum(axis=0)
+    dx = dk @ w["key"].T + dv @ w["value"].T
+    dx[:, BLOCK:] += dy + dq @ w["query"].T
+    g["query"], g["key"], g["value"] = flat(x[:, BLOCK:]).T @ flat(dq), flat(x).T @ flat(dk), flat(x).T @ flat(dv)
     order = np.argsort(tokens.ravel(), kind="stable")
     used, first = np.unique(tokens.ravel()[order], return_index=True)
-    g["embed"] = (used, np.add.reduceat(flat(dx)[order], first))
+    g["embed"] = np.zeros_like(w["embed"])
+    g["embed"][used] = np.add.reduceat(flat(dx)[order], first)
     return g
 
 
-def neighbour_shares(stream: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """For every id, how often the most frequent ids stand near it, as a vector of length 1."""
-    known = np.full(len(counts), -1)
-    known[np.argsort(-counts, kind="stable")[:_NEIGHBOURS]] = np.arange(_NEIGHBOURS)
-    near = np.zeros(len(counts) * _NEIGHBOURS)
-    for gap in range(1, _REACH + 1):
-        for one, other in ((stream[:-gap], stream[gap:]), (stream[gap:], stream[:-gap])):
-            seen = known[other] >= 0
-            near += np.bincount(one[seen] * _NEIGHBOURS + known[other[seen]], minlength=len(near))
-    near = np.sqrt(near.reshape(len(counts), _NEIGHBOURS))
-    return near / np.maximum(np.linalg.norm(near, axis=1, keepdims=True), 1e-9)
-
-
-def _grouped(vectors: np.ndarray, weight: np.ndarray, groups: int) -> np.ndarray:
-    """Put vectors of length 1 into groups of similar direction; the first ones start the groups."""
-    centres = vectors[np.linspace(0, min(len(vectors), 20 * groups) - 1, groups).astype(int)]
-    for _ in range(15):
-        group = (vectors @ centres.T).argmax(axis=1)
-        sums = np.stack([np.bincount(group, weight * column, groups) for column in vectors.T], axis=1)
-        centres = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
-    return group
-
-
-def id_classes(stream: np.ndarray, begins_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Class of every id, and the log of its smoothed share of the class."""
-    counts = np.bincount(stream, minlength=len(begins_word)).astype(float)
-    single = CLASSES - 2 * SHARED
-    order = np.argsort(-counts, kind="stable")
-    classes = np.empty(len(counts), np.int64)
-    classes[order[:single]] = np.arange(single)
-    weight = counts + 0.05
-    near = neighbour_shares(stream, counts)
-    for kind, begins in enumerate((True, False)):
-        rest = order[single:][begins_word[order[single:]] == begins]
-        classes[rest] = single + kind * SHARED + _grouped(near[rest], weight[rest], SHARED)
-    totals = np.bincount(classes, weight, CLASSES)
-    return classes, np.log(weight / totals[classes]).astype(np.float32)
-
-
-def train(
-    texts: Sequence[np.ndarray], begins_word: np.ndarray, steps: int = 3000, batch: int = 48, seed: int = 3
-) -> AttentionModel:
-    """Fit a model to sequences of ids with Adam; the same result for the same texts in any order."""
-    draw = np.random.default_rng(seed)
-    vocabulary = len(begins_word)
-    stream = np.concatenate([np.zeros(0, np.int64), *sorted(texts, key=lambda t: (len(t), t.tobytes()))]).astype(np.int64)
-    classes, shares = id_classes(stream, begins_word)
-    shapes = {"embed": (vocabulary, WIDTH), "place": (WINDOW, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH),
-              "value": (WIDTH, WIDTH), "up": (WIDTH, HIDDEN), "down": (HIDDEN, WIDTH), "out": (WIDTH, CLASSES)}
-    w = {name: (draw.standard_normal(shape) * (0.3 if name == "embed" else shape[0] ** -0.5 * 0.5)).astype(np.float32)
-         for name, shape in shapes.items()}
-    w |= {"up_bias": np.zeros(HIDDEN, np.float32), "out_bias": np.zeros(CLASSES, np.float32)}
+def class_scores(w: Weights, z: np.ndarray, classes: np.ndarray, gradients: Weights | None = None) -> np.ndarray:
+    """Natural log probability of a class after each row of ``z``.
+
+    With ``gradients``, those of the summed negative scores are added there,
+    that of ``z`` under its name.
+    """
+    group, member = np.divmod(classes.astype(np.int64), MEMBERS)
+    scores = np.zeros(len(z), z.dtype)
+    order = np.argsort(group, kind="stable")
+    edges = np.searchsorted(group[order], np.arange(GROUPS + 1))
+    choices = [("group", slice(None), slice(None), group)]
+    choices += [("member", g, rows, member[rows]) for g in range(GROUPS) if len(rows := order[edges[g] : edges[g + 1]])]
+    for name, part, rows, at in choices:
+        out, known = w[name][part], z[rows]
+        chances = known @ out
+        chances += w[name + "_bias"][part]
+        np.clip(chances, -_SAFE_EXPONENT, _SAFE_EXPONENT, out=chances)
+        chosen = np.arange(len(at)), at
+        picked = chances[chosen]
+        np.exp(chances, out=chances)
+        total = chances @ np.ones(chances.shape[1], z.dtype)
+        scores[rows] += picked - np.log(total)
+        if gradients is not None:
+            chances /= total[:, None]
+            chances[chosen] -= 1
+            gradients[name][part] += known.T @ chances
+            gradients[name + "_bias"][part] += chances.sum(axis=0)
+            gradients["z"][rows] += chances @ out.T
+    return scores
+
+
+def loss_gradient(w: Weights, tokens: np.ndarray, following: np.ndarray) -> Weights:
+    """Gradients of the mean negative score of the classes that follow."""
+    z, saved = read_windows(w, tokens)
+    filled = following != FILLER
+    gradients = {name: np.zeros_like(w[name]) for name in ("group", "group_bias", "member", "member_bias")}
+    gradients["z"] = np.zeros_like(z[filled])
+    class_scores(w, z[filled], following[filled], gradients)
+    dz = np.zeros_like(z)
+    dz[filled] = gradients.pop("z")
+    gradients |= windows_gradient(w, tokens, saved, dz)
+    return {name: gradient / filled.sum().astype(z.dtype) for name, gradient in gradients.items()}
+
+
+def fit(w: Weights, tokens: np.ndarray, following: np.ndarray, rates: np.ndarray, seed: int) -> Weights:
+    """Improve a copy of ``w`` on windows with Adam, one step per learning rate."""
+    w = {name: value.copy() for name, value in w.items()}
     mean = {name: np.zeros_like(value) for name, value in w.items()}
     square = {name: np.zeros_like(value) for name, value in w.items()}
-    for step in range(steps if len(stream) > WINDOW + 1 else 0):
-        begin = draw.integers(0, len(stream) - WINDOW, batch)
-        tokens = stream[begin[:, None] + np.arange(WINDOW + 1)]
-        logits, saved = forward(w, tokens[:, :-1])
-        slope = np.exp(logits - logits.max(axis=-1, keepdims=True))
-        slope /= slope.sum(axis=-1, keepdims=True)
-        target = classes[tokens[:, 1:]][..., None]
-        np.put_along_axis(slope, target, np.take_along_axis(slope, target, -1) - 1, -1)
-        gradients = backward(w, tokens[:, :-1], saved, slope / np.float32(slope.shape[0] * WINDOW))
-        rate = np.float32(0.01 * min(1.0, (step + 1) / 50) * (1 - 0.9 * step / steps))
-        for name, gradient in gradients.items():
-            rows, gradient = gradient if name == "embed" else (slice(None), gradient)
-            mean[name][rows] = 0.9 * mean[name][rows] + 0.1 * gradient
-            square[name][rows] = 0.98 * square[name][rows] + 0.02 * gradient**2
-            w[name][rows] -= rate * mean[name][rows] / (np.sqrt(square[name][rows]) + np.float32(1e-6))
-    w["out_bias"][np.bincount(classes, minlength=CLASSES) == 0] = _NEVER
-    return AttentionModel(w, classes, shares)
+    draw = np.random.default_rng(seed)
+    order = np.empty(0, np.int64)
+    for rate in rates.astype(np.float32) if len(tokens) else ():
+        while len(order) < STEP_WINDOWS:
+            order = np.concatenate([order, draw.permutation(len(tokens))])
+        chosen, order = order[:STEP_WINDOWS], order[STEP_WINDOWS:]
+        for name, gradient in loss_gradient(w, tokens[chosen], following[chosen]).items():
+            mean[name] += np.float32(0.1) * (gradient - mean[name])
+            square[name] += np.float32(0.02) * (gradient * gradient - square[name])
+            w[name] -= rate * mean[name] / (np.sqrt(square[name]) + np.float32(1e-6))
+    return w
+
+
+@dataclass
+class AttentionModel:
+    """Weights, the class of every id, and its log share of the class."""
+
+    weights: Weights
+    classes: np.ndarray
+    shares: np.ndarray
+
+    def log_probabilities(self, texts: Sequence[np.ndarray]) -> np.ndarray:
+        """Natural log probability of each id but the first of every text, given those before it, in one row."""
+        tokens, following = windows([self.classes[text] for text in texts])
+        scores = [np.zeros(0, np.float32)]
+        for first in range(0, len(tokens), _SCORED_WINDOWS):
+            part = tokens[first : first + _SCORED_WINDOWS]
+            known = [read_windows(self.weights, part[n : n + _READ_WINDOWS])[0] for n in range(0, len(part), _READ_WINDOWS)]
+            after = following[first : first + _SCORED_WINDOWS]
+            filled = after != FILLER
+            scores.append(class_scores(self.weights, np.concatenate(known)[filled], after[filled]))
+        return np.concatenate(scores) + np.concatenate([np.zeros(0, np.float32), *[self.shares[text[1:]] for text in texts]])

@@ -49,32 +49,88 @@ def test_repeated_rows_missing_ids_and_empty_table(spark):
     assert language_model_scores(documents(spark, []), F.lit(True)).count() == 0
 
 
-def test_each_id_is_scored_once_with_only_earlier_ones_seen():
-    begins = np.arange(300) % 2 == 0
+def test_joined_words_score_like_frequent_ones(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "COUNTED_SHARES", (0.5,))
+    monkeypatch.setattr(lm_scoring, "PRIOR_WORDS", (100.0,))
+    docs = documents(spark, [(n, " ".join(words(60, n, 80))) for n in range(30)] + [(99, "w1 " + "unseen" * 500)])
+    found = []
+    for frequent in (3, 200_000):
+        monkeypatch.setattr(lm_scoring, "FREQUENT_WORDS", frequent)
+        scored = language_model_scores(docs, F.col("doc_id") % 3 != 0)
+        found.append([r.score for r in scored.orderBy("doc_id").collect()])
+    assert np.allclose(*found, rtol=1e-6) and np.isfinite(found).all()
+
+
+def test_chances_of_different_texts_never_sum_above_one(spark):
+    known = [(n, f"w{n % 7}") for n in range(70)]
+    unseen = [(100 + n, f"x{n}") for n in range(5000)]
+    scored = language_model_scores(documents(spark, known + unseen), F.col("doc_id") < 100)
+    chances = {r.doc_id: 10**r.score for r in scored.collect()}
+    assert 0.05 < sum(chances[n] for n in range(7)) + sum(chances[n] for n, _ in unseen) <= 1
+
+
+def small_model() -> attention.AttentionModel:
+    """A model of 300 ids after a few steps on random texts."""
     draw = np.random.default_rng(1)
-    model = attention.train([draw.integers(0, 300, 500)], begins, steps=5)
+    counts = np.bincount(draw.integers(0, 300, 5000), minlength=300)
+    classes, shares = attention.id_classes(counts, draw.permutation(300))
+    given, following = attention.windows([classes[draw.integers(0, 300, 500)]])
+    return attention.AttentionModel(
+        attention.fit(attention.initial_weights(), given, following, np.full(5, 0.01), 1), classes, shares
+    )
+
+
+def test_windows_hold_every_place_once_and_stay_inside_their_text():
+    texts = [np.arange(start, start + size) for start, size in ((0, 2), (100, 17), (200, 18), (300, 60), (400, 1))]
+    given, following = attention.windows(texts)
+    half = attention.BLOCK
+    filled = following != attention.FILLER
+    assert following[filled].tolist() == [n for text in texts for n in text[1:]]
+    assert (given[:, half:][filled] == following[filled] - 1).all()
+    for before, after in zip(given, following):
+        earlier = before[:half]
+        first = after[0] - 1
+        assert (earlier == attention.FILLER).all() if first % 100 == 0 else earlier.tolist() == [*range(first - half, first)]
+
+
+def test_each_id_is_scored_once_with_only_earlier_ones_seen():
+    model = small_model()
+    draw = np.random.default_rng(3)
     ids = draw.integers(0, 300, 200)
-    scores = model.log_probabilities(ids)
+    scores = model.log_probabilities([ids])
     changed = ids.copy()
     changed[150:] = 7
     assert len(scores) == 199 and (scores < 0).all()
-    assert np.allclose(model.log_probabilities(changed)[:149], scores[:149], atol=1e-4)
-    everything = [model.log_probabilities(np.array([*ids[:20], n]))[-1] for n in range(300)]
-    assert math.isclose(np.exp(everything).sum(), 1, rel_tol=1e-3)
+    assert np.allclose(model.log_probabilities([changed])[:149], scores[:149], atol=1e-4)
+    assert np.allclose(model.log_probabilities([changed, ids])[199:], scores, atol=1e-4)
+
+
+def test_chances_of_the_next_id_sum_to_the_share_of_classes_in_use():
+    counts = np.arange(attention.CLASSES * 2)
+    classes, shares = attention.id_classes(counts, np.random.default_rng(4).permutation(len(counts)))
+    assert len(np.unique(classes)) == attention.CLASSES
+    model = attention.AttentionModel(attention.initial_weights(), classes, shares)
+    after = model.log_probabilities([np.array([5, 9, n]) for n in counts])[1::2]
+    assert math.isclose(np.exp(after.astype(float)).sum(), 1, rel_tol=1e-3)
 
 
 def test_gradients_equal_differences():
     draw = np.random.default_rng(2)
-    model = attention.train([draw.integers(0, 300, 500)], np.arange(300) % 2 == 0, steps=3)
-    weights = {name: value.astype(float) for name, value in model.weights.items()}
-    ids, pull = draw.integers(0, 300, (2, 9)), draw.standard_normal((2, 9, attention.CLASSES))
-    _, saved = attention.forward(weights, ids)
-    gradients = attention.backward(weights, ids, saved, pull)
-    for name in ("query", "key", "value", "up", "down", "out", "up_bias"):
-        place = (0,) * weights[name].ndim
+    weights = {name: value.astype(float) for name, value in small_model().weights.items()}
+    given, following = attention.windows([draw.integers(0, attention.CLASSES, size) for size in (9, 40)])
+
+    def loss() -> float:
+        known, _ = attention.read_windows(weights, given)
+        filled = following != attention.FILLER
+        return -attention.class_scores(weights, known[filled], following[filled]).mean()
+
+    gradients = attention.loss_gradient(weights, given, following)
+    assert gradients.keys() == weights.keys()
+    for name, gradient in gradients.items():
+        place = np.unravel_index(np.abs(gradient).argmax(), gradient.shape)
         sides = []
         for step in (1e-5, -1e-5):
             weights[name][place] += step
-            sides.append((attention.forward(weights, ids)[0] * pull).sum())
+            sides.append(loss())
             weights[name][place] -= step
-        assert math.isclose(gradients[name][place], (sides[0] - sides[1]) / 2e-5, rel_tol=1e-3, abs_tol=1e-6)
+        assert math.isclose(gradient[place], (sides[0] - sides[1]) / 2e-5, rel_tol=1e-3, abs_tol=1e-7)
