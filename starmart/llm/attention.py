@@ -126,28 +126,33 @@ def class_scores(w: Weights, z: np.ndarray, classes: np.ndarray, gradients: Weig
     With ``gradients``, those of the summed negative scores are added there,
     that of ``z`` under its name.
     """
-    group, member = np.divmod(classes.astype(np.int64), MEMBERS)
-    scores = np.zeros(len(z), z.dtype)
-    order = np.argsort(group, kind="stable")
-    edges = np.searchsorted(group[order], np.arange(GROUPS + 1))
+    order = np.argsort(classes, kind="stable")
+    z = z[order]
+    group, member = np.divmod(classes[order].astype(np.int64), MEMBERS)
+    edges = np.searchsorted(group, np.arange(GROUPS + 1))
+    sorted_scores, dz = np.zeros(len(z), z.dtype), np.zeros_like(z)
     choices = [("group", slice(None), slice(None), group)]
-    choices += [("member", g, rows, member[rows]) for g in range(GROUPS) if len(rows := order[edges[g] : edges[g + 1]])]
+    choices += [("member", g, slice(a, b), member[a:b]) for g, (a, b) in enumerate(zip(edges, edges[1:])) if a < b]
     for name, part, rows, at in choices:
-        out, known = w[name][part], z[rows]
-        chances = known @ out
+        out = w[name][part]
+        chances = z[rows] @ out
         chances += w[name + "_bias"][part]
         np.clip(chances, -_SAFE_EXPONENT, _SAFE_EXPONENT, out=chances)
         chosen = np.arange(len(at)), at
         picked = chances[chosen]
         np.exp(chances, out=chances)
         total = chances @ np.ones(chances.shape[1], z.dtype)
-        scores[rows] += picked - np.log(total)
+        sorted_scores[rows] += picked - np.log(total)
         if gradients is not None:
             chances /= total[:, None]
             chances[chosen] -= 1
-            gradients[name][part] += known.T @ chances
+            gradients[name][part] += z[rows].T @ chances
             gradients[name + "_bias"][part] += chances.sum(axis=0)
-            gradients["z"][rows] += chances @ out.T
+            dz[rows] += chances @ out.T
+    if gradients is not None:
+        gradients["z"][order] += dz
+    scores = np.empty_like(sorted_scores)
+    scores[order] = sorted_scores
     return scores
 
 
