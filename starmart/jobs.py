@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from starmart import functions as fn
 from starmart.operators import current_versions, drop_null_keys, left_lookup, with_end_date
 from starmart.operators.checks import check_foreign_key, check_primary_key, conform_types
-from starmart.plans import customer_reports, product_reports, quality, reports
+from starmart.plans import customer_matching, customer_reports, predictions, product_reports, quality, reports
 from starmart.plans.cleaning import (
     clean_categories,
     clean_customers,
@@ -31,6 +31,7 @@ from starmart.plans.refresh import preview_rows, stage_row_counts, star_tables
 from starmart.plans.star import (
     Star,
     build_star,
+    customer_rows,
     customers_with_demographics,
     declare,
     dim_customers_wide,
@@ -555,6 +556,35 @@ def demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return product_reports.demand_forecast(sales, products, FORECAST_FROM)
 
 
+# First day that the predictions on customers know nothing about.
+PREDICTED_FROM = dt.date(2024, 10, 1)
+
+
+def _customer_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dated sales lines of known customers: customer id, product number and order date."""
+    known = drop_null_keys(_source(spark, source_dir, "crm_cust_info"), "cst_id").select(F.col("cst_id").alias("customer_id"))
+    lines = clean_sales(_source(spark, source_dir, "crm_sales_details")).where("order_date is not null")
+    lines = lines.select(F.col("sls_cust_id").alias("customer_id"), F.col("sls_prd_key").alias("product_number"), "order_date")
+    return lines.join(known.distinct(), "customer_id", "left_semi")
+
+
+def reorder_probability(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely each customer is to order within three months from October 2024 on."""
+    return predictions.reorder_probability(_customer_lines(spark, source_dir), PREDICTED_FROM)
+
+
+def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ten products for each customer that they had not bought before October 2024."""
+    products = clean_products(_source(spark, source_dir, "crm_prd_info"))
+    return predictions.product_recommendations(_customer_lines(spark, source_dir), products, PREDICTED_FROM)
+
+
+def customers_registered_twice(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of customer ids that probably belong to one person, as of the start of 2025."""
+    sources = read_sources(spark, source_dir, ["crm_cust_info", "erp_cust_az12", "erp_loc_a101"])
+    return customer_matching.customers_registered_twice(customer_rows(sources, "2025-01-01 00:00:00"))
+
+
 # --- runs without writing -------------------------------------------------------------
 
 
