@@ -79,7 +79,9 @@ def _favourite_category(bought: DataFrame) -> DataFrame:
     return per_category.groupBy("customer_id").agg(F.max_by("category", F.struct("products", "category")).alias("favourite"))
 
 
-def product_recommendations(lines: DataFrame, products: DataFrame, cutoff: dt.date, offers: int = 10) -> DataFrame:
+def product_recommendations(
+    lines: DataFrame, products: DataFrame, cutoff: dt.date, offers: int = 10, popularity_weight: int = POPULARITY_WEIGHT
+) -> DataFrame:
     """Recommend to each customer ``offers`` products they have not bought before ``cutoff``.
 
     ``lines`` has ``customer_id``, ``product_number`` and ``order_date``;
@@ -109,7 +111,7 @@ def product_recommendations(lines: DataFrame, products: DataFrame, cutoff: dt.da
     purchases = bought.count()
     share = F.col("buyers") / F.lit(float(max(purchases, 1)))
     ranked = popular.select("product_number", share.alias("share"), F.explode(kinds).alias("favourite"))
-    score = F.coalesce("bought_next", F.lit(0)) + POPULARITY_WEIGHT * F.col("share")
+    score = F.coalesce("bought_next", F.lit(0)) + popularity_weight * F.col("share")
     place = F.row_number().over(Window.partitionBy("favourite").orderBy(F.desc("score"), "product_number"))
     ranked = ranked.join(next_bought, ["favourite", "product_number"], "left").withColumn("score", score)
     ranked = materialize(ranked.select("favourite", "product_number", place.alias("place")), "ranked-products")
