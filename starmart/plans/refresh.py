@@ -19,6 +19,7 @@ from starmart.plans.cleaning import (
     clean_products,
     clean_sales,
 )
+from starmart.plans.deliveries import keep_delivery
 from starmart.plans.star import Star, build_star
 from starmart.schemas import SOURCE_NAMES, WAREHOUSE_ORDER
 from starmart.sinks.warehouse import create_star_schema, load_star_measured, qualified
@@ -90,6 +91,7 @@ def full_refresh(
     as_of: dt.datetime | str | None = None,
     fmt: str = "parquet",
     on_table_loaded: Callable[[str], None] | None = None,
+    delivery: str | None = None,
 ) -> DataFrame:
     """Read the six sources, build the star, validate it and replace the three tables.
 
@@ -100,7 +102,8 @@ def full_refresh(
     rows after every check, and a violation raises leaving them as they were. Because surrogate keys are
     a pure function of the input and every table is replaced, never
     appended, running the refresh again after an interruption leaves exactly
-    the tables of one uninterrupted run. Returns the 18 stage counts.
+    the tables of one uninterrupted run. With a ``delivery`` name, what later deliveries need
+    is kept as well (see :mod:`starmart.plans.deliveries`). Returns the 18 stage counts.
     """
     as_of = as_of or run_start(spark)
     # Writing is heavy enough per row to be worth spreading a sales extract held in few blocks.
@@ -113,6 +116,8 @@ def full_refresh(
     wide = {"dim_customers": star.dim_customers, "dim_products": star.dim_products, "fact_sales": star.fact_sales}
     create_star_schema(spark, database)
     loaded, staged = load_star_measured(spark, database, wide, on_table_loaded=on_table_loaded)
+    if delivery is not None:
+        keep_delivery(spark, database, sources, delivery, alone=True)
     counts += [
         ("transform", "dim_customers", star.customer_rows),
         ("transform", "dim_products", star.product_rows),

@@ -221,9 +221,13 @@ def fact_sales_wide(
     dim_customers: DataFrame,
     product_rows: int | None = None,
     customer_rows: int | None = None,
+    clean_lines: DataFrame | None = None,
 ) -> DataFrame:
-    """The sales fact over given dimensions, with keys as bigint and money unnarrowed."""
-    clean = clean_sales_wide(sources["crm_sales_details"])
+    """The sales fact over given dimensions, with keys as bigint and money unnarrowed.
+
+    ``clean_lines`` are sales lines cleaned earlier, to use instead of the source's.
+    """
+    clean = clean_sales_wide(sources["crm_sales_details"]) if clean_lines is None else clean_lines
     resolved = resolve_keys(clean, dim_products, dim_customers, product_rows, customer_rows)
     return resolved.select(
         F.col("sls_ord_num").alias("order_number"),
@@ -263,8 +267,9 @@ def build_star(
     sources: Mapping[str, DataFrame],
     as_of: dt.datetime | str | Column,
     num_partitions: int | None = None,
+    clean_lines: DataFrame | None = None,
 ) -> Star:
-    """Build both dimensions (materialized once, by their numbering) and the fact.
+    """Build both dimensions (materialized once, by their numbering) and the fact (see :func:`fact_sales_wide`).
 
     The two dimensions are independent, so their jobs are submitted from two
     threads and share the cluster instead of waiting for each other.
@@ -276,5 +281,5 @@ def build_star(
         products_job = pool.submit(dim_products_counted, sources, num_partitions)
         customers, customer_count = customers_job.result()
         products, product_count = products_job.result()
-    fact = fact_sales_wide(sources, products, customers, product_count, customer_count)
+    fact = fact_sales_wide(sources, products, customers, product_count, customer_count, clean_lines)
     return Star(customers, products, fact, customer_count, product_count)
