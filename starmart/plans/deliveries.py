@@ -32,6 +32,11 @@ def _kept_table(database: str, name: str) -> str:
     return qualified(database, f"delivered_{name}")
 
 
+def keeps_deliveries(spark: SparkSession, database: str) -> bool:
+    """Whether the warehouse was loaded by a refresh that named its delivery."""
+    return spark.catalog.tableExists(_kept_table(database, SOURCE_NAMES[0]))
+
+
 def keep_delivery(
     spark: SparkSession, database: str, sources: Mapping[str, DataFrame], delivery: str, alone: bool = False
 ) -> None:

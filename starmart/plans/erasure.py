@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions import WHITESPACE
+from starmart.plans.deliveries import keep_delivery, keeps_deliveries
 from starmart.plans.star import build_star
 from starmart.schemas import SOURCE_SCHEMAS
 from starmart.session import bounded_broadcast, materialize
-from starmart.sinks.warehouse import load_star
+from starmart.sinks.warehouse import forget_previous_rows, load_star
 from starmart.sources.tables import read_sources
 
 # Source tables that name customers by number: the column that does, and what their removed rows are counted as.
@@ -78,7 +79,8 @@ def erase_customers(
     The four changed tables are written below ``target_dir``, a new folder,
     under their own names, to take the place of those in ``source_dir``. The
     star is then built from them and replaces that in ``database`` after its
-    checks. A run that stops midway has changed nothing readers see; it is run again with another new
+    checks. The rows that the warehouse keeps from before this load, and for later
+    deliveries, are replaced as well. A run that stops midway is repeated with another new
     folder. Returns the report of :func:`without_customers`.
     """
     sources = read_sources(spark, source_dir)
@@ -94,4 +96,8 @@ def erase_customers(
         database,
         {"dim_customers": star.dim_customers, "dim_products": star.dim_products, "fact_sales": star.fact_sales},
     )
+    for table in ("dim_customers", "fact_sales"):
+        forget_previous_rows(spark, database, table)
+    if keeps_deliveries(spark, database):
+        keep_delivery(spark, database, sources, "after erasure", alone=True)
     return report

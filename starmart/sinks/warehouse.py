@@ -190,6 +190,12 @@ def publish(spark: SparkSession, database: str, table: str, staged: StagedTable)
     _point(spark, staged.standby, before)
 
 
+def forget_previous_rows(spark: SparkSession, database: str, table: str) -> None:
+    """Empty the standby table that holds a warehouse table's rows from before its last load."""
+    standby = qualified(database, f"{table}_standby")
+    spark.createDataFrame([], spark.table(standby).schema).write.insertInto(standby, overwrite=True)
+
+
 def load_star(
     spark: SparkSession,
     database: str,
