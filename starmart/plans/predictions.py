@@ -13,7 +13,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.session import bounded_broadcast, materialize
+from starmart.session import bounded_broadcast, bring_together, materialize
 
 # Months that a reorder is predicted for.
 REORDER_MONTHS = 3
@@ -24,8 +24,11 @@ LEARNED_PERIODS = 4
 def _order_habits(days: DataFrame, periods: range, cutoff: dt.date) -> DataFrame:
     """Per customer and period, ordering habits before its start and whether they ordered in it.
 
-    Period 0 starts at the cutoff, period 1 ``REORDER_MONTHS`` earlier, and so on.
+    Period 0 starts at the cutoff, period 1 ``REORDER_MONTHS`` earlier, and so on. Days are
+    brought together by customer once, before there is a row for every period, so no
+    task holds more customers than its share.
     """
+    days = bring_together(days, "customer_id").distinct()
     starts = F.array(*[F.struct(F.lit(p).alias("period"), F.add_months(F.lit(cutoff), -REORDER_MONTHS * p).alias("start")) for p in periods])
     dated = days.select("customer_id", "order_date", F.inline(starts))
     before = F.col("order_date") < F.col("start")
@@ -52,11 +55,10 @@ def reorder_probability(lines: DataFrame, cutoff: dt.date) -> DataFrame:
     all get the smoothed share of those who ordered.
     """
     days = lines.where(F.col("order_date") < F.lit(cutoff)).where("customer_id is not null").select("customer_id", "order_date")
-    days = materialize(days.distinct(), "order-days")
     inputs = ["orders", "recent_orders", "since_last", "since_first"]
     vectors = VectorAssembler(inputCols=inputs, outputCol="habits")
-    known = materialize(_order_habits(days, range(1, LEARNED_PERIODS + 1), cutoff), "known-reorders")
-    now = _order_habits(days, range(1), cutoff)
+    habits = materialize(_order_habits(days, range(LEARNED_PERIODS + 1), cutoff), "order-habits")
+    known, now = habits.where("period > 0"), habits.where("period = 0")
 
     rows, ordered = known.agg(F.count(F.lit(1)), F.coalesce(F.sum("ordered"), F.lit(0.0))).first()
     if not 0 < ordered < rows:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from starmart.plans.predictions import product_recommendations, reorder_probability
+from starmart.plans.predictions import _order_habits, product_recommendations, reorder_probability
 
 CUTOFF = dt.date(2024, 10, 1)
 LINES = "customer_id bigint, product_number string, order_date date"
@@ -52,3 +52,11 @@ def test_recommendations_follow_customers_of_the_same_kind(spark):
     found = product_recommendations(spark.createDataFrame(lines, LINES), products, CUTOFF, offers=1, popularity_weight=10)
     first = {r.customer_id: r.product_number for r in found.collect()}
     assert first[55] == "rare" and first[199] == "common"
+
+
+def test_order_habits_bring_customers_together_once(spark):
+    days = spark.range(100).selectExpr("id % 10 AS customer_id", "date_add(DATE'2023-01-01', cast(id AS int)) AS order_date")
+    habits = _order_habits(days, range(5), CUTOFF)
+    assert habits.count() == 50
+    # Rows for every period are made after the exchange, so tasks hold their own customers alone.
+    assert habits._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
