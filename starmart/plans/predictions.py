@@ -76,9 +76,11 @@ POPULARITY_WEIGHT = 10_000
 
 
 def _favourite_category(bought: DataFrame) -> DataFrame:
-    """The category of which each customer bought most products; the last by name if several."""
-    per_category = bought.groupBy("customer_id", "category").agg(F.count(F.lit(1)).alias("products"))
-    return per_category.groupBy("customer_id").agg(F.max_by("category", F.struct("products", "category")).alias("favourite"))
+    """The category of which each customer bought most products, the last by name if several, and how many they bought in all."""
+    per_category = bring_together(bought.select("customer_id", "category"), "customer_id").groupBy("customer_id", "category")
+    return per_category.agg(F.count(F.lit(1)).alias("products")).groupBy("customer_id").agg(
+        F.max_by("category", F.struct("products", "category")).alias("favourite"), F.sum("products").alias("products")
+    )
 
 
 def product_recommendations(
@@ -92,10 +94,12 @@ def product_recommendations(
     ranked by popularity and by what its customers went on to buy in the last
     year, which counts for more the more of them there are. A customer who
     bought n products finds the best new ones among the first n + ``offers``
-    ranks, so no customer is matched with all products.
+    ranks, so no customer is matched with all products, and no rank is looked
+    up beyond those that the customer with most products may need.
     """
     categories = products.groupBy("product_number").agg(F.coalesce(F.min("category_id"), F.lit("")).alias("category"))
     before = lines.where(F.col("order_date") < F.lit(cutoff)).where("customer_id is not null")
+    before = bring_together(before, "customer_id")
     bought = before.groupBy("customer_id", "product_number").agg(F.min("order_date").alias("since"))
     bought = materialize(bought.join(bounded_broadcast(categories), "product_number"), "products-bought")
 
@@ -118,15 +122,18 @@ def product_recommendations(
     ranked = ranked.join(next_bought, ["favourite", "product_number"], "left").withColumn("score", score)
     ranked = materialize(ranked.select("favourite", "product_number", place.alias("place")), "ranked-products")
 
+    most = favourites.agg(F.coalesce(F.max("products"), F.lit(0))).first()[0]
+    leading = bounded_broadcast(ranked.where(F.col("place") <= most + offers))
     owned = (
-        bought.join(favourites, "customer_id")
-        .join(bounded_broadcast(ranked), ["favourite", "product_number"])
-        .groupBy("customer_id", "favourite")
+        bring_together(bought.select("customer_id", "product_number"), "customer_id")
+        .join(favourites.hint("shuffle_hash"), "customer_id")
+        .join(leading, ["favourite", "product_number"], "left")
+        .groupBy("customer_id", "favourite", "products")
         .agg(F.collect_list("place").alias("owned"))
     )
-    first = F.sequence(F.lit(1), F.size("owned") + offers)
+    first = F.sequence(F.lit(1), F.col("products").cast("int") + offers)
     best = F.slice(F.array_except(first, "owned"), 1, offers)
     offered = owned.select("customer_id", "favourite", F.posexplode(best).alias("before", "place"))
-    return offered.join(bounded_broadcast(ranked), ["favourite", "place"]).select(
+    return offered.join(leading, ["favourite", "place"]).select(
         "customer_id", (F.col("before") + 1).cast("int").alias("rank"), "product_number"
     )

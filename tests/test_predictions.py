@@ -60,3 +60,13 @@ def test_order_habits_bring_customers_together_once(spark):
     assert habits.count() == 50
     # Rows for every period are made after the exchange, so tasks hold their own customers alone.
     assert habits._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
+def test_only_ranks_that_may_be_offered_are_looked_up(spark):
+    day = dt.date(2024, 1, 1)
+    lines = spark.createDataFrame([(c, f"p{c}", day) for c in range(30)], LINES)
+    products = spark.createDataFrame([(f"p{c}", "X") for c in range(30)], "product_number string, category_id string")
+    found = product_recommendations(lines, products, CUTOFF, offers=2)
+    assert found.count() == 60
+    # Each customer bought one product, so the third rank is the last that any may need.
+    assert "(place#" in (plan := found._jdf.queryExecution().optimizedPlan().toString()) and "<= 3)" in plan
