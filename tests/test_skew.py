@@ -15,7 +15,7 @@ from starmart.operators.skew import hot_keys
 from starmart.plans import reports
 from starmart.plans.cleaning import latest_customers
 from starmart.plans.quality import orphan_counts
-from starmart.plans.star import build_star, customer_rows
+from starmart.plans.star import build_star, customer_rows, resolve_keys
 from tests.builders import customers, products, sales, table
 
 AS_OF = dt.datetime(2026, 1, 1)
@@ -119,3 +119,14 @@ def test_a_customer_number_hot_in_the_erp_is_spread_with_the_same_rows(spark, ma
         customers(spark, {}), sources["erp_cust_az12"], "cst_key", "cid", hot_keys(sources["erp_cust_az12"], "cid", 100), 10
     )
     assert joined.count() == 150 and tasks_holding(joined, "cid = 'AW1'") > 3
+
+
+def test_lines_are_not_sorted_to_meet_many_keys(spark):
+    lines = spark.createDataFrame([("a", 1), ("b", 2), (None, None)], "sls_prd_key string, sls_cust_id bigint")
+    products = spark.createDataFrame([(1, "a")], "product_key bigint, product_number string")
+    customers = spark.createDataFrame([(7, 1), (8, 1), (9, 3)], "customer_key bigint, customer_id bigint")
+    found = resolve_keys(lines, products, customers, product_rows=1, customer_rows=3_000_000)
+    rows = {(r.sls_prd_key, r.product_key, r.customer_key) for r in found.collect()}
+    assert rows == {("a", 1, 7), ("a", 1, 8), ("b", None, None), (None, None, None)}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
