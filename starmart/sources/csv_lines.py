@@ -82,9 +82,12 @@ def null_token(field: Column, tokens: Sequence[str] = NULL_TOKENS) -> Column:
 
 
 def whole_number(text: Column, typ: str = "bigint") -> Column:
-    """A whole number from text; ``20250101.0`` counts, fractions and junk give NULL."""
+    """A whole number from text; ``20250101.0`` counts, fractions and junk give NULL.
+
+    Plain digits, which most fields hold, are read without decimals, at a fraction of the time.
+    """
     d = text.try_cast("decimal(38,18)")
-    return F.when(d % 1 == 0, d.try_cast(typ))
+    return F.coalesce(text.try_cast(typ), F.when(d % 1 == 0, d.try_cast(typ)))
 
 
 def typed_field(text: Column, typ: str) -> Column:

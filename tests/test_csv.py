@@ -5,10 +5,11 @@ from __future__ import annotations
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.schemas import SOURCE_FILES, SOURCE_NAMES, SOURCE_SCHEMAS
 from starmart.sources.csv_files import SourceReadError, count_source_rows, extract_sources
-from starmart.sources.csv_lines import header_names, parse_csv_lines
+from starmart.sources.csv_lines import header_names, parse_csv_lines, whole_number
 
 SALES = SOURCE_SCHEMAS["crm_sales_details"]
 
@@ -51,6 +52,14 @@ def test_fields_bind_by_header_name_with_null_tokens_and_short_rows(spark):
     assert (r5.sls_price, r5.sls_prd_key, r5.sls_sales) == (Decimal("1.0001"), None, None)
 
 
+def test_whole_numbers_are_read_alike_with_and_without_a_decimal_point(spark):
+    texts = ["7", " 7 ", "+7", "7.0", "7e0", "7.5", "x", "", "2147483648", "2147483648.0", None]
+    rows = spark.createDataFrame([(n, text) for n, text in enumerate(texts)], "n int, text string")
+    found = rows.select("n", whole_number(F.col("text"), "int"), whole_number(F.col("text"))).orderBy("n").collect()
+    assert [r[1] for r in found] == [7] * 5 + [None] * 6
+    assert [r[2] for r in found] == [7] * 5 + [None] * 3 + [2147483648] * 2 + [None]
+
+
 def test_file_with_an_overlong_line_is_rejected_whole(spark):
     # Made-up files; the second holds a line with one field too many.
     header = ",".join(n.split()[0] for n in SALES.split(", "))
