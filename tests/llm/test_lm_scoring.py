@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.llm import attention, lm_scoring
+from starmart.llm.byte_level import read_vocabulary
 from starmart.llm.lm_scoring import language_model_scores
 from starmart.llm.queries import document_probabilities
 from tests.llm.cases import documents, odd_texts, words
@@ -69,6 +70,20 @@ def test_chances_of_different_texts_never_sum_above_one(spark):
     assert 0.05 < sum(chances[n] for n in range(7)) + sum(chances[n] for n, _ in unseen) <= 1
 
 
+def test_the_attention_model_is_fitted_to_every_training_text(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "LEAST_STEPS", 0)
+    learned = documents(spark, [(n, f"text {n}") for n in range(200)]).select(F.col("doc_id").alias("id"), F.col("text").alias("body"))
+    fitted = []
+
+    def remember(texts, classes, vocabulary, expected, weights, *rest):
+        fitted.extend(r.id for r in texts.select("id").collect())
+        return weights
+
+    monkeypatch.setattr(lm_scoring, "_averaged_round", remember)
+    lm_scoring.learn_text_model(learned, lm_scoring.count_words(learned), read_vocabulary())
+    assert sorted(fitted) == list(range(200))
+
+
 def small_model() -> attention.AttentionModel:
     """A model of 300 ids after a few steps on random texts."""
     draw = np.random.default_rng(1)
