@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import itertools
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import functions as F
 
@@ -44,3 +46,16 @@ def test_no_segmentation_scores_higher():
             parts = [word[a:b] for a, b in itertools.pairwise(ends)]
             best = max(best, sum(score.get(part, -np.inf) for part in parts))
         assert np.isclose(sum(scores[n] for n in codec.encode(word[1:])), best)
+
+
+def test_decoding_many_texts_takes_little_more_memory_than_the_texts():
+    codec = PieceCodec(read_model())
+    ids = codec.encode("the last of many words " * 100)
+    offsets = np.arange(1001, dtype=np.int32) * len(ids)
+    lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.tile(ids, 1000)))
+    tracemalloc.start()
+    texts = codec.decode_all(lists)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert set(texts) == {"the last of many words " * 100}
+    assert peak < 2 * sum(map(len, texts))
