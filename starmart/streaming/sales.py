@@ -74,8 +74,8 @@ def start_clean_sales(
 
 def fact_from_stream(stream: DataFrame, dim_products: DataFrame, dim_customers: DataFrame) -> DataFrame:
     """Arriving sales lines cleaned and resolved as the batch fact resolves them."""
-    resolved = resolve_keys(clean_sales_wide(stream), dim_products, dim_customers)
-    fact = resolved.select(
+    resolved = resolve_keys(stream, dim_products, dim_customers)
+    fact = clean_sales_wide(resolved, "product_key", "customer_key").select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key",
         "customer_key",

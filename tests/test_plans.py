@@ -27,6 +27,12 @@ def test_star_plans_stay_in_the_jvm_and_never_funnel_into_one_task(spark, odd_di
         assert "SinglePartition" not in plan
 
 
+def test_lines_meet_the_customers_before_their_amounts_are_widened(spark, odd_dir):
+    fact = build_star(read_sources(spark, odd_dir), AS_OF).fact_sales
+    above, lookups = fact._jdf.queryExecution().optimizedPlan().toString().split("Join LeftOuter", 1)
+    assert "round(" in above and "round(" not in lookups
+
+
 def test_cleaning_filters_reach_the_scan(spark, odd_dir):
     from starmart.plans.cleaning import clean_customers
 
