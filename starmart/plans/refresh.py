@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions import run_start
+from starmart.operators import drop_null_keys
 from starmart.operators.profile import union_all
 from starmart.plans.cleaning import (
     clean_categories,
@@ -56,8 +57,11 @@ def _source_and_clean_counts(
     """Rows of each source and each cleaned source.
 
     The twelve counts are independent small jobs, submitted concurrently.
+    Cleaning keeps one record for each customer id, so their number is that of the
+    ids, which takes no second ordering of whole records.
     """
     cleaned = cleaned_sources(sources, as_of)
+    cleaned["crm_cust_info"] = drop_null_keys(sources["crm_cust_info"], "cst_id").select("cst_id").distinct()
     tasks = [("extract", name, sources[name]) for name in SOURCE_NAMES]
     tasks += [("clean", name, cleaned[name]) for name in SOURCE_NAMES]
     with ThreadPoolExecutor(max_workers=4, thread_name_prefix="stage-count") as pool:

@@ -13,8 +13,10 @@ from starmart.plans.cleaning import (
     clean_locations,
     clean_products,
     clean_sales,
+    clean_sales_wide,
     latest_customers,
 )
+from starmart.operators.checks import type_violation
 from tests.builders import customers, products, sales, table
 
 AS_OF = dt.datetime(2026, 1, 1)
@@ -262,3 +264,11 @@ def test_no_cross_column_checks(spark):
     row = clean_sales(df).first()
     assert (row.order_date, row.shipping_date) == (dt.date(2025, 1, 10), dt.date(2025, 1, 1))
     assert (row.sales, row.quantity, row.price) == (Decimal("-60.00"), -3, Decimal("20.00"))
+
+
+def test_wide_amounts_stay_in_a_machine_word_and_too_large_ones_are_seen(spark):
+    large = {"sls_sales": None, "sls_quantity": 2_000_000_000, "sls_price": "99999999999999"}
+    wide = clean_sales_wide(sales(spark, {"sls_sales": "20.005", "sls_quantity": 1, "sls_price": "20.005"}, large))
+    assert dict(wide.dtypes)["sales"] == dict(wide.dtypes)["price"] == "decimal(18,2)"
+    found = wide.select("sales", type_violation(F.col("sales"), "decimal(12,2)").alias("misfit")).collect()
+    assert sorted((r.sales, r.misfit) for r in found) == [(Decimal("20.01"), False), (Decimal("9999999999999999.99"), True)]
