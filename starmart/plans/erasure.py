@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions import WHITESPACE
-from starmart.plans.deliveries import keep_delivery, keeps_deliveries
+from starmart.plans.deliveries import keeping_delivery, keeps_deliveries
 from starmart.plans.star import build_star
 from starmart.schemas import SOURCE_SCHEMAS
 from starmart.session import bounded_broadcast, materialize
@@ -99,5 +99,6 @@ def erase_customers(
     for table in ("dim_customers", "fact_sales"):
         forget_previous_rows(spark, database, table)
     if keeps_deliveries(spark, database):
-        keep_delivery(spark, database, sources, "after erasure", alone=True)
+        with keeping_delivery(spark, database, sources, "after erasure", alone=True):
+            pass
     return report

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from starmart.plans.cleaning import (
     clean_products,
     clean_sales,
 )
-from starmart.plans.deliveries import keep_delivery
+from starmart.plans.deliveries import keeping_delivery
 from starmart.plans.star import Star, build_star
 from starmart.schemas import SOURCE_NAMES, WAREHOUSE_ORDER
 from starmart.sinks.warehouse import create_star_schema, load_star_measured, qualified
@@ -115,13 +116,13 @@ def full_refresh(
         sources = extract_sources(spark, source_dir)
     else:
         sources = read_sources(spark, source_dir, fmt=fmt, spread=["crm_sales_details"])
-    star = build_star(sources, as_of)
-    counts = _source_and_clean_counts(sources, as_of)
-    wide = {"dim_customers": star.dim_customers, "dim_products": star.dim_products, "fact_sales": star.fact_sales}
     create_star_schema(spark, database)
-    loaded, staged = load_star_measured(spark, database, wide, on_table_loaded=on_table_loaded)
-    if delivery is not None:
-        keep_delivery(spark, database, sources, delivery, alone=True)
+    keeping = nullcontext() if delivery is None else keeping_delivery(spark, database, sources, delivery, alone=True)
+    with keeping as kept:
+        star = build_star(kept or sources, as_of, clean_lines=kept and kept["crm_sales_details"])
+        counts = _source_and_clean_counts(sources, as_of)
+        wide = {"dim_customers": star.dim_customers, "dim_products": star.dim_products, "fact_sales": star.fact_sales}
+        loaded, staged = load_star_measured(spark, database, wide, on_table_loaded=on_table_loaded)
     counts += [
         ("transform", "dim_customers", star.customer_rows),
         ("transform", "dim_products", star.product_rows),

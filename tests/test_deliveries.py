@@ -5,9 +5,11 @@ from __future__ import annotations
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.plans.deliveries import refresh_incremental
 from starmart.plans.refresh import full_refresh
+from starmart.schemas import SOURCE_NAMES, SOURCE_SCHEMAS
 from starmart.sinks.warehouse import StarValidationError, qualified
 from tests.builders import customers, products, sales, table
 
@@ -58,3 +60,18 @@ def test_later_rows_reach_lines_already_held(spark, tmp_path):
         refresh_incremental(spark, database, too_long, "wednesday", AS_OF)
     refresh_incremental(spark, database, {}, "thursday", AS_OF)
     assert held() == wanted and spark.table(qualified(database, "dim_customers")).count() == 2
+
+
+def test_a_delivery_is_read_and_cleaned_once(spark, tmp_path):
+    database = f"deliveries_{uuid.uuid4().hex[:8]}"
+    for name in SOURCE_NAMES:
+        spark.createDataFrame([], SOURCE_SCHEMAS[name]).write.parquet(f"{tmp_path}/first/{name}.parquet")
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{tmp_path}/{database}'")
+    full_refresh(spark, f"{tmp_path}/first", database, as_of=AS_OF, delivery="monday")
+    # Order numbers that differ whenever the lines are read again.
+    lines = sales(spark, {"sls_cust_id": 1}, {"sls_cust_id": 2}).withColumn("sls_ord_num", F.expr("uuid()"))
+    refresh_incremental(spark, database, {"crm_sales_details": lines}, "tuesday", AS_OF)
+    loaded = {r[0] for r in spark.table(qualified(database, "fact_sales")).select("order_number").collect()}
+    refresh_incremental(spark, database, {}, "wednesday", AS_OF)
+    assert {r[0] for r in spark.table(qualified(database, "fact_sales")).select("order_number").collect()} == loaded
+    assert len(loaded) == 2
