@@ -7,13 +7,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.session import bounded_broadcast, bring_together, materialize
+from starmart.session import bounded_broadcast, bring_together, materialize, scratch_path
 
 # Months that a reorder is predicted for.
 REORDER_MONTHS = 3
@@ -64,8 +64,10 @@ def reorder_probability(lines: DataFrame, cutoff: dt.date) -> DataFrame:
     if not 0 < ordered < rows:
         return now.select("customer_id", F.lit((ordered + 1) / (rows + 2)).alias("probability"))
     learner = LogisticRegression(featuresCol="habits", labelCol="ordered", probabilityCol="chances", regParam=1e-4)
-    model = learner.fit(vectors.transform(known))
-    predicted = model.transform(vectors.transform(now.drop("ordered")))
+    # A fitted model refers to its session, which cannot be sent to tasks once it has observed a table; a stored one does not.
+    stored = scratch_path(lines.sparkSession, "reorder-model")
+    learner.fit(vectors.transform(known)).save(stored)
+    predicted = LogisticRegressionModel.load(stored).transform(vectors.transform(now.drop("ordered")))
     return predicted.select("customer_id", vector_to_array("chances")[1].alias("probability"))
 
 

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
+
 from starmart.plans.predictions import _order_habits, product_recommendations, reorder_probability
 
 CUTOFF = dt.date(2024, 10, 1)
@@ -23,6 +26,15 @@ def test_frequent_customers_are_likelier_to_order_again(spark):
     assert {r.customer_id: r.probability for r in reorder_probability(later, CUTOFF).collect()} == found
 
 
+def test_reorders_are_predicted_in_a_session_that_observed_a_table(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("rows")).collect()
+    assert seen.get == {"rows": 3}
+    lines = [(c, "a", dt.date(2024, m, 5)) for c in range(9) for m in range(1, 10 if c < 5 else 2)]
+    found = reorder_probability(spark.createDataFrame(lines, LINES), CUTOFF).collect()
+    assert {r.customer_id for r in found} == set(range(9))
+
+
 def test_reorders_without_anything_to_learn_from(spark):
     lines = spark.createDataFrame([(1, "a", dt.date(2024, 9, 30))], LINES)
     assert [tuple(r) for r in reorder_probability(lines, CUTOFF).collect()] == [(1, 0.5)]
